@@ -12,6 +12,7 @@ from acctmend.functions.dates import (
 from acctmend.functions.guid import (
     GUID_REGEX,
     guid_sort_key,
+    guid_sort_key_sql,
     hashed_guid,
     is_guid,
     norm_guid,
@@ -23,6 +24,7 @@ __all__ = [
     "as_of_literal",
     "day_of_month",
     "guid_sort_key",
+    "guid_sort_key_sql",
     "hashed_guid",
     "is_guid",
     "minus_years",

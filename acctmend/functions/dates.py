@@ -48,4 +48,4 @@ def minus_years(d: Column, years: int) -> Column:
 def parse_yyyymmdd(c: str | Column) -> Column:
     """Parse yyyyMMdd text; NULL, empty and impossible dates give NULL instead of failing."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(F.length(col) == 8, F.try_to_date(col, F.lit("yyyyMMdd")))
+    return F.when(F.length(col) == 8, F.try_to_date(col, "yyyyMMdd"))

@@ -33,6 +33,12 @@ def guid_sort_key(c: str | Column) -> Column:
     return F.concat(*[F.substring(u, start, length) for start, length in GUID_SORT_SLICES])
 
 
+def guid_sort_key_sql(col: str) -> str:
+    """The same sort key as ``guid_sort_key``, as SQL text (for reference queries)."""
+    u = f"upper({col})"
+    return " || ".join(f"substr({u}, {start}, {length})" for start, length in GUID_SORT_SLICES)
+
+
 def hashed_guid(*parts: str | Column) -> Column:
     """A GUID-formatted upper-case MD5 of the parts joined by '/'.
 

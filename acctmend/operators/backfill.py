@@ -17,6 +17,7 @@ from acctmend.functions import (
     as_of_literal,
     day_of_month,
     guid_sort_key,
+    guid_sort_key_sql,
     hashed_guid,
     plus_one_month_yyyymmdd,
 )
@@ -164,12 +165,6 @@ def account_rows(plan: DataFrame) -> DataFrame:
     return plan.select(*ACCOUNT_COLUMNS)
 
 
-def _guid_key_sql(col: str) -> str:
-    u = f"upper({col})"
-    parts = [(25, 12), (20, 4), (17, 2), (15, 2), (12, 2), (10, 2), (7, 2), (5, 2), (3, 2), (1, 2)]
-    return " || ".join(f"substr({u}, {s}, {n})" for s, n in parts)
-
-
 # Plan rows in SQL: {candidates} is a query of (practice_id, guar_id, guar_type),
 # {limit_clause} an optional LIMIT, {as_of} a timestamp expression.
 PLAN_SQL = (
@@ -177,7 +172,7 @@ PLAN_SQL = (
 WITH cand AS ({candidates}),
 batch AS (
   SELECT *, """
-    + _guid_key_sql("guar_id")
+    + guid_sort_key_sql("guar_id")
     + """ AS gkey FROM cand
   ORDER BY gkey NULLS FIRST, practice_id NULLS FIRST, guar_type NULLS FIRST {limit_clause}),
 numbered AS (
