@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctmend.functions import guid_sort_key, norm_guid
+from acctmend.functions import guid_sort_key, guid_sort_key_sql, norm_guid
 from acctmend.operators import backfill as bf
 from acctmend.operators import gaps
 from acctmend.operators.common import counter_key
@@ -81,3 +81,381 @@ EMPLOYER_UNLIMITED_PLAN_SQL = _plan_sql(gaps.PATIENTS_WITHOUT_ACCOUNT_SQL, None)
 def default_sql(text: str, **extra: object) -> str:
     """Fill a SQL text's placeholders with the default run parameters."""
     return text.format(**sql_params(**extra))
+
+
+# ----- loads ------------------------------------------------------------------
+
+
+def _load(store: BillingStore, build) -> DataFrame:
+    """Run one load on the store; the accepted plan rows, or a typed empty frame."""
+    accepted = store.load(build)
+    return accepted if accepted is not None else empty_plan(store.spark)
+
+
+def load_backfill(
+    store: BillingStore,
+    mode: str = "missing",
+    limit: int | None = 100,
+    *,
+    as_of=None,
+    employer_ids: Iterable[str] | None = None,
+    exclude_practices: Iterable[str] = (),
+) -> DataFrame:
+    """Plan on the store's current tables, stage, validate, append and advance counters.
+
+    Returns the accepted plan rows (18 columns).  A pending plan from an
+    interrupted run is completed first and returned instead.
+    """
+    if mode not in bf.MODES:
+        raise ValueError(f"unknown backfill mode {mode!r}; expected one of {bf.MODES}")
+    excluded = sorted(set(exclude_practices))
+
+    def build(db: Tables) -> DataFrame:
+        when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
+        candidates = bf.candidates_for(db, mode, ids)
+        if excluded:
+            candidates = candidates.where(~F.col("practice_id").isin(excluded))
+        return bf.number_plan(candidates, db.system_counters, when, limit=limit)
+
+    return _load(store, build)
+
+
+def backfill_missing_load(
+    spark: SparkSession, root: str, limit: int | None = 100, as_of=None, state: str | None = None
+) -> DataFrame:
+    """Create accounts for third-party guarantors without any account; returns the appended rows."""
+    store = _store(spark, root, state, "missing-load")
+    return bf.account_rows(load_backfill(store, "missing", limit, as_of=as_of))
+
+
+def backfill_employer_load(
+    spark: SparkSession,
+    root: str,
+    limit: int | None = 100,
+    as_of=None,
+    employer_ids: Iterable[str] | None = None,
+    state: str | None = None,
+) -> DataFrame:
+    """Create patient accounts for zero-balance visits billed to overloaded employers."""
+    store = _store(spark, root, state, "employer-load")
+    return bf.account_rows(load_backfill(store, "employer", limit, as_of=as_of, employer_ids=employer_ids))
+
+
+def run_backfill(
+    spark: SparkSession,
+    root: str,
+    mode: str = "missing",
+    load: bool = False,
+    limit: int | None = 100,
+    as_of=None,
+    employer_ids: Iterable[str] | None = None,
+    state: str | None = None,
+) -> DataFrame:
+    """The backfill procedure's single entry point: mode, preview or load, row limit.
+
+    An unknown mode fails before anything is read or written.  A preview writes
+    nothing; a load returns the 18-column plan rows it appended.
+    """
+    if mode not in bf.MODES:
+        raise ValueError(f"unknown backfill mode {mode!r}; expected one of {bf.MODES}")
+    if not load:
+        db = Tables.load(spark, root)
+        when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
+        return bf.preview_backfill(db, mode, limit, as_of=when, employer_ids=ids)
+    store = _store(spark, root, state, f"{mode}-run")
+    return load_backfill(store, mode, limit, as_of=as_of, employer_ids=employer_ids)
+
+
+def backfill_strict_load(spark: SparkSession, root: str, as_of=None, state: str | None = None) -> DataFrame:
+    """One account per visit guarantor lacking one of the same practice and type, keeping enterprise and site."""
+    store = _store(spark, root, state, "strict-load")
+
+    def build(db: Tables) -> DataFrame:
+        when = as_of if as_of is not None else default_as_of(db)
+        return bf.strict_plan(db, when)
+
+    return bf.account_rows(_load(store, build))
+
+
+def rejected_practices(db: Tables, mode: str, as_of, employer_ids) -> list[str]:
+    """Practices a load of the whole backlog would reject on these tables (a practice-sized list)."""
+    plan = bf.preview_backfill(db, mode, None, as_of=as_of, employer_ids=employer_ids)
+    _, rejected = validate_plan(plan, db.accounts, db.system_counters)
+    return sorted(r.practice_id for r in rejected.select("practice_id").distinct().collect())
+
+
+def drain_backfill_batches(
+    spark: SparkSession,
+    root: str,
+    mode: str = "missing",
+    k: int = 100,
+    as_of=None,
+    employer_ids: Iterable[str] | None = None,
+    state: str | None = None,
+) -> DataFrame:
+    """Load batches of k until a round finds no candidate; return every account appended.
+
+    Practices a whole-backlog load would reject are excluded from all rounds.
+    Each round reads the accounts and counters the previous round wrote; a
+    restarted drain finishes the interrupted round and carries on.
+    """
+    if mode not in bf.MODES:
+        raise ValueError(f"unknown backfill mode {mode!r}; expected one of {bf.MODES}")
+    store = _store(spark, root, state, f"{mode}-drain")
+    settings = store.note("drain_settings")
+    if store.fs.exists(settings):
+        saved = store.fs.read_text(settings).splitlines()
+        when = dt.datetime.fromisoformat(saved[0])
+        ids = [i for i in saved[1].split(",") if i] if mode == "employer" else None
+        excluded = [p for p in saved[2].split(",") if p]
+    else:
+        db = store.tables()
+        when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
+        when = dt.datetime.fromisoformat(str(when))
+        excluded = rejected_practices(db, mode, when, ids)
+        store.fs.write_text(settings, "\n".join([when.isoformat(sep=" "), ",".join(ids or []), ",".join(excluded)]))
+    while True:
+        accepted = store.load(
+            lambda db: bf.number_plan(
+                bf.candidates_for(db, mode, ids).where(~F.col("practice_id").isin(excluded))
+                if excluded
+                else bf.candidates_for(db, mode, ids),
+                db.system_counters,
+                when,
+                limit=k,
+            )
+        )
+        if accepted is None:
+            break
+    appended = store.appended_accounts()
+    return appended if appended is not None else empty_accounts(spark)
+
+
+def rehearse_backfill(
+    spark: SparkSession, root: str, limit: int | None = 100, as_of=None, state: str | None = None
+) -> DataFrame:
+    """Apply the previewed plan to copies of accounts and counters; show touched counters.
+
+    The copies are written under the state folder; the real tables are never
+    touched.  One row per existing account counter the plan touches.
+    """
+    db = Tables.load(spark, root)
+    when, _ = _resolve(db, as_of, None, False)
+    plan = bf.preview_backfill(db, "missing", limit, as_of=when)
+    folder = (state or shared_work_dir(spark, "rehearsal")).rstrip("/")
+    plan.write.mode("overwrite").parquet(f"{folder}/plan")
+    staged = spark.read.parquet(f"{folder}/plan")
+    db.accounts.select(*ACCOUNT_COLUMNS).unionByName(bf.account_rows(staged)).write.mode("overwrite").parquet(
+        f"{folder}/accounts"
+    )
+    advance_counters(db.system_counters, staged).write.mode("overwrite").parquet(f"{folder}/system_counters")
+    after = spark.read.parquet(f"{folder}/system_counters")
+    touched = staged.groupBy(counter_key("practice_id").alias("counter_type")).agg(F.max("rn").alias("max_rn"))
+    before = db.system_counters.select("counter_type", F.col("last_generated").alias("before"))
+    out = before.join(touched, "counter_type").join(
+        after.select("counter_type", F.col("last_generated").alias("after")), "counter_type"
+    )
+    return out.select("counter_type", "before", "after", F.col("max_rn").cast("bigint").alias("max_rn"))
+
+
+def advanced_counters(
+    spark: SparkSession, root: str, limit: int | None = 100, as_of=None, state: str | None = None
+) -> DataFrame:
+    """The counter table after a missing-guarantor load."""
+    store = _store(spark, root, state, "advanced-counters")
+    load_backfill(store, "missing", limit, as_of=as_of)
+    return store.tables().system_counters
+
+
+def plan_number_conflicts(
+    spark: SparkSession, root: str, mode: str = "missing", employer_ids: Iterable[str] | None = None, as_of=None
+) -> DataFrame:
+    """Plan rows that must not be loaded: no counter, or a number already held in the practice."""
+    db = Tables.load(spark, root)
+    when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
+    plan = bf.preview_backfill(db, mode, None, as_of=when, employer_ids=ids)
+    used = db.accounts.select(
+        F.col("practice_id").alias("u_practice_id"), F.col("acct_nbr").alias("u_acct_nbr")
+    ).distinct()
+    j = plan.join(used, (plan.practice_id == used.u_practice_id) & (plan.acct_nbr == used.u_acct_nbr), "left")
+    reason = F.when(F.col("acc_counter").isNull(), "no_counter").when(F.col("u_practice_id").isNotNull(), "number_in_use")
+    return j.select("practice_id", "guar_id", "guar_type", "acct_nbr", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def numbering_sample(
+    spark: SparkSession, root: str, practice_below: str = "0009", per_practice: int = 10, k: int = 100, as_of=None
+) -> DataFrame:
+    """First allocated numbers of low-numbered practices in the whole missing-guarantor plan."""
+    plan = backfill_missing_unlimited_preview(spark, root, as_of=as_of)
+    sample = plan.where((F.col("practice_id") < practice_below) & (F.col("rn") <= per_practice))
+    order = [F.col("acct_nbr").asc_nulls_first(), F.col("practice_id").asc(), F.col("rn").asc()]
+    return sample.orderBy(*order).limit(k).select(
+        "practice_id", "acc_counter", "acct_nbr", "rn"
+    )
+
+
+def backfill_blocked_patients(
+    spark: SparkSession,
+    root: str,
+    employer_ids: Iterable[str] | None = None,
+    practice_id: str = "0001",
+    as_of=None,
+    min_age_days: int = 180,
+    state: str | None = None,
+) -> DataFrame:
+    """Create a 'P' account for each blocked patient, numbered downwards, and write an audit log.
+
+    With n patients and counter c, the patient ranked rn (GUID order) gets
+    c + n - rn + 1 and the counter ends at c + n.  A missing counter or a number
+    already used in the practice fails the job before any account is written.
+    """
+    store = _store(spark, root, state, "blocked-load")
+
+    def build(db: Tables) -> DataFrame:
+        when, ids = _resolve(db, as_of, employer_ids, True)
+        settled = gaps.settled_encounters(
+            db, ids, practice_id, as_of=when, min_age_days=min_age_days, with_person=True
+        )
+        patients = gaps.blocked_encounters(settled).select("person_id").distinct()
+        keyed = patients.withColumn("_pkey", guid_sort_key("person_id"))
+        up = number_rows(keyed, [], [F.col("_pkey")], F.col("_pkey"), rn_col="rn")
+        both = number_rows(up, [], [F.col("_pkey")], F.col("_pkey"), rn_col="down", descending=True)
+        ctr_ = bf.counter_lookup(db.system_counters).where(F.col("counter_type") == f"{practice_id}account")
+        rows = both.select(
+            F.lit(practice_id).alias("practice_id"),
+            F.col("person_id").alias("guar_id"),
+            F.lit("P").alias("guar_type"),
+            "rn",
+            "down",
+        )
+        # The practice's single counter value, as a scalar subquery (NULL when absent or repeated).
+        joined = rows.withColumn("acc_counter", ctr_.select("acc_counter").scalar())
+        joined = joined.withColumn("acct_nbr", (F.col("acc_counter") + F.col("down")).cast("decimal(12,0)"))
+        return bf.with_account_defaults(joined, when)
+
+    accepted = store.load(build, all_or_nothing=True)
+    if accepted is None:
+        return spark.createDataFrame([], "iteration int, person_id string, new_acct string, new_acct_nbr decimal(12,0)")
+    seq = store.plan_seqs()[-1]
+    audit = accepted.select(
+        F.col("rn").cast("int").alias("iteration"),
+        F.col("guar_id").alias("person_id"),
+        F.col("acct_id").alias("new_acct"),
+        F.col("acct_nbr").alias("new_acct_nbr"),
+    ).orderBy(F.col("new_acct_nbr").desc())
+    return store.write_side_table(seq, "audit_log", audit).select("iteration", "person_id", "new_acct", "new_acct_nbr")
+
+
+# ----- reference SQL of the load jobs -----------------------------------------
+# A load appends the plan rows of every practice that passes validation: a
+# single counter row, and no new number already held by one of its accounts.
+
+
+def _accepted_sql(plan_sql: str) -> str:
+    return f"""
+WITH plan AS ({plan_sql}),
+bad AS (
+  SELECT DISTINCT p.practice_id FROM plan p
+  WHERE p.acc_counter IS NULL
+     OR EXISTS (SELECT 1 FROM accounts a WHERE a.practice_id = p.practice_id AND a.acct_nbr = p.acct_nbr))
+SELECT * FROM plan p WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.practice_id = p.practice_id)
+"""
+
+
+def _appended_sql(plan_sql: str) -> str:
+    cols = ", ".join(ACCOUNT_COLUMNS)
+    return f"SELECT {cols} FROM ({_accepted_sql(plan_sql)}) loaded"
+
+
+MISSING_LOAD_SQL = _appended_sql(MISSING_PLAN_SQL)
+EMPLOYER_LOAD_SQL = _appended_sql(EMPLOYER_PLAN_SQL)
+MISSING_RUN_LOAD_SQL = _accepted_sql(MISSING_PLAN_SQL)
+
+ADVANCED_COUNTERS_SQL = f"""
+WITH loaded AS ({_accepted_sql(MISSING_PLAN_SQL)}),
+top AS (SELECT practice_id || 'account' AS counter_type, max(acct_nbr) AS m FROM loaded GROUP BY 1)
+SELECT s.counter_type, CAST(coalesce(t.m, s.last_generated) AS DECIMAL(12,0)) AS last_generated
+FROM system_counters s LEFT JOIN top t ON t.counter_type = s.counter_type
+"""
+
+REHEARSE_BACKFILL_SQL = f"""
+WITH plan AS ({MISSING_PLAN_SQL}),
+touched AS (SELECT practice_id || 'account' AS counter_type, max(acct_nbr) AS m, max(rn) AS max_rn
+            FROM plan GROUP BY 1)
+SELECT s.counter_type, CAST(s.last_generated AS DECIMAL(12,0)) AS before,
+       CAST(coalesce(t.m, s.last_generated) AS DECIMAL(12,0)) AS after, CAST(t.max_rn AS BIGINT) AS max_rn
+FROM system_counters s JOIN touched t ON t.counter_type = s.counter_type
+"""
+
+STRICT_PLAN_SQL = (
+    """
+WITH cand AS (SELECT * FROM ("""
+    + gaps.MISSING_ACCOUNTS_STRICT_SQL
+    + """) c WHERE guar_id IS NOT NULL),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY practice_id ORDER BY """
+    + guid_sort_key_sql("guar_id")
+    + """, guar_type, site_id, enterprise_id) AS rn
+  FROM cand),
+ctr AS (
+  SELECT counter_type, CASE WHEN count(*) = 1 THEN max(CAST(last_generated AS DECIMAL(12,0))) END AS acc_counter
+  FROM system_counters GROUP BY counter_type),
+planned AS (
+  SELECT n.enterprise_id, n.practice_id, n.site_id, n.guar_id, n.guar_type, n.rn, c.acc_counter, {as_of} AS t,
+         CAST(c.acc_counter + n.rn AS DECIMAL(12,0)) AS acct_nbr
+  FROM numbered n LEFT JOIN ctr c ON c.counter_type = n.practice_id || 'account')
+SELECT p.enterprise_id, p.practice_id, p.site_id,
+  upper(substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12)) AS acct_id,
+  p.acc_counter, p.acct_nbr, p.guar_id, p.guar_type, 'Y' AS print_stmt_ind, 'Y' AS print_invoice_ind,
+  CAST(day(p.t) AS SMALLINT) AS stmt_day_of_month, CAST(day(p.t) AS SMALLINT) AS invoice_day_of_month,
+  strftime(CAST(p.t AS DATE) + INTERVAL 1 MONTH, '%Y%m%d') AS next_stmt_date,
+  strftime(CAST(p.t AS DATE) + INTERVAL 1 MONTH, '%Y%m%d') AS next_invoice_date,
+  p.t AS create_timestamp, CAST(1 AS BIGINT) AS created_by, CAST(1 AS BIGINT) AS modified_by, p.rn
+FROM (SELECT *, md5(concat_ws('/', practice_id, CAST(acct_nbr AS VARCHAR), guar_id, guar_type, site_id, enterprise_id)) AS h
+      FROM planned) p
+"""
+)
+
+STRICT_LOAD_SQL = _appended_sql(STRICT_PLAN_SQL)
+
+PLAN_NUMBER_CONFLICTS_SQL = f"""
+WITH plan AS ({MISSING_UNLIMITED_PLAN_SQL})
+SELECT p.practice_id, p.guar_id, p.guar_type, p.acct_nbr,
+       CASE WHEN p.acc_counter IS NULL THEN 'no_counter' ELSE 'number_in_use' END AS reason
+FROM plan p
+WHERE p.acc_counter IS NULL
+   OR EXISTS (SELECT 1 FROM accounts a WHERE a.practice_id = p.practice_id AND a.acct_nbr = p.acct_nbr)
+"""
+
+# Blocked patients of one practice, numbered downwards from its counter: with
+# n patients, the one ranked rn in GUID order gets counter + n - rn + 1.
+BLOCKED_AUDIT_SQL = (
+    """
+WITH settled AS ("""
+    + gaps.SETTLED_ENCOUNTERS_SQL.replace(
+        "SELECT DISTINCT upper(e.enc_id) AS enc_id,", "SELECT DISTINCT upper(e.person_id) AS person_id, upper(e.enc_id) AS enc_id,"
+    )
+    + """),
+patients AS (SELECT DISTINCT person_id FROM settled WHERE acct_nbr IS NULL),
+ranked AS (SELECT person_id, row_number() OVER (ORDER BY """
+    + guid_sort_key_sql("person_id")
+    + """) AS rn, count(*) OVER () AS n FROM patients),
+ctr AS (SELECT CAST(last_generated AS DECIMAL(12,0)) AS c FROM system_counters
+        WHERE counter_type = '{practice_id}' || 'account'),
+numbered AS (SELECT r.person_id, r.rn, CAST(ctr.c + r.n - r.rn + 1 AS DECIMAL(12,0)) AS acct_nbr FROM ranked r, ctr)
+SELECT CAST(rn AS INTEGER) AS iteration, person_id,
+  upper(substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12)) AS new_acct,
+  acct_nbr AS new_acct_nbr
+FROM (SELECT *, md5(concat_ws('/', '{practice_id}', CAST(acct_nbr AS VARCHAR), person_id, 'P', '000', '00001')) AS h
+      FROM numbered) x
+"""
+)
+
+NUMBERING_SAMPLE_SQL = f"""
+SELECT practice_id, acc_counter, acct_nbr, rn FROM ({MISSING_UNLIMITED_PLAN_SQL}) p
+WHERE practice_id < '{{practice_below}}' AND rn <= {{per_practice}}
+ORDER BY acct_nbr NULLS FIRST, practice_id, rn
+LIMIT {{k}}
+"""

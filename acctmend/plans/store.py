@@ -101,7 +101,9 @@ class BillingStore:
         return (seqs[-1] + 1) if seqs else 1
 
     def is_done(self, seq: int) -> bool:
-        return self.fs.exists(f"{self._plan_dir(seq)}/DONE")
+        """Finished: loaded (DONE) or refused as a whole (FAILED)."""
+        d = self._plan_dir(seq)
+        return self.fs.exists(f"{d}/DONE") or self.fs.exists(f"{d}/FAILED")
 
     def pending_plan(self) -> int | None:
         """The staged plan whose load did not finish, if any."""
@@ -148,11 +150,12 @@ class BillingStore:
         before = self.tables(before=seq)
 
         accepted, rejected = validate_plan(plan, before.accounts, before.system_counters)
+        if all_or_nothing:
+            reasons = sorted(r.reason for r in rejected.select("reason").distinct().collect())
+            if reasons:
+                self.fs.write_text(f"{d}/FAILED", ",".join(reasons))
+                raise RuntimeError(f"plan {seq} refused ({', '.join(reasons)}); nothing was loaded")
         rejected.write.mode("overwrite").parquet(f"{d}/rejected")
-        rejected_back = self.rejected(seq)
-        if all_or_nothing and not rejected_back.isEmpty():
-            reasons = sorted({r.reason for r in rejected_back.select("reason").distinct().collect()})
-            raise RuntimeError(f"plan {seq} rejected ({', '.join(reasons)}); nothing was loaded")
 
         accepted.write.mode("overwrite").parquet(f"{d}/accepted")
         accepted_back = self.accepted(seq)
@@ -187,6 +190,28 @@ class BillingStore:
     def write_encounters(self, seq: int, encounters: DataFrame) -> None:
         encounters.write.mode("overwrite").parquet(f"{self.state}/patient_encounter/v={_seq_name(seq)}")
 
+    def write_counters(self, seq: int, counters: DataFrame) -> DataFrame:
+        path = f"{self.state}/system_counters/v={_seq_name(seq)}"
+        counters.select("counter_type", "last_generated").write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(SYSTEM_COUNTERS).parquet(path)
+
+    def appended_accounts(self) -> DataFrame | None:
+        """Every account row appended so far, by any plan."""
+        added = [f"{self.state}/accounts_added/plan={_seq_name(s)}" for s in self._versions("accounts_added")]
+        if not added:
+            return None
+        return self.spark.read.schema(ACCOUNTS).parquet(*added).select(*ACCOUNT_COLUMNS)
+
+    def unfinished(self, kind: str) -> int | None:
+        """The latest journal entry of ``kind`` without DONE, if any."""
+        for seq in reversed(self.plan_seqs()):
+            if self.plan_kind(seq) == kind and not self.is_done(seq):
+                return seq
+        return None
+
+    def note(self, name: str) -> str:
+        return f"{self.state}/{name}"
+
     def write_side_table(self, seq: int, name: str, df: DataFrame) -> DataFrame:
         """Write a per-plan output (backup, audit log) and return it read back."""
         path = f"{self._plan_dir(seq)}/{name}"
