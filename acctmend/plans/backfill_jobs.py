@@ -397,7 +397,7 @@ WITH cand AS (SELECT * FROM ("""
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY practice_id ORDER BY """
     + guid_sort_key_sql("guar_id")
-    + """, guar_type, site_id, enterprise_id) AS rn
+    + """ NULLS FIRST, guar_type NULLS FIRST, site_id NULLS FIRST, enterprise_id NULLS FIRST) AS rn
   FROM cand),
 ctr AS (
   SELECT counter_type, CASE WHEN count(*) = 1 THEN max(CAST(last_generated AS DECIMAL(12,0))) END AS acc_counter
