@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,16 +205,17 @@ def drain_backfill_batches(
     store = _store(spark, root, state, f"{mode}-drain")
     settings = store.note("drain_settings")
     if store.fs.exists(settings):
-        saved = store.fs.read_text(settings).splitlines()
-        when = dt.datetime.fromisoformat(saved[0])
-        ids = [i for i in saved[1].split(",") if i] if mode == "employer" else None
-        excluded = [p for p in saved[2].split(",") if p]
+        saved = json.loads(store.fs.read_text(settings))
+        when = dt.datetime.fromisoformat(saved["as_of"])
+        ids = saved["employer_ids"]
+        excluded = saved["excluded"]
     else:
         db = store.tables()
         when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
         when = dt.datetime.fromisoformat(str(when))
         excluded = rejected_practices(db, mode, when, ids)
-        store.fs.write_text(settings, "\n".join([when.isoformat(sep=" "), ",".join(ids or []), ",".join(excluded)]))
+        saved = {"as_of": when.isoformat(sep=" "), "employer_ids": list(ids) if ids is not None else None}
+        store.fs.write_text(settings, json.dumps({**saved, "excluded": excluded}))
     while True:
         accepted = store.load(
             lambda db: bf.number_plan(
