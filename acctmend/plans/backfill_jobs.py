@@ -373,6 +373,7 @@ def _appended_sql(plan_sql: str) -> str:
 
 MISSING_LOAD_SQL = _appended_sql(MISSING_PLAN_SQL)
 EMPLOYER_LOAD_SQL = _appended_sql(EMPLOYER_PLAN_SQL)
+MISSING_UNLIMITED_LOAD_SQL = _appended_sql(MISSING_UNLIMITED_PLAN_SQL)
 MISSING_RUN_LOAD_SQL = _accepted_sql(MISSING_PLAN_SQL)
 
 ADVANCED_COUNTERS_SQL = f"""

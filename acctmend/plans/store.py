@@ -167,7 +167,9 @@ class BillingStore:
         self.fs.write_text(f"{d}/DONE", "done")
         return accepted_back
 
-    def load(self, build_plan: Callable[[Tables], DataFrame], all_or_nothing: bool = False) -> DataFrame | None:
+    def load(
+        self, build_plan: Callable[[Tables], DataFrame], all_or_nothing: bool = False, kind: str = "accounts"
+    ) -> DataFrame | None:
         """Finish a pending plan, or plan, stage and load a new one.
 
         ``build_plan`` receives the current tables and returns plan rows.
@@ -181,7 +183,7 @@ class BillingStore:
         try:
             if plan.isEmpty():
                 return None
-            seq = self.stage(plan)
+            seq = self.stage(plan, kind)
         finally:
             plan.unpersist()
         return self.apply(seq, all_or_nothing=all_or_nothing)
@@ -209,6 +211,10 @@ class BillingStore:
                 return seq
         return None
 
+    def finished(self, kind: str) -> bool:
+        """True when a journal entry of ``kind`` was loaded or refused."""
+        return any(self.plan_kind(seq) == kind and self.is_done(seq) for seq in self.plan_seqs())
+
     def note(self, name: str) -> str:
         return f"{self.state}/{name}"
 

@@ -25,6 +25,10 @@ class Fs:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def write_text(self, path: str, text: str) -> None:
         fs, p = self._fs_path(path)
         out = fs.create(p, True)
