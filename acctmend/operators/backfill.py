@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctmend.functions import (
@@ -21,7 +21,7 @@ from acctmend.functions import (
     hashed_guid,
     plus_one_month_yyyymmdd,
 )
-from acctmend.operators import gaps
+from acctmend.operators import gaps, numbering
 from acctmend.operators.common import counter_key
 from acctmend.operators.numbering import number_rows, take_batch
 from acctmend.sources import Tables
@@ -104,7 +104,13 @@ def number_plan(
     keyed = candidates.withColumn(key, guid_sort_key("guar_id"))
     batch = take_batch(keyed, [F.col(key), F.col("practice_id"), F.col("guar_type")], F.col(key), limit)
     order: list[Column] = [F.col(key), *[F.col(c) for c in tie_cols]]
-    numbered = number_rows(batch, ["practice_id"], order, F.col(key))
+    if limit is not None and limit <= numbering.TOP_K_MERGE_LIMIT:
+        # A top-k batch is at most ``limit`` rows in one partition already; a plain
+        # window numbers it without computing the candidates a second time.
+        w = Window.partitionBy("practice_id").orderBy(*[c.asc_nulls_first() for c in order])
+        numbered = batch.withColumn("rn", F.row_number().over(w))
+    else:
+        numbered = number_rows(batch, ["practice_id"], order, F.col(key))
     ctr = counter_lookup(counters).select("counter_type", "acc_counter")
     # The counter table holds a few rows per practice; let the planner's size check pick the join.
     joined = numbered.join(ctr, counter_key("practice_id") == ctr.counter_type, "left")

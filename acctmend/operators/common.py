@@ -32,6 +32,21 @@ def account_holders(accounts: DataFrame, key: str = "held_id") -> DataFrame:
     return accounts.select(norm_guid("guar_id").alias(key))
 
 
+def without_account(rows: DataFrame, key_col: str, accounts: DataFrame) -> DataFrame:
+    """Rows whose ``key_col`` (upper case) holds no account in any practice or type.
+
+    Written as a left outer join to the distinct holders plus a NULL test rather
+    than an anti join: Catalyst pushes an anti join below a preceding
+    de-duplicating aggregate, so the join's shuffle would carry every raw row,
+    with all rows of a hot guarantor in one partition.  The outer join keeps
+    the aggregate, and its map-side combine, in front of the join.  A NULL key
+    never matches, so it counts as holding no account.
+    """
+    held = accounts.select(norm_guid("guar_id").alias("_held_id")).distinct()
+    joined = rows.join(held, rows[key_col] == held._held_id, "left")
+    return joined.where(F.col("_held_id").isNull()).drop("_held_id")
+
+
 def counter_key(practice_col: str | Column = "practice_id") -> Column:
     """The account counter of a practice is named practice_id || 'account'."""
     c = F.col(practice_col) if isinstance(practice_col, str) else practice_col

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.functions import as_of_literal, norm_guid, to_timestamp_value
-from acctmend.operators.common import account_holders, employer_filter, zero_balance_visits
+from acctmend.operators.common import employer_filter, without_account, zero_balance_visits
 from acctmend.sources import Tables
 
 
@@ -42,8 +42,7 @@ def missing_guarantors(db: Tables) -> DataFrame:
     candidates = visits.where(F.col("guar_id") != F.col("person_id")).select(
         "practice_id", "guar_id", "guar_type"
     ).distinct()
-    held = account_holders(db.accounts)
-    return candidates.join(held, candidates.guar_id == held.held_id, "left_anti")
+    return without_account(candidates, "guar_id", db.accounts)
 
 
 MISSING_GUARANTORS_SQL = """
@@ -72,8 +71,7 @@ def patients_without_account(db: Tables, employer_ids: Iterable[str]) -> DataFra
     zero = zero_balance_visits(db.vw_enc_balance)
     settled = visits.join(zero, visits.enc_key == zero.bal_enc_id, "left_semi")
     patients = settled.select("practice_id", F.col("person_id").alias("guar_id")).distinct()
-    held = account_holders(db.accounts)
-    missing = patients.join(held, patients.guar_id == held.held_id, "left_anti")
+    missing = without_account(patients, "guar_id", db.accounts)
     return missing.select("practice_id", "guar_id", F.lit("P").alias("guar_type"))
 
 

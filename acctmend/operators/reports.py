@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from acctmend.functions import as_of_date, minus_years, norm_guid, parse_yyyymmdd
 from acctmend.operators import gaps
-from acctmend.operators.common import account_holders, employer_filter, zero_balance_visits
+from acctmend.operators.common import employer_filter, without_account, zero_balance_visits
 from acctmend.sources import Tables
 
 # ----- employer load ------------------------------------------------------------
@@ -233,10 +233,10 @@ def heavy_employers(db: Tables, s: float = 0.01) -> DataFrame:
 # ----- daily gap series -----------------------------------------------------------
 
 
-def _daily(rows: DataFrame, holder_col: str, held: DataFrame) -> DataFrame:
+def _daily(rows: DataFrame, holder_col: str, accounts: DataFrame) -> DataFrame:
     """Count distinct visits per (practice_id, dos) among rows whose holder has no account."""
     pre = rows.groupBy(holder_col, "practice_id", "dos").agg(F.count_distinct("enc_id").alias("n"))
-    gaps_ = pre.join(held, pre[holder_col] == held.held_id, "left_anti")
+    gaps_ = without_account(pre, holder_col, accounts)
     out = gaps_.groupBy("practice_id", "dos").agg(F.sum("n").cast("bigint").alias("encs"))
     return out.select("practice_id", F.lit(None).cast("string").alias("acct_id"), "dos", "encs")
 
@@ -253,7 +253,7 @@ def daily_guarantor_gaps(db: Tables) -> DataFrame:
         F.to_date("create_timestamp").alias("dos"),
         norm_guid("guar_id").alias("guar_id"),
     )
-    return _daily(rows, "guar_id", account_holders(db.accounts))
+    return _daily(rows, "guar_id", db.accounts)
 
 
 DAILY_GUARANTOR_GAPS_SQL = """
@@ -279,7 +279,7 @@ def employer_gap_visits(db: Tables, employer_ids: Iterable[str]) -> DataFrame:
 
 def daily_employer_gaps(db: Tables, employer_ids: Iterable[str]) -> DataFrame:
     """Per practice and creation day, settled History employer visits whose patient has no account."""
-    return _daily(employer_gap_visits(db, employer_ids), "person_id", account_holders(db.accounts))
+    return _daily(employer_gap_visits(db, employer_ids), "person_id", db.accounts)
 
 
 DAILY_EMPLOYER_GAPS_SQL = """
@@ -298,7 +298,7 @@ def approx_daily_guarantor_gaps(db: Tables, lg_config_k: int = 14) -> DataFrame:
     """``daily_guarantor_gaps`` with HyperLogLog distinct counting.
 
     Visits are first folded into one sketch per (guarantor, practice, day), so
-    the anti join on the guarantor sees a bounded number of rows per id; the
+    the account test on the guarantor sees a bounded number of rows per id; the
     sketches are then unioned per (practice, day).  ``lg_config_k`` = 14 gives
     a relative standard error near 0.8 %; small groups are counted exactly.
     """
@@ -309,8 +309,7 @@ def approx_daily_guarantor_gaps(db: Tables, lg_config_k: int = 14) -> DataFrame:
         norm_guid("guar_id").alias("guar_id"),
     )
     pre = rows.groupBy("guar_id", "practice_id", "dos").agg(F.hll_sketch_agg("enc_id", lg_config_k).alias("sk"))
-    held = account_holders(db.accounts)
-    gap_rows = pre.join(held, pre.guar_id == held.held_id, "left_anti")
+    gap_rows = without_account(pre, "guar_id", db.accounts)
     out = gap_rows.groupBy("practice_id", "dos").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sk", True)).cast("double").alias("approx_encs")
     )
