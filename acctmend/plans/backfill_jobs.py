@@ -16,7 +16,7 @@ from acctmend.operators.common import counter_key
 from acctmend.operators.counters import advance_counters
 from acctmend.operators.numbering import number_rows
 from acctmend.plans.defaults import default_as_of, overloaded_employers, sql_params
-from acctmend.plans.store import BillingStore, validate_plan
+from acctmend.plans.store import BillingStore, numbers_above_counters, validate_plan
 from acctmend.sources import Tables
 from acctmend.sources.fs import shared_work_dir
 from acctmend.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_ROW, PLAN_COLUMNS, PLAN_ROW
@@ -276,9 +276,10 @@ def plan_number_conflicts(
     db = Tables.load(spark, root)
     when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
     plan = bf.preview_backfill(db, mode, None, as_of=when, employer_ids=ids)
-    used = db.accounts.select(
+    # Planned numbers lie above their counter, so only accounts numbered above it can collide.
+    used = numbers_above_counters(db.accounts, db.system_counters).select(
         F.col("practice_id").alias("u_practice_id"), F.col("acct_nbr").alias("u_acct_nbr")
-    ).distinct()
+    )
     j = plan.join(used, (plan.practice_id == used.u_practice_id) & (plan.acct_nbr == used.u_acct_nbr), "left")
     reason = F.when(F.col("acc_counter").isNull(), "no_counter").when(F.col("u_practice_id").isNotNull(), "number_in_use")
     return j.select("practice_id", "guar_id", "guar_type", "acct_nbr", reason.alias("reason")).where(

@@ -7,11 +7,11 @@ tables a load changes (accounts and counters).  ``BillingStore`` keeps them as:
 * ``<state>/accounts_added/plan=<seq>/``  account rows appended by plan ``seq``;
 * ``<state>/system_counters/v=<seq>/``    the whole counter table after plan ``seq``;
 * ``<state>/patient_encounter/v=<seq>/``  the visit table after a reassignment;
-* ``<state>/plans/<seq>/``                the staged plan, its accepted and
-  rejected rows, and a ``DONE`` marker.
+* ``<state>/plans/<seq>/``                the staged plan, the plan marked by
+  validation (a NULL reason is accepted), and a ``DONE`` marker.
 
-A load stages its plan first, then validates it per practice, writes rejected
-rows, appends accepted accounts and writes the next counters, each into a
+A load stages its plan first, then validates it per practice and writes the
+marked plan, appends accepted accounts and writes the next counters, each into a
 folder named by the plan, and finally writes ``DONE``.  Every step overwrites
 its own folder, so repeating a step is harmless.  A job that finds a staged
 plan without ``DONE`` replays that plan before planning anything new: planning
@@ -128,44 +128,45 @@ class BillingStore:
         path = f"{self._plan_dir(seq)}/KIND"
         return self.fs.read_text(path).strip() if self.fs.exists(path) else "accounts"
 
+    def _checked(self, seq: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self._plan_dir(seq)}/checked")
+
     def accepted(self, seq: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self._plan_dir(seq)}/accepted").select(*PLAN_COLUMNS)
+        """Rows of plan ``seq`` that passed validation."""
+        return self._checked(seq).where(F.col("reason").isNull()).select(*PLAN_COLUMNS)
 
     def rejected(self, seq: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self._plan_dir(seq)}/rejected").select(*REJECTED_COLUMNS)
+        """Rows of plan ``seq`` whose practice failed validation, with the reason."""
+        return self._checked(seq).where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
     # ----- loading ---------------------------------------------------------
     def apply(self, seq: int, all_or_nothing: bool = False) -> DataFrame:
         """Validate and load staged plan ``seq``; return its accepted plan rows.
 
-        Validation is per practice against the state before this plan: a
-        practice whose counter is absent or repeated (``no_counter``), whose
-        counter moved since planning (``counter_changed``), or where a new
-        number is already used by one of its accounts (``number_in_use``) loads
-        nothing and its rows go to the rejected output.  With
-        ``all_or_nothing`` any rejection fails the load before it writes accounts.
+        Validation is per practice against the state before this plan (see
+        ``mark_plan``); rows of a failing practice go to the rejected output.
+        The marked plan is written once and both outputs are read from it.
+        With ``all_or_nothing`` any rejection fails the load before it writes
+        accounts.
         """
         d = self._plan_dir(seq)
         plan = self.staged_plan(seq)
         before = self.tables(before=seq)
 
-        accepted, rejected = validate_plan(plan, before.accounts, before.system_counters)
+        mark_plan(plan, before.accounts, before.system_counters).write.mode("overwrite").parquet(f"{d}/checked")
+        rejected = self.rejected(seq)
         if all_or_nothing:
             reasons = sorted(r.reason for r in rejected.select("reason").distinct().collect())
             if reasons:
                 self.fs.write_text(f"{d}/FAILED", ",".join(reasons))
                 raise RuntimeError(f"plan {seq} refused ({', '.join(reasons)}); nothing was loaded")
-        rejected.write.mode("overwrite").parquet(f"{d}/rejected")
-
-        accepted.write.mode("overwrite").parquet(f"{d}/accepted")
-        accepted_back = self.accepted(seq)
-        account_rows(accepted_back).write.mode("overwrite").parquet(
-            f"{self.state}/accounts_added/plan={_seq_name(seq)}"
-        )
-        next_counters = advance_counters(before.system_counters, accepted_back)
+
+        accepted = self.accepted(seq)
+        account_rows(accepted).write.mode("overwrite").parquet(f"{self.state}/accounts_added/plan={_seq_name(seq)}")
+        next_counters = advance_counters(before.system_counters, accepted)
         next_counters.write.mode("overwrite").parquet(f"{self.state}/system_counters/v={_seq_name(seq)}")
         self.fs.write_text(f"{d}/DONE", "done")
-        return accepted_back
+        return accepted
 
     def load(
         self, build_plan: Callable[[Tables], DataFrame], all_or_nothing: bool = False, kind: str = "accounts"
@@ -236,19 +237,36 @@ class BillingStore:
         return seq
 
 
-def validate_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split plan rows into (accepted, rejected with a reason) by practice.
+def numbers_above_counters(accounts: DataFrame, counters: DataFrame) -> DataFrame:
+    """(practice_id, acct_nbr) of accounts numbered above their practice's counter.
 
-    Reasons, first match wins per practice: no_counter, counter_changed,
-    number_in_use.  The same number in another practice is not a conflict.
+    A planned number is always above the counter it was drawn from, so only
+    these accounts can collide with a plan.  The counter table has one row per
+    counter kind and practice, a fixed-size table, so it is broadcast and the
+    scan of accounts is filtered without a shuffle.
+    """
+    current = counter_lookup(counters).where(F.col("acc_counter").isNotNull())
+    current = current.select(F.col("counter_type").alias("a_type"), F.col("acc_counter").alias("a_value"))
+    nums = accounts.select("practice_id", "acct_nbr")
+    above = nums.join(F.broadcast(current), counter_key("practice_id") == current.a_type, "inner")
+    return above.where(F.col("acct_nbr") > F.col("a_value")).select("practice_id", "acct_nbr").distinct()
+
+
+def mark_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> DataFrame:
+    """Plan rows with ``reason``: NULL when the row's practice may load, else why not.
+
+    Reasons, first match wins per practice: no_counter (absent or repeated),
+    counter_changed (moved since planning), number_in_use (a new number is held
+    by an account of the same practice).  The same number in another practice
+    is not a conflict.
     """
     current = counter_lookup(counters).select(
         F.col("counter_type").alias("c_type"), F.col("acc_counter").alias("c_value")
     )
-    checked = plan.join(current, counter_key("practice_id") == current.c_type, "left")
-    used = accounts.select(
+    checked = plan.join(F.broadcast(current), counter_key("practice_id") == current.c_type, "left")
+    used = numbers_above_counters(accounts, counters).select(
         F.col("practice_id").alias("u_practice_id"), F.col("acct_nbr").alias("u_acct_nbr")
-    ).distinct()
+    )
     checked = checked.join(
         used,
         (checked.practice_id == used.u_practice_id) & (checked.acct_nbr == used.u_acct_nbr),
@@ -264,6 +282,14 @@ def validate_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) ->
         F.when(F.col("code") == 1, "no_counter").when(F.col("code") == 2, "counter_changed").otherwise("number_in_use")
     )
     bad = per_practice.where(F.col("code").isNotNull()).select("r_practice_id", reason.alias("reason"))
-    rejected = plan.join(bad, plan.practice_id == bad.r_practice_id, "inner").select(*PLAN_COLUMNS, "reason")
-    accepted = plan.join(bad, plan.practice_id == bad.r_practice_id, "left_anti").select(*PLAN_COLUMNS)
+    # At most one row per practice: a practice-sized table.
+    marked = plan.join(F.broadcast(bad), plan.practice_id == bad.r_practice_id, "left")
+    return marked.select(*PLAN_COLUMNS, "reason")
+
+
+def validate_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split plan rows into (accepted, rejected with a reason) by practice; see ``mark_plan``."""
+    marked = mark_plan(plan, accounts, counters)
+    accepted = marked.where(F.col("reason").isNull()).select(*PLAN_COLUMNS)
+    rejected = marked.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
     return accepted, rejected
