@@ -1,7 +1,8 @@
 """The billing tables as one bundle of DataFrames.
 
 ``Tables.load`` reads each table of a folder as Parquet with its declared
-schema (``<root>/<name>.parquet``, a file or a folder of part files).  Reads are
+schema (``<root>/<name>.parquet``, a file or a folder of part files), or each
+table of a catalog database when ``root`` is ``catalog:<database>``.  Reads are
 lazy: a job only scans the tables and columns its plan touches, and Catalyst
 pushes its filters into the Parquet scan.  Jobs that change a table return a
 new bundle through ``replace``; nothing is modified in place.
@@ -21,9 +22,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one billing table with its declared schema."""
+    """Read one billing table with its declared schema.
+
+    ``root`` is a folder of ``<name>.parquet`` files or folders, or
+    ``catalog:<database>`` for tables (or views) of the session's catalog, whose
+    columns are cast to the declared types.  An empty database name reads the
+    current database.
+    """
     schema = schemas.TABLE_SCHEMAS[name]
+    if root.startswith(CATALOG_PREFIX):
+        database = root[len(CATALOG_PREFIX) :].strip()
+        df = spark.table(f"{database}.{name}" if database else name)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select(*[F.col(f.name) for f in schema.fields])
 
