@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.functions import as_of_literal, norm_guid, to_timestamp_value
@@ -119,6 +119,24 @@ WHERE NOT EXISTS (
 """
 
 
+def settled_visit_filter(
+    employer_ids: Iterable[str], practice_id: str, as_of: str | dt.datetime, min_age_days: int = 180
+) -> Column:
+    """Row test for settled-visit candidates: practice, History, employer-billed, billed before the cutoff.
+
+    The cutoff is ``as_of`` minus ``min_age_days`` days, keeping the time of day;
+    older means strictly before it.  Every test is on a stored column, so it
+    reaches the Parquet scan.
+    """
+    cutoff = to_timestamp_value(as_of) - dt.timedelta(days=min_age_days)
+    return (
+        (F.col("practice_id") == practice_id)
+        & (F.col("enc_status") == "H")
+        & (F.col("billable_timestamp") < as_of_literal(cutoff))
+        & employer_filter(employer_ids)
+    )
+
+
 def settled_visits(
     db: Tables,
     employer_ids: Iterable[str],
@@ -128,16 +146,10 @@ def settled_visits(
 ) -> DataFrame:
     """Old, fully paid History visits of one practice billed to the employers.
 
-    Billed strictly before ``as_of`` minus ``min_age_days`` days, keeping the
-    time of day.  Columns: enc_id, practice_id, enc_nbr, person_id (upper case ids).
+    Rows passing ``settled_visit_filter`` with a zero balance.  Columns: enc_id,
+    practice_id, enc_nbr, person_id (upper case ids).
     """
-    cutoff = to_timestamp_value(as_of) - dt.timedelta(days=min_age_days)
-    visits = db.patient_encounter.where(
-        (F.col("practice_id") == practice_id)
-        & (F.col("enc_status") == "H")
-        & (F.col("billable_timestamp") < as_of_literal(cutoff))
-        & employer_filter(employer_ids)
-    ).select(
+    visits = db.patient_encounter.where(settled_visit_filter(employer_ids, practice_id, as_of, min_age_days)).select(
         norm_guid("enc_id").alias("enc_id"),
         "practice_id",
         "enc_nbr",

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.functions import guid_sort_key, norm_guid
 from acctmend.operators.numbering import number_rows
 
 
-def reassigned_encounters(encounters: DataFrame, settled: DataFrame) -> DataFrame:
+def reassigned_encounters(encounters: DataFrame, settled: DataFrame, candidates: Column | None = None) -> DataFrame:
     """Next state of the visit table: settled visits with an account move to the patient.
 
     Where ``settled`` gives a visit a non-NULL account number (in any practice),
     guar_id becomes the visit's person_id and guar_type 'P'.  Every other value
     and row is kept as stored; the row count is unchanged because the moved ids
     are de-duplicated before the join.
+
+    ``candidates``, a row test that every settled visit passes, limits the join
+    to that slice of the table; all other rows pass through with no shuffle.
     """
+    if candidates is not None:
+        inside = F.coalesce(candidates, F.lit(False))
+        moved = reassigned_encounters(encounters.where(inside), settled)
+        return moved.unionByName(encounters.where(~inside))
     movable = settled.where(F.col("acct_nbr").isNotNull()).select(
         F.col("enc_id").alias("_move_id")
     ).distinct().withColumn("_move", F.lit(True))

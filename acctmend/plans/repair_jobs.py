@@ -68,11 +68,13 @@ def reassign_on_store(
     settled.write.mode("overwrite").parquet(settled_path)
     settled = store.spark.read.parquet(settled_path)
 
+    # Only rows passing the settled-visit test can move; the rest of the table is never shuffled.
+    slice_ = gaps.settled_visit_filter(ids, practice_id, when, min_age_days)
     movable = settled.where(F.col("acct_nbr").isNotNull()).select(F.col("enc_id").alias("_id")).distinct()
-    changed = db.patient_encounter.join(movable, norm_guid("enc_id") == movable._id, "left_semi")
+    changed = db.patient_encounter.where(slice_).join(movable, norm_guid("enc_id") == movable._id, "left_semi")
     backup = store.write_side_table(seq, "backup", changed)
     blocked = store.write_side_table(seq, "blocked", gaps.blocked_encounters(settled))
-    store.write_encounters(seq, reassign.reassigned_encounters(db.patient_encounter, settled))
+    store.write_encounters(seq, reassign.reassigned_encounters(db.patient_encounter, settled, candidates=slice_))
     store.mark_done(seq)
     return blocked.select("enc_id", "practice_id", "enc_nbr", "acct_nbr"), backup
 

@@ -93,8 +93,12 @@ def reassigned_encounters(
 ) -> DataFrame:
     """Next state of the visit table after moving settled visits to patients who hold an account."""
     db = Tables.load(spark, root)
-    settled = _settled(db, employer_ids, practice_id, as_of, min_age_days)
-    return reassign.reassigned_encounters(db.patient_encounter, settled)
+    ids = employer_ids if employer_ids is not None else overloaded_employers(db)
+    when = as_of if as_of is not None else default_as_of(db)
+    settled = gaps.settled_encounters(db, ids, practice_id, as_of=when, min_age_days=min_age_days)
+    # Only visits passing the settled-visit test can move; the join is limited to them.
+    slice_ = gaps.settled_visit_filter(ids, practice_id, when, min_age_days)
+    return reassign.reassigned_encounters(db.patient_encounter, settled, candidates=slice_)
 
 
 # ----- daily gap series --------------------------------------------------------------
