@@ -8,6 +8,9 @@ trigger instead.  Started again on the same ``state`` folder, a job resumes
 after the last committed micro-batch: Spark's offset and commit logs decide
 which files are new, and its state store holds the ids already counted.
 
+The static side of each stream-static join is written once, as a compact
+projection, into ``<state>/static`` and read from there by every micro-batch.
+
 No watermark is set: late visits count in their own creation day however late
 they arrive, so no day is ever closed.  The de-duplication state therefore
 keeps every counted id; it lives in the state store on the checkpoint folder
@@ -58,6 +61,25 @@ def _run(query_df: DataFrame, checkpoint: str, sink, continuous: bool, interval:
     return query
 
 
+def _static_once(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    """A static side written once to the state folder and read back on every start.
+
+    A stream-static join evaluates its static side in every micro-batch; reading
+    a compact snapshot (a few columns, de-duplicated) instead of the source
+    table keeps each batch from re-scanning it, and a restart joins with the
+    same snapshot as the first run.
+    """
+    path = f"{folder}/static/{name}"
+    fs = Fs(spark)
+    if not fs.exists(f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _holders(spark: SparkSession, folder: str, db: Tables) -> DataFrame:
+    return _static_once(spark, folder, "account_holders", lambda: account_holders(db.accounts).distinct())
+
+
 def _upsert_sink(table: UpsertTable):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -101,7 +123,7 @@ def stream_daily_guarantor_gaps(
     """
     folder = _state_dir(spark, state, "stream-guarantor-gaps")
     _use_disk_state(spark)
-    held = account_holders(Tables.load(spark, root).accounts)
+    held = _holders(spark, folder, Tables.load(spark, root))
     visits = stream_table(spark, root, "patient_encounter", max_files_per_trigger).select(
         norm_guid("enc_id").alias("enc_id"),
         "practice_id",
@@ -133,8 +155,8 @@ def stream_daily_employer_gaps(
     _use_disk_state(spark)
     db = Tables.load(spark, root)
     ids = list(employer_ids) if employer_ids is not None else _saved_employers(spark, folder, db)
-    held = account_holders(db.accounts)
-    zero = zero_balance_visits(db.vw_enc_balance)
+    held = _holders(spark, folder, db)
+    zero = _static_once(spark, folder, "zero_balances", lambda: zero_balance_visits(db.vw_enc_balance).distinct())
     visits = (
         stream_table(spark, root, "patient_encounter", max_files_per_trigger)
         .where((F.col("enc_status") == "H") & employer_filter(ids))
@@ -180,12 +202,17 @@ def stream_employer_load(
     folder = _state_dir(spark, state, "stream-employer-load")
     _use_disk_state(spark)
     db = Tables.load(spark, root)
-    visits = db.patient_encounter.where((F.col("guar_type") == "E") & (F.col("billable_ind") == "Y")).select(
-        norm_guid("enc_id").alias("enc_id"),
-        "practice_id",
-        norm_guid("location_id").alias("location_id"),
-        norm_guid("guar_id").alias("guar_id"),
-    )
+
+    def employer_visits() -> DataFrame:
+        billable = db.patient_encounter.where((F.col("guar_type") == "E") & (F.col("billable_ind") == "Y"))
+        return billable.select(
+            norm_guid("enc_id").alias("enc_id"),
+            "practice_id",
+            norm_guid("location_id").alias("location_id"),
+            norm_guid("guar_id").alias("guar_id"),
+        )
+
+    visits = _static_once(spark, folder, "employer_visits", employer_visits)
     charges = (
         stream_table(spark, root, "charges", max_files_per_trigger)
         .where(F.col("source_id").isNotNull())

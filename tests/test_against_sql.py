@@ -16,6 +16,7 @@ from acctmend.plans import ingest_jobs as ij
 from acctmend.plans import repair_jobs as pj
 from acctmend.plans import report_jobs as rj
 from acctmend.plans.defaults import sql_params
+from acctmend.streaming import jobs as sj
 from tests.oracle import bag, sql_rows
 
 
@@ -45,6 +46,11 @@ CASES = {
     "resync_practice_counter": (pj.resync_practice_counter, _sql(ctr.RESYNC_PRACTICE_COUNTER_SQL)),
     "normalize_encounters": (ij.normalize_encounters, ij.NORMALIZE_ENCOUNTERS_SQL),
     "normalize_accounts": (ij.normalize_accounts, ij.NORMALIZE_ACCOUNTS_SQL),
+    "stream_daily_guarantor_gaps": (sj.stream_daily_guarantor_gaps, _sql(reports.DAILY_GUARANTOR_GAPS_SQL)),
+    "stream_daily_employer_gaps": (sj.stream_daily_employer_gaps, _sql(reports.DAILY_EMPLOYER_GAPS_SQL)),
+    "stream_employer_load": (sj.stream_employer_load, _sql(reports.EMPLOYER_LOAD_DISTINCT_SQL)),
+    # A table stored as one file arrives as one micro-batch: the stream then loads like one unlimited load.
+    "stream_missing_account_backfill": (sj.stream_missing_account_backfill, _sql(bj.MISSING_UNLIMITED_LOAD_SQL)),
     "missing_guarantors": (rj.missing_guarantors, _sql(gaps.MISSING_GUARANTORS_SQL)),
     "patients_without_account": (rj.patients_without_account, _sql(gaps.PATIENTS_WITHOUT_ACCOUNT_SQL)),
     "missing_accounts_strict": (rj.missing_accounts_strict, _sql(gaps.MISSING_ACCOUNTS_STRICT_SQL)),
