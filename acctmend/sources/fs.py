@@ -58,12 +58,6 @@ class Fs:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-    def delete(self, path: str) -> None:
-        """Remove a folder this process created in the same run."""
-        fs, p = self._fs_path(path)
-        if fs.exists(p):
-            fs.delete(p, True)
-
     def mkdirs(self, path: str) -> None:
         fs, p = self._fs_path(path)
         fs.mkdirs(p)

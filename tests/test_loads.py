@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ def test_restart_after_partial_write_appends_once(spark, small, tmp_path):
     seq = store.stage(plan)
     store.apply(seq)
     # Simulate a stop before the DONE marker: the whole apply runs again.
-    store.fs.delete(f"{store.state}/plans/{seq:06d}/DONE")
+    os.remove(f"{store.state}/plans/{seq:06d}/DONE")
     assert store.pending_plan() == seq
     again = bj.load_backfill(store, "missing", None)
     appended = store.appended_accounts()
