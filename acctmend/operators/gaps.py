@@ -97,17 +97,23 @@ def missing_accounts_strict(db: Tables) -> DataFrame:
     visits = db.patient_encounter.select(
         "enterprise_id", "practice_id", "site_id", norm_guid("guar_id").alias("guar_id"), "guar_type"
     ).distinct()
-    held = db.accounts.select(
-        F.col("practice_id").alias("a_practice_id"),
-        norm_guid("guar_id").alias("a_guar_id"),
-        F.col("guar_type").alias("a_guar_type"),
+    held = (
+        db.accounts.select(
+            F.col("practice_id").alias("a_practice_id"),
+            norm_guid("guar_id").alias("a_guar_id"),
+            F.col("guar_type").alias("a_guar_type"),
+        )
+        .distinct()
+        .withColumn("_held", F.lit(True))
     )
     cond = (
         (visits.practice_id == held.a_practice_id)
         & (visits.guar_id == held.a_guar_id)
         & (visits.guar_type == held.a_guar_type)
     )
-    return visits.join(held, cond, "left_anti").select(*keys)
+    # An outer join plus a NULL test keeps the de-duplication ahead of the join
+    # (see ``without_account``); an anti join would be pushed below it.
+    return visits.join(held, cond, "left").where(F.col("_held").isNull()).select(*keys)
 
 
 MISSING_ACCOUNTS_STRICT_SQL = """
