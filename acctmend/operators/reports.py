@@ -219,15 +219,12 @@ def heavy_employers(db: Tables, s: float = 0.01) -> DataFrame:
     The aggregate is combined map-side, so its shuffle carries one partial count
     per employer and task however large the visit table is; the counts are then
     exact, which satisfies any heavy-hitter error bound.  The share total is a
-    window over that per-employer table.
+    scalar subquery over that per-employer table, so no step gathers the table
+    into one task.
     """
-    from pyspark.sql import Window
-
     per = _employer_visits(db).groupBy(norm_guid("guar_id").alias("guar_id")).agg(F.count(F.lit(1)).alias("n"))
-    with_total = per.withColumn("total", F.sum("n").over(Window.partitionBy()))
-    return with_total.where(F.col("n") >= F.lit(s) * F.col("total")).select(
-        "guar_id", F.col("n").cast("double").alias("approx_encs")
-    )
+    total = per.agg(F.sum("n")).scalar()
+    return per.where(F.col("n") >= F.lit(s) * total).select("guar_id", F.col("n").cast("double").alias("approx_encs"))
 
 
 # ----- daily gap series -----------------------------------------------------------

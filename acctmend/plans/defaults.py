@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from acctmend.functions import norm_guid
@@ -38,11 +37,9 @@ def overloaded_employers(db: Tables, min_share_pct: int = DEFAULT_MIN_SHARE_PCT)
     per_guarantor = v.groupBy(F.when(is_employer, norm_guid("guar_id")).alias("employer_id")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    # One row per distinct employer plus one for all other visits: a dimension-sized table.
-    with_total = per_guarantor.withColumn("total", F.sum("n").over(Window.partitionBy()))
-    heavy = with_total.where(
-        F.col("employer_id").isNotNull() & (F.col("n") * 100 >= F.col("total") * min_share_pct)
-    )
+    # All visits, counted once through the per-guarantor table, as a scalar subquery.
+    total = per_guarantor.agg(F.sum("n")).scalar()
+    heavy = per_guarantor.where(F.col("employer_id").isNotNull() & (F.col("n") * 100 >= total * min_share_pct))
     return sorted(r.employer_id for r in heavy.select("employer_id").collect())
 
 
