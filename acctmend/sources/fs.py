@@ -67,12 +67,15 @@ def shared_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run, under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set - a local session such as a test -
-    a temporary folder is created and registered as the checkpoint directory.
+    directory).  When neither is set, a local-mode session (such as a test)
+    gets a temporary folder registered as its checkpoint directory; any other
+    session fails, because a machine-local folder is not shared by executors.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass state= to the job")
         base = tempfile.mkdtemp(prefix="acctmend-")
         sc.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
