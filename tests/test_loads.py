@@ -25,10 +25,10 @@ def _rows(df, cols=ACCOUNT_COLUMNS) -> list:
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_load_appends_the_previewed_rows_of_accepted_practices(spark, small, tmp_path):
-    preview = bj.backfill_missing_unlimited_preview(spark, small)
-    loaded = bj.backfill_missing_load(spark, small, limit=None, state=str(tmp_path))
-    store = BillingStore(spark, small, str(tmp_path))
+def test_load_appends_the_previewed_rows_of_accepted_practices(spark, medium, tmp_path):
+    preview = bj.backfill_missing_unlimited_preview(spark, medium)
+    loaded = bj.backfill_missing_load(spark, medium, limit=None, state=str(tmp_path))
+    store = BillingStore(spark, medium, str(tmp_path))
     seq = store.plan_seqs()[-1]
     rejected = store.rejected(seq)
     bad = {r.practice_id for r in rejected.select("practice_id").distinct().collect()}
@@ -39,11 +39,11 @@ def test_load_appends_the_previewed_rows_of_accepted_practices(spark, small, tmp
     assert loaded.where(F.col("practice_id").isin(sorted(bad) or [""])).count() == 0
 
 
-def test_numbers_are_counter_plus_one_to_n_and_other_counters_stay(spark, small, tmp_path):
-    db = Tables.load(spark, small)
+def test_numbers_are_counter_plus_one_to_n_and_other_counters_stay(spark, medium, tmp_path):
+    db = Tables.load(spark, medium)
     before = _counter_map(db.system_counters)
-    loaded = bj.backfill_missing_load(spark, small, limit=None, state=str(tmp_path))
-    after = _counter_map(BillingStore(spark, small, str(tmp_path)).tables().system_counters)
+    loaded = bj.backfill_missing_load(spark, medium, limit=None, state=str(tmp_path))
+    after = _counter_map(BillingStore(spark, medium, str(tmp_path)).tables().system_counters)
     per_practice: dict[str, list] = {}
     for r in loaded.select("practice_id", "acct_nbr").collect():
         per_practice.setdefault(r.practice_id, []).append(r.acct_nbr)
@@ -57,8 +57,8 @@ def test_numbers_are_counter_plus_one_to_n_and_other_counters_stay(spark, small,
     assert len(after) == db.system_counters.count()
 
 
-def test_second_unlimited_load_adds_nothing(spark, small, tmp_path):
-    store = BillingStore(spark, small, str(tmp_path))
+def test_second_unlimited_load_adds_nothing(spark, medium, tmp_path):
+    store = BillingStore(spark, medium, str(tmp_path))
     first = bj.load_backfill(store, "missing", None)
     assert first.count() > 0
     seqs = store.plan_seqs()
@@ -70,8 +70,8 @@ def test_second_unlimited_load_adds_nothing(spark, small, tmp_path):
     assert _counter_map(store.tables().system_counters) == counters
 
 
-def test_restart_replays_the_staged_plan(spark, small, tmp_path):
-    store = BillingStore(spark, small, str(tmp_path))
+def test_restart_replays_the_staged_plan(spark, medium, tmp_path):
+    store = BillingStore(spark, medium, str(tmp_path))
     db = store.tables()
     as_of = default_as_of(db)
     plan = bf.preview_backfill(db, "missing", 10, as_of=as_of)
@@ -85,8 +85,8 @@ def test_restart_replays_the_staged_plan(spark, small, tmp_path):
     assert sorted(got + rejected) == staged
 
 
-def test_restart_after_partial_write_appends_once(spark, small, tmp_path):
-    store = BillingStore(spark, small, str(tmp_path))
+def test_restart_after_partial_write_appends_once(spark, medium, tmp_path):
+    store = BillingStore(spark, medium, str(tmp_path))
     db = store.tables()
     plan = bf.preview_backfill(db, "missing", None, as_of=default_as_of(db))
     seq = store.stage(plan)
@@ -109,11 +109,13 @@ def test_unknown_mode_fails_before_reading(spark, tmp_path):
     assert not (tmp_path / "s").exists()
 
 
-def test_drain_laws(spark, small, tmp_path):
-    db = Tables.load(spark, small)
+@pytest.mark.parametrize("mode, k", [("missing", 3), ("employer", 9)])
+def test_drain_laws(spark, medium, tmp_path, mode, k):
+    db = Tables.load(spark, medium)
     before = _counter_map(db.system_counters)
-    drained = bj.drain_backfill_batches(spark, small, "missing", k=7, state=str(tmp_path))
-    store = BillingStore(spark, small, str(tmp_path))
+    drained = bj.drain_backfill_batches(spark, medium, mode, k=k, state=str(tmp_path))
+    store = BillingStore(spark, medium, str(tmp_path))
+    assert len(store.plan_seqs()) > 2
     per_practice: dict[str, list] = {}
     for r in drained.select("practice_id", "acct_nbr").collect():
         per_practice.setdefault(r.practice_id, []).append(r.acct_nbr)
@@ -122,23 +124,25 @@ def test_drain_laws(spark, small, tmp_path):
         assert sorted(numbers) == [c + i for i in range(1, len(numbers) + 1)]
     # One more round adds nothing, and no candidate remains outside excluded practices.
     seqs = store.plan_seqs()
-    again = bj.drain_backfill_batches(spark, small, "missing", k=7, state=str(tmp_path))
+    again = bj.drain_backfill_batches(spark, medium, mode, k=k, state=str(tmp_path))
     assert store.plan_seqs() == seqs
     assert again.count() == drained.count()
-    excluded = bj.rejected_practices(db, "missing", default_as_of(db), None)
-    left = gaps.missing_guarantors(store.tables()).where(~F.col("practice_id").isin(excluded or [""]))
+    as_of = default_as_of(db)
+    ids = overloaded_employers(db) if mode == "employer" else None
+    excluded = bj.rejected_practices(db, mode, as_of, ids)
+    left = bf.candidates_for(store.tables(), mode, ids).where(~F.col("practice_id").isin(excluded or [""]))
     assert left.count() == 0
 
 
-def test_blocked_patients_are_numbered_downwards(spark, small, tmp_path):
-    db = Tables.load(spark, small)
+def test_blocked_patients_are_numbered_downwards(spark, medium, tmp_path):
+    db = Tables.load(spark, medium)
     c = _counter_map(db.system_counters)["0001account"]
-    audit = bj.backfill_blocked_patients(spark, small, state=str(tmp_path)).collect()
+    audit = bj.backfill_blocked_patients(spark, medium, state=str(tmp_path)).collect()
     n = len(audit)
     assert n > 0
     for r in audit:
         assert r.new_acct_nbr == c + n - r.iteration + 1
-    after = _counter_map(BillingStore(spark, small, str(tmp_path)).tables().system_counters)
+    after = _counter_map(BillingStore(spark, medium, str(tmp_path)).tables().system_counters)
     assert after["0001account"] == c + n
 
 
@@ -155,20 +159,20 @@ def test_blocked_patients_fail_without_counter(spark, medium, tmp_path):
     assert BillingStore(spark, medium, str(tmp_path)).appended_accounts() is None
 
 
-def test_backfill_then_reassign_leaves_nothing_blocked(spark, small, tmp_path):
-    moved = pj.backfill_then_reassign(spark, small, state=str(tmp_path))
+def test_backfill_then_reassign_leaves_nothing_blocked(spark, medium, tmp_path):
+    moved = pj.backfill_then_reassign(spark, medium, state=str(tmp_path))
     assert moved.count() > 0
-    store = BillingStore(spark, small, str(tmp_path))
+    store = BillingStore(spark, medium, str(tmp_path))
     db = store.tables()
-    ids = overloaded_employers(Tables.load(spark, small))
+    ids = overloaded_employers(Tables.load(spark, medium))
     settled = gaps.settled_encounters(db, ids, "0001", as_of=default_as_of(db), min_age_days=180)
     assert gaps.blocked_encounters(settled).count() == 0
 
 
-def test_reassignment_changes_two_columns_and_is_idempotent(spark, small, tmp_path):
-    source = Tables.load(spark, small).patient_encounter
-    blocked = pj.reassign_settled_encounters(spark, small, state=str(tmp_path))
-    store = BillingStore(spark, small, str(tmp_path))
+def test_reassignment_changes_two_columns_and_is_idempotent(spark, medium, tmp_path):
+    source = Tables.load(spark, medium).patient_encounter
+    blocked = pj.reassign_settled_encounters(spark, medium, state=str(tmp_path))
+    store = BillingStore(spark, medium, str(tmp_path))
     after = store.tables().patient_encounter
     assert after.count() == source.count()
     keep = [c for c in source.columns if c not in ("guar_id", "guar_type")]
@@ -179,14 +183,14 @@ def test_reassignment_changes_two_columns_and_is_idempotent(spark, small, tmp_pa
     assert changed.where((F.col("guar_id") != F.col("person_id")) | (F.col("guar_type") != "P")).count() == 0
     assert changed.count() > 0
     # A second run moves nothing more and reports the same blocked visits.
-    blocked_again = pj.reassign_settled_encounters(spark, small, state=str(tmp_path))
+    blocked_again = pj.reassign_settled_encounters(spark, medium, state=str(tmp_path))
     again = store.tables().patient_encounter
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, after.collect()))
     assert sorted(map(tuple, blocked_again.collect())) == sorted(map(tuple, blocked.collect()))
 
 
-def test_damaged_counter_is_repaired_by_resync(spark, small, tmp_path):
-    db = Tables.load(spark, small)
+def test_damaged_counter_is_repaired_by_resync(spark, medium, tmp_path):
+    db = Tables.load(spark, medium)
     highest = db.accounts.where(F.col("practice_id") == "0002").agg(F.max("acct_nbr")).first()[0]
     damaged = db.system_counters.withColumn(
         "last_generated",
@@ -194,12 +198,37 @@ def test_damaged_counter_is_repaired_by_resync(spark, small, tmp_path):
             F.col("last_generated")
         ),
     )
-    store = BillingStore(spark, small, str(tmp_path))
+    store = BillingStore(spark, medium, str(tmp_path))
     store.write_counters(store.begin("damage"), damaged)
     store.mark_done(store.plan_seqs()[-1])
-    out = _counter_map(pj.resync_practice_counter(spark, small, practice_id="0002", state=str(tmp_path)))
+    out = _counter_map(pj.resync_practice_counter(spark, medium, practice_id="0002", state=str(tmp_path)))
     assert out["0002account"] == highest
     base = _counter_map(db.system_counters)
     assert {k: v for k, v in out.items() if k != "0002account"} == {
         k: v for k, v in base.items() if k != "0002account"
     }
+
+
+def test_drain_stopped_mid_round_resumes_to_the_same_result(spark, medium, tmp_path, monkeypatch):
+    whole = bj.drain_backfill_batches(spark, medium, "missing", k=3, state=str(tmp_path / "a"))
+    expected = _rows(whole)
+
+    real_apply = BillingStore.apply
+    calls = {"n": 0}
+
+    def stop_on_third(self, seq, all_or_nothing=False):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise KeyboardInterrupt("stopped after staging")
+        return real_apply(self, seq, all_or_nothing)
+
+    monkeypatch.setattr(BillingStore, "apply", stop_on_third)
+    with pytest.raises(KeyboardInterrupt):
+        bj.drain_backfill_batches(spark, medium, "missing", k=3, state=str(tmp_path / "b"))
+    monkeypatch.setattr(BillingStore, "apply", real_apply)
+    store = BillingStore(spark, medium, str(tmp_path / "b"))
+    assert store.pending_plan() == 3
+
+    resumed = bj.drain_backfill_batches(spark, medium, "missing", k=3, state=str(tmp_path / "b"))
+    assert _rows(resumed) == expected
+    assert store.pending_plan() is None
