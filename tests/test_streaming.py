@@ -75,11 +75,11 @@ def test_employer_load_stream_counts_repeated_charges_once(spark, small, tmp_pat
     assert _rows(got) == _rows(rj.employer_load_distinct(spark, small))
 
 
-def test_backfill_stream_laws_across_a_restart(spark, small, tmp_path):
+def test_backfill_stream_laws_across_a_restart(spark, medium, tmp_path):
     root = str(tmp_path / "tables")
-    chunks = _split_table(small, root, "patient_encounter", 4)
+    chunks = _split_table(medium, root, "patient_encounter", 4)
     state = str(tmp_path / "s")
-    db = Tables.load(spark, small)
+    db = Tables.load(spark, medium)
     as_of = default_as_of(db)
     _deliver(root, "patient_encounter", chunks[:2], 0)
     sj.stream_missing_account_backfill(spark, root, as_of=as_of, state=state, max_files_per_trigger=1)
@@ -98,7 +98,7 @@ def test_backfill_stream_laws_across_a_restart(spark, small, tmp_path):
 
     # Every missing guarantor of the whole table got an account unless its practice was rejected.
     rejected = bj.rejected_practices(db, "missing", as_of, None)
-    whole = bj.backfill_missing_unlimited_preview(spark, small, as_of=as_of)
+    whole = bj.backfill_missing_unlimited_preview(spark, medium, as_of=as_of)
     wanted = {r.guar_id for r in whole.where(~F.col("practice_id").isin(rejected or [""])).collect()}
     served = {r.guar_id for r in out.select("guar_id").collect()}
     assert wanted <= served
