@@ -46,13 +46,17 @@ def counter_lookup(counters: DataFrame) -> DataFrame:
     )
 
 
-def with_account_defaults(df: DataFrame, as_of: str | dt.datetime, keep_site: bool = False) -> DataFrame:
+def with_account_defaults(
+    df: DataFrame, as_of: str | dt.datetime, keep_site: bool = False, random_ids: bool = False
+) -> DataFrame:
     """Complete planned rows into the 18 plan columns.
 
     Sets enterprise 00001 and site 000 (unless ``keep_site``), both print flags
     Y, both day-of-month fields to the day of ``as_of``, both next dates to one
     month on (clamped, yyyyMMdd), creation time ``as_of``, creator and modifier
-    1 (the administrator), and a hashed GUID as the account id.
+    1 (the administrator), and a hashed GUID as the account id.  With
+    ``random_ids`` the id is a random upper-case UUID instead; it changes each
+    time the plan is computed, so it is fixed only once the plan is staged.
     """
     ent = F.col("enterprise_id") if keep_site else F.lit("00001")
     site = F.col("site_id") if keep_site else F.lit("000")
@@ -70,7 +74,9 @@ def with_account_defaults(df: DataFrame, as_of: str | dt.datetime, keep_site: bo
     dom = day_of_month(as_of)
     out = out.withColumns(
         {
-            "acct_id": hashed_guid("practice_id", "acct_nbr", "guar_id", "guar_type", "site_id", "enterprise_id"),
+            "acct_id": F.upper(F.expr("uuid()"))
+            if random_ids
+            else hashed_guid("practice_id", "acct_nbr", "guar_id", "guar_type", "site_id", "enterprise_id"),
             "print_stmt_ind": F.lit("Y"),
             "print_invoice_ind": F.lit("Y"),
             "stmt_day_of_month": dom,
@@ -93,6 +99,7 @@ def number_plan(
     limit: int | None,
     tie_cols: Sequence[str] = ("guar_type",),
     keep_site: bool = False,
+    random_ids: bool = False,
 ) -> DataFrame:
     """Order candidates by GUID, cut the batch, number per practice, add defaults.
 
@@ -115,7 +122,7 @@ def number_plan(
     # The counter table holds a few rows per practice; let the planner's size check pick the join.
     joined = numbered.join(ctr, counter_key("practice_id") == ctr.counter_type, "left")
     joined = joined.withColumn("acct_nbr", (F.col("acc_counter") + F.col("rn")).cast("decimal(12,0)"))
-    return with_account_defaults(joined, as_of, keep_site=keep_site)
+    return with_account_defaults(joined, as_of, keep_site=keep_site, random_ids=random_ids)
 
 
 def candidates_for(db: Tables, mode: str, employer_ids: Iterable[str] | None) -> DataFrame:

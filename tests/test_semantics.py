@@ -168,3 +168,19 @@ def test_minors_are_born_strictly_after_the_date_eighteen_years_ago(spark):
     minors = reports.minor_holders(db, planned, AS_OF)
     assert _set(minors, "guar_id") == [(gid(81),)]
     assert reports.count_minors(db, planned, AS_OF).first().minors == 1
+
+
+def test_random_ids_on_request(spark):
+    db = tables(
+        spark,
+        patient_encounter=[visit(90, gid(2), gid(91), "E"), visit(92, gid(3), gid(93), "E")],
+        system_counters=[("0001account", Decimal(1))],
+    )
+    cands = gaps.missing_guarantors(db)
+    hashed = bf.number_plan(cands, db.system_counters, AS_OF, limit=None)
+    rand = bf.number_plan(cands, db.system_counters, AS_OF, limit=None, random_ids=True)
+    a = _set(hashed, "acct_id")
+    b = _set(rand, "acct_id")
+    assert a == _set(bf.number_plan(cands, db.system_counters, AS_OF, limit=None), "acct_id")
+    assert len(b) == 2 and set(b).isdisjoint(a)
+    assert all(x[0] == x[0].upper() and len(x[0]) == 36 for x in b)
