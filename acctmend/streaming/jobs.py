@@ -52,8 +52,19 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, _ROCKSDB_PROVIDER)
 
 
-def _run(query_df: DataFrame, checkpoint: str, sink, continuous: bool, interval: str, output_mode: str = "update"):
+def _run(
+    query_df: DataFrame,
+    checkpoint: str,
+    sink,
+    continuous: bool,
+    interval: str,
+    output_mode: str = "update",
+    name: str | None = None,
+):
+    """Start the query; it is named ``name`` so a continuous run can be found in ``spark.streams.active``."""
     writer = query_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    if name:
+        writer = writer.queryName(name)
     writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
     query = writer.start()
     if not continuous:
@@ -132,7 +143,10 @@ def stream_daily_guarantor_gaps(
     )
     gap_visits = visits.join(held, visits.guar_id == held.held_id, "left_anti")
     table = UpsertTable(spark, f"{folder}/result", ["practice_id", "dos"])
-    _run(_daily_counts(gap_visits), f"{folder}/checkpoint", _upsert_sink(table), continuous, interval)
+    _run(
+        _daily_counts(gap_visits), f"{folder}/checkpoint", _upsert_sink(table), continuous, interval,
+        name="daily_guarantor_gaps",
+    )
     return _daily_result(table, spark)
 
 
@@ -170,7 +184,10 @@ def stream_daily_employer_gaps(
     settled = visits.join(zero, visits.enc_id == zero.bal_enc_id, "left_semi")
     gap_visits = settled.join(held, settled.person_id == held.held_id, "left_anti")
     table = UpsertTable(spark, f"{folder}/result", ["practice_id", "dos"])
-    _run(_daily_counts(gap_visits), f"{folder}/checkpoint", _upsert_sink(table), continuous, interval)
+    _run(
+        _daily_counts(gap_visits), f"{folder}/checkpoint", _upsert_sink(table), continuous, interval,
+        name="daily_employer_gaps",
+    )
     return _daily_result(table, spark)
 
 
@@ -228,7 +245,7 @@ def stream_employer_load(
         .agg(F.sum("e").cast("bigint").alias("encs"), F.sum("c").cast("bigint").alias("chgs"))
     )
     table = UpsertTable(spark, f"{folder}/result", keys)
-    _run(load, f"{folder}/checkpoint", _upsert_sink(table), continuous, interval)
+    _run(load, f"{folder}/checkpoint", _upsert_sink(table), continuous, interval, name="employer_load")
     current = table.current()
     if current is None:
         return spark.createDataFrame(
@@ -276,6 +293,6 @@ def stream_missing_account_backfill(
         store.load(build, kind=kind)
 
     visits = stream_table(spark, root, "patient_encounter", max_files_per_trigger)
-    _run(visits, f"{folder}/checkpoint", sink, continuous, interval, output_mode="append")
+    _run(visits, f"{folder}/checkpoint", sink, continuous, interval, output_mode="append", name="missing_account_backfill")
     appended = store.appended_accounts()
     return appended if appended is not None else spark.createDataFrame([], ACCOUNT_ROW)

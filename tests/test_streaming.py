@@ -103,3 +103,15 @@ def test_backfill_stream_laws_across_a_restart(spark, medium, tmp_path):
     served = {r.guar_id for r in out.select("guar_id").collect()}
     assert wanted <= served
     assert BillingStore(spark, root, state).pending_plan() is None
+
+
+def test_continuous_run_is_named_and_stoppable(spark, small, tmp_path):
+    state = str(tmp_path / "s")
+    sj.stream_daily_guarantor_gaps(spark, small, state=state, continuous=True, interval="1 second")
+    running = [q for q in spark.streams.active if q.name == "daily_guarantor_gaps"]
+    assert len(running) == 1
+    running[0].processAllAvailable()
+    running[0].stop()
+    # Started again on the same state, it finds nothing new and returns the table as kept.
+    got = sj.stream_daily_guarantor_gaps(spark, small, state=state)
+    assert _rows(got) == _rows(rj.daily_guarantor_gaps(spark, small))
