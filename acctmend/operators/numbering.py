@@ -4,30 +4,53 @@ A plain ``row_number() OVER (PARTITION BY practice_id ORDER BY ...)`` sends a
 whole practice to one task, and one practice may hold a third of all rows.
 ``number_rows`` computes the same numbers in parallel:
 
-1. split every partition into range buckets by a prefix of the leading sort key
-   (the GUID sort key is uniformly distributed, so buckets are even);
-2. count rows per (partition, bucket) - a map-side-combined aggregate of at most
-   ``partitions x 16**prefix_chars`` rows;
-3. turn the counts into running offsets (a window over that small table) and
-   broadcast them - their size is bounded by the same product;
-4. number rows within each (partition, bucket) and add the bucket's offset.
-
-Buckets are ordered like the keys they hold, so the result equals the plain
-window.  The same machinery ranks a whole frame (no partition columns) and
+1. split every partition into range buckets labelled by a prefix of the
+   leading sort key;
+2. count rows per (partition, bucket) - a map-side-combined aggregate whose
+   result, at most partitions x buckets rows, is collected;
+3. if a bucket holds more than ``max_bucket_rows`` rows (keys sharing a long
+   prefix, such as sequentially issued GUIDs), split the prefixes of such
+   buckets further and count again, until no bucket is too large;
+4. turn the counts into running offsets and broadcast them;
+5. number rows within each (partition, bucket) and add the bucket's offset.
+
+Bucket labels are prefix-free (a split prefix is never a label itself), so
+ordering labels as strings orders their key ranges, and the result equals
+the plain window.  Uniform keys such as random GUIDs need a single counting
+pass.  The same machinery ranks a whole frame (no partition columns) and
 keeps the first ``n`` rows of a large ordered batch without a single-task sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Above this many rows a limited batch is cut by a distributed rank instead of a
 # driver-side top-k merge.
 TOP_K_MERGE_LIMIT = 100_000
 
+# Largest bucket numbered in one task before its prefix is split further.
+DEFAULT_MAX_BUCKET_ROWS = 4_000_000
+
+# Longest bucket label; a GUID sort key has 32 characters.
+MAX_LABEL_CHARS = 32
+
+
+def _bucket_label(source: Column, step: int, split: dict[int, list[str]]) -> Column:
+    """The row's bucket: its key prefix of ``step`` characters, longer under split prefixes."""
+    label = F.substring(source, 1, step)
+    for length in sorted(split):
+        # Deeper splits are tested first because each wraps the shallower ones.
+        label = F.when(
+            F.substring(source, 1, length).isin(split[length]), F.substring(source, 1, length + step)
+        ).otherwise(label)
+    return label
+
 
 def number_rows(
     df: DataFrame,
@@ -37,32 +60,65 @@ def number_rows(
     rn_col: str = "rn",
     prefix_chars: int = 2,
     descending: bool = False,
+    max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``rn_col`` = row_number() per ``partition_cols`` in ``order_cols`` order.
 
     ``bucket_source`` must be a string whose leading characters order rows the
     same way as ``order_cols[0]`` (normally that very column).  With
-    ``descending`` the numbering runs from the last row instead.
+    ``descending`` the numbering runs from the last row instead.  Counting
+    runs eagerly (one pass, more only when a bucket must be split); the
+    returned frame is lazy.
     """
     parts = list(partition_cols)
-    bucket = "_nr_bucket"
-    local = "_nr_local"
-    offset = "_nr_offset"
-    bucketed = df.withColumn(bucket, F.substring(bucket_source, 1, prefix_chars))
-
-    counts = bucketed.groupBy(*parts, bucket).agg(F.count(F.lit(1)).alias("_nr_n"))
-    bucket_order = F.col(bucket).desc_nulls_last() if descending else F.col(bucket).asc_nulls_first()
-    running = Window.partitionBy(*parts).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, bucket, F.coalesce(F.sum("_nr_n").over(running), F.lit(0)).alias(offset))
-
+    bucket, local, offset, n = "_nr_bucket", "_nr_local", "_nr_offset", "_nr_n"
+    split: dict[int, list[str]] = {}
+    while True:
+        label = _bucket_label(bucket_source, prefix_chars, split)
+        counts = df.groupBy(*[F.col(c) for c in parts], label.alias(bucket)).agg(F.count(F.lit(1)).alias(n))
+        rows = counts.collect()
+        grown = False
+        for r in rows:
+            lab = r[bucket]
+            if r[n] <= max_bucket_rows or lab is None or len(lab) % prefix_chars:
+                continue
+            if len(lab) + prefix_chars > MAX_LABEL_CHARS or lab in split.get(len(lab), []):
+                continue
+            split.setdefault(len(lab), []).append(lab)
+            grown = True
+        if not grown:
+            break
+
+    # Running offsets per partition, in bucket order (NULL keys first ascending, last descending).
+    per_part: dict[tuple, list] = {}
+    for r in rows:
+        per_part.setdefault(tuple(r[c] for c in parts), []).append((r[bucket], r[n]))
+    offset_rows = []
+    for key, buckets in per_part.items():
+        nulls = [b for b in buckets if b[0] is None]
+        ordered = sorted((b for b in buckets if b[0] is not None), key=lambda b: b[0], reverse=descending)
+        ordered = (ordered + nulls) if descending else (nulls + ordered)
+        running = 0
+        for lab, cnt in ordered:
+            offset_rows.append((*key, lab, running))
+            running += cnt
+    fields = [df.schema[c] for c in parts] + [
+        T.StructField(bucket, T.StringType(), True),
+        T.StructField(offset, T.LongType(), False),
+    ]
+    offsets = df.sparkSession.createDataFrame(offset_rows, T.StructType(fields))
+
+    bucketed = df.withColumn(bucket, _bucket_label(bucket_source, prefix_chars, split))
     ordering = [c.desc_nulls_last() if descending else c.asc_nulls_first() for c in order_cols]
     within = Window.partitionBy(*parts, bucket).orderBy(*ordering)
     numbered = bucketed.withColumn(local, F.row_number().over(within))
 
-    # The offsets table has at most (distinct partitions) x 16**prefix_chars rows.
-    joined = numbered.join(F.broadcast(offsets), on=[*parts, bucket], how="inner")
-    cols = [c for c in df.columns]
-    return joined.select(*cols, (F.col(offset) + F.col(local)).cast("bigint").alias(rn_col))
+    # The offsets table has one row per (partition, bucket): collected above, so its size is known.
+    keys = [*parts, bucket]
+    right = F.broadcast(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in keys], offset))
+    cond = reduce(lambda a, b: a & b, [numbered[c].eqNullSafe(right[f"_o_{c}"]) for c in keys])
+    joined = numbered.join(right, cond, "inner")
+    return joined.select(*df.columns, (F.col(offset) + F.col(local)).cast("bigint").alias(rn_col))
 
 
 def take_batch(

@@ -66,3 +66,29 @@ def test_take_batch_none_keeps_all_and_zero_keeps_none(spark):
     order = [F.col("k"), F.col("guar_id")]
     assert take_batch(df, order, F.col("k"), None).count() == df.count()
     assert take_batch(df, order, F.col("k"), 0).count() == 0
+
+
+def test_keys_sharing_a_long_prefix_are_split_and_still_equal_the_window(spark):
+    rnd = random.Random(13)
+    # Made-up keys that share their first 16 characters, as sequentially issued GUIDs do.
+    rows = [
+        (rnd.choice(["0001", "0002"]), "AB12CD34EF56AB78" + "".join(rnd.choice("0123456789ABCDEF") for _ in range(16)))
+        for _ in range(2000)
+    ]
+    rows += [("0001", None), ("0002", None), ("0001", "AB12CD34EF56AB78")]
+    df = spark.createDataFrame(rows, "practice_id string, k string")
+    got = number_rows(df, ["practice_id"], [F.col("k")], F.col("k"), max_bucket_rows=60)
+    w = Window.partitionBy("practice_id").orderBy(F.col("k").asc_nulls_first())
+    want = df.withColumn("rn", F.row_number().over(w))
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    down = number_rows(df, ["practice_id"], [F.col("k")], F.col("k"), descending=True, max_bucket_rows=60)
+    w_down = Window.partitionBy("practice_id").orderBy(F.col("k").desc_nulls_last())
+    want_down = df.withColumn("rn", F.row_number().over(w_down))
+    assert sorted(down.collect(), key=repr) == sorted(want_down.collect(), key=repr)
+
+
+def test_identical_keys_do_not_split_forever(spark):
+    df = spark.createDataFrame([("0001", "SAMEKEY", i) for i in range(300)], "practice_id string, k string, i int")
+    got = number_rows(df, ["practice_id"], [F.col("k"), F.col("i")], F.col("k"), max_bucket_rows=10)
+    assert sorted(r.rn for r in got.collect()) == list(range(1, 301))
+    assert all(r.rn == r.i + 1 for r in got.collect())
