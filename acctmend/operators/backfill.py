@@ -8,7 +8,7 @@ DataFrames; ``acctmend.plans.store`` stages and loads them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,13 +156,18 @@ def preview_backfill(
     return number_plan(candidates, db.system_counters, as_of, limit=limit)
 
 
-def strict_plan(db: Tables, as_of: str | dt.datetime) -> DataFrame:
+def strict_plan(
+    db: Tables, as_of: str | dt.datetime, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """One account per visit guarantor lacking one of the same practice and type.
 
     Keeps the visit's enterprise and site; numbered per practice by (GUID order,
     guar_type, site_id, enterprise_id).  A visit without a guarantor plans nothing.
+    ``materialize``, when given, stores the candidate list before numbering.
     """
     candidates = gaps.missing_accounts_strict(db).where(F.col("guar_id").isNotNull())
+    if materialize is not None:
+        candidates = materialize(candidates)
     return number_plan(
         candidates,
         db.system_counters,

@@ -14,7 +14,7 @@ from acctmend.operators import backfill as bf
 from acctmend.operators import gaps
 from acctmend.operators.common import counter_key
 from acctmend.operators.counters import advance_counters
-from acctmend.operators.numbering import number_rows
+from acctmend.operators.numbering import TOP_K_MERGE_LIMIT, number_rows
 from acctmend.plans.defaults import default_as_of, overloaded_employers, sql_params
 from acctmend.plans.store import BillingStore, numbers_above_counters, validate_plan
 from acctmend.sources import Tables
@@ -116,6 +116,9 @@ def load_backfill(
         candidates = bf.candidates_for(db, mode, ids)
         if excluded:
             candidates = candidates.where(~F.col("practice_id").isin(excluded))
+        if limit is None or limit > TOP_K_MERGE_LIMIT:
+            # Numbered by distributed rank, which reads its input twice: compute it once.
+            candidates = store.materialize(candidates, "candidates")
         return bf.number_plan(candidates, db.system_counters, when, limit=limit)
 
     return _load(store, build)
@@ -173,7 +176,7 @@ def backfill_strict_load(spark: SparkSession, root: str, as_of=None, state: str
 
     def build(db: Tables) -> DataFrame:
         when = as_of if as_of is not None else default_as_of(db)
-        return bf.strict_plan(db, when)
+        return bf.strict_plan(db, when, materialize=lambda df: store.materialize(df, "candidates"))
 
     return bf.account_rows(_load(store, build))
 
@@ -321,7 +324,7 @@ def backfill_blocked_patients(
         settled = gaps.settled_encounters(
             db, ids, practice_id, as_of=when, min_age_days=min_age_days, with_person=True
         )
-        patients = gaps.blocked_encounters(settled).select("person_id").distinct()
+        patients = store.materialize(gaps.blocked_encounters(settled).select("person_id").distinct(), "patients")
         keyed = patients.withColumn("_pkey", guid_sort_key("person_id"))
         up = number_rows(keyed, [], [F.col("_pkey")], F.col("_pkey"), rn_col="rn")
         both = number_rows(up, [], [F.col("_pkey")], F.col("_pkey"), rn_col="down", descending=True)
