@@ -217,6 +217,11 @@ class BillingStore:
         """True when a journal entry of ``kind`` was loaded or refused."""
         return any(self.plan_kind(seq) == kind and self.is_done(seq) for seq in self.plan_seqs())
 
+    def last_finished(self, kind: str) -> bool:
+        """True when the latest journal entry is of ``kind`` and was loaded or refused."""
+        seqs = self.plan_seqs()
+        return bool(seqs) and self.plan_kind(seqs[-1]) == kind and self.is_done(seqs[-1])
+
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result under ``<state>/work`` and read it back.
 

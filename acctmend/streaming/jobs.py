@@ -283,7 +283,11 @@ def stream_missing_account_backfill(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         kind = f"stream-batch-{batch_id}"
-        if store.finished(kind):
+        marker = f"{folder}/batches/{batch_id:012d}"
+        # Batches run in order, so only the latest journal entry can belong to a
+        # replayed batch whose marker was not yet written.
+        if store.fs.exists(marker) or store.last_finished(kind):
+            store.fs.write_text(marker, "done")
             return
 
         def build(db: Tables) -> DataFrame:
@@ -291,6 +295,7 @@ def stream_missing_account_backfill(
             return bf.number_plan(candidates, db.system_counters, when, limit=None)
 
         store.load(build, kind=kind)
+        store.fs.write_text(marker, "done")
 
     visits = stream_table(spark, root, "patient_encounter", max_files_per_trigger)
     _run(visits, f"{folder}/checkpoint", sink, continuous, interval, output_mode="append", name="missing_account_backfill")
