@@ -11,6 +11,7 @@ pushable into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctmend.sources import ingest
 from acctmend.sources.fs import shared_work_dir
@@ -20,19 +21,26 @@ NORMALIZE_ENCOUNTERS_SQL = ingest.NORMALIZE_ENCOUNTERS_SQL
 NORMALIZE_ACCOUNTS_SQL = ingest.NORMALIZE_ACCOUNTS_SQL
 
 
-def _ingest(spark: SparkSession, root: str, table: str, normalise, out: str | None) -> DataFrame:
+def _ingest(spark: SparkSession, root: str, table: str, mark, normalise, out: str | None) -> DataFrame:
+    """Mark every row once (the repeated-id check shuffles the whole extract), then split.
+
+    The marked extract is written under ``work/`` and both outputs are read
+    from it, so the check runs once for the two outputs.
+    """
     folder = (out or shared_work_dir(spark, f"ingest-{table}")).rstrip("/")
-    good, quarantined = normalise(read_table(spark, root, table))
-    quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine/{table}")
-    good.write.mode("overwrite").parquet(table_path(folder, table))
+    mark(read_table(spark, root, table)).write.mode("overwrite").parquet(f"{folder}/work/{table}-marked")
+    marked = spark.read.parquet(f"{folder}/work/{table}-marked")
+    marked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine/{table}")
+    valid = marked.where(F.col("reason").isNull()).drop("reason")
+    normalise(valid).write.mode("overwrite").parquet(table_path(folder, table))
     return spark.read.parquet(table_path(folder, table))
 
 
 def normalize_encounters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Normalised visit table; malformed or repeated visits go to ``quarantine/patient_encounter``."""
-    return _ingest(spark, root, "patient_encounter", ingest.normalize_encounters, out)
+    return _ingest(spark, root, "patient_encounter", ingest.mark_encounters, ingest.normalized_encounters, out)
 
 
 def normalize_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Normalised account table; malformed or repeated accounts go to ``quarantine/accounts``."""
-    return _ingest(spark, root, "accounts", ingest.normalize_accounts, out)
+    return _ingest(spark, root, "accounts", ingest.mark_accounts, ingest.normalized_accounts, out)

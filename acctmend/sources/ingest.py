@@ -50,13 +50,8 @@ def _malformed(c: str) -> Column:
     return F.col(c).isNotNull() & ~is_guid(c)
 
 
-def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    marked = df.withColumn("reason", reason)
-    return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
-
-
-def normalize_encounters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(normalised visits, quarantined visits with a reason)."""
+def mark_encounters(raw: DataFrame) -> DataFrame:
+    """The raw visit rows with ``reason``: NULL for a valid row, else the first problem found."""
     df = _flag_repeats(raw, _guid_norm("enc_id"))
     reason = _first_reason(
         [
@@ -68,7 +63,11 @@ def normalize_encounters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             (F.col("_repeated"), "repeated_enc_id"),
         ]
     )
-    good, quarantined = _split(df, reason)
+    return df.select(*raw.columns, reason.alias("reason"))
+
+
+def normalized_encounters(valid: DataFrame) -> DataFrame:
+    """Valid visit rows with GUIDs trimmed and upper-cased, codes right-trimmed, flags upper-cased."""
     cols = []
     for f in PATIENT_ENCOUNTER.fields:
         c = f.name
@@ -80,11 +79,18 @@ def normalize_encounters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             cols.append(F.upper(F.trim(c)).alias(c))
         else:
             cols.append(F.col(c))
-    return good.select(*cols), quarantined.select(*raw.columns, "reason")
+    return valid.select(*cols)
 
 
-def normalize_accounts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(normalised accounts in account-column order, quarantined accounts with a reason)."""
+def normalize_encounters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(normalised visits, quarantined visits with a reason)."""
+    marked = mark_encounters(raw)
+    good = marked.where(F.col("reason").isNull()).drop("reason")
+    return normalized_encounters(good), marked.where(F.col("reason").isNotNull())
+
+
+def mark_accounts(raw: DataFrame) -> DataFrame:
+    """The raw account rows with ``reason``: NULL for a valid row, else the first problem found."""
     df = _flag_repeats(raw, _guid_norm("acct_id"))
     reason = _first_reason(
         [
@@ -96,7 +102,11 @@ def normalize_accounts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             (F.col("_repeated"), "repeated_acct_id"),
         ]
     )
-    good, quarantined = _split(df, reason)
+    return df.select(*raw.columns, reason.alias("reason"))
+
+
+def normalized_accounts(valid: DataFrame) -> DataFrame:
+    """Valid account rows in account-column order, ids and flags upper-cased, codes right-trimmed."""
     cols = []
     for c in ACCOUNT_COLUMNS:
         if c in ("acct_id", "guar_id"):
@@ -107,7 +117,14 @@ def normalize_accounts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             cols.append(F.upper(F.trim(c)).alias(c))
         else:
             cols.append(F.col(c))
-    return good.select(*cols), quarantined.select(*raw.columns, "reason")
+    return valid.select(*cols)
+
+
+def normalize_accounts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(normalised accounts in account-column order, quarantined accounts with a reason)."""
+    marked = mark_accounts(raw)
+    good = marked.where(F.col("reason").isNull()).drop("reason")
+    return normalized_accounts(good), marked.where(F.col("reason").isNotNull())
 
 
 _GUID_SQL = "'^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$'"
