@@ -394,6 +394,23 @@ def minor_holders(db: Tables, planned: DataFrame, as_of: str | dt.datetime, age:
     return joined.where(F.col("dob") > cutoff).select("practice_id", "guar_id", F.col("dob").alias("date_of_birth"))
 
 
+def employer_gaps_and_minors(db: Tables, planned: DataFrame, as_of: str | dt.datetime, age: int = 18) -> DataFrame:
+    """One row: ``gaps`` = planned accounts, ``minors`` = those held by minors, in one pass.
+
+    ``planned`` holds distinct (practice_id, guar_id) rows; minors are counted
+    as ``count_minors`` counts them.
+    """
+    people = db.person.select(
+        norm_guid("person_id").alias("p_person_id"), parse_yyyymmdd("date_of_birth").alias("dob")
+    )
+    cutoff = minus_years(as_of_date(as_of), age)
+    joined = planned.join(people, planned.guar_id == people.p_person_id, "left")
+    return joined.agg(
+        F.count_distinct("practice_id", "guar_id").cast("bigint").alias("gaps"),
+        F.count(F.when(F.col("dob") > cutoff, F.lit(1))).cast("bigint").alias("minors"),
+    )
+
+
 def count_minors(db: Tables, planned: DataFrame, as_of: str | dt.datetime, age: int = 18) -> DataFrame:
     """One row: the number of planned accounts held by minors (0 when none)."""
     return minor_holders(db, planned, as_of, age).agg(F.count(F.lit(1)).cast("bigint").alias("minors"))

@@ -196,11 +196,14 @@ def gap_summary(spark: SparkSession, root: str, employer_ids=None, as_of=None, k
         reports.recent_daily_totals(reports.daily_employer_gaps(db, ids), "employer", k)
     )
     gua_avg = reports.average_daily_gaps(reports.recent_daily_totals(reports.daily_guarantor_gaps(db), "missing", k))
+    # Employer gaps and their minors come from one pass over the employer-gap candidates.
+    with_minors = reports.employer_gaps_and_minors(db, planned, when).select(
+        F.expr("stack(2, 'employer_gaps', gaps, 'employer_gap_minors', minors) AS (metric, value)")
+    )
     parts = [
         metric("total_accounts", db.accounts),
         metric("missing_guarantors", gaps.missing_guarantors(db)),
-        metric("employer_gaps", planned),
-        metric("employer_gap_minors", reports.count_minors(db, planned, when), "minors"),
+        with_minors,
         metric("avg_daily_employer_gaps", emp_avg, "encs"),
         metric("avg_daily_guarantor_gaps", gua_avg, "encs"),
     ]
