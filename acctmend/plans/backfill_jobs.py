@@ -427,6 +427,19 @@ FROM (SELECT *, md5(concat_ws('/', practice_id, CAST(acct_nbr AS VARCHAR), guar_
 
 STRICT_LOAD_SQL = _appended_sql(STRICT_PLAN_SQL)
 
+def _plan_conflicts_sql(plan_sql: str) -> str:
+    return f"""
+WITH plan AS ({plan_sql})
+SELECT p.practice_id, p.guar_id, p.guar_type, p.acct_nbr,
+       CASE WHEN p.acc_counter IS NULL THEN 'no_counter' ELSE 'number_in_use' END AS reason
+FROM plan p
+WHERE p.acc_counter IS NULL
+   OR EXISTS (SELECT 1 FROM accounts a WHERE a.practice_id = p.practice_id AND a.acct_nbr = p.acct_nbr)
+"""
+
+
+EMPLOYER_PLAN_NUMBER_CONFLICTS_SQL = _plan_conflicts_sql(EMPLOYER_UNLIMITED_PLAN_SQL)
+
 PLAN_NUMBER_CONFLICTS_SQL = f"""
 WITH plan AS ({MISSING_UNLIMITED_PLAN_SQL})
 SELECT p.practice_id, p.guar_id, p.guar_type, p.acct_nbr,

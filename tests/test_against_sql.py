@@ -111,6 +111,13 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_employer_mode_conflicts_match_sql(spark, data_dir, table_set):
+    root = f"{data_dir}/{table_set}"
+    got = bag(bj.plan_number_conflicts(spark, root, mode="employer").collect())
+    assert got == sql_rows(root, _sql(bj.EMPLOYER_PLAN_NUMBER_CONFLICTS_SQL))
+
+
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, table_set, name):
