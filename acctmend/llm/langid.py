@@ -117,3 +117,16 @@ def predicted(profiles: Profiles, text: str = "text") -> Column:
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
 
     return predict(F.col(text))
+
+
+def with_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language is recognised, with ``lang`` filled in where it was null.
+
+    Profiles come from the documents' own labels.  Without any label nothing can be
+    recognised; then every document with a letter stays as it is.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", predicted(profiles)["lang"]).where(F.col("_found") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)

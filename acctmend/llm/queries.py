@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctmend.llm import bpe, langid, packing, pii, quality, simhash, syncmers, token_counts
+from acctmend.llm import bpe, ctw, langid, packing, pii, quality, repeats, simhash, syncmers, token_counts
 from acctmend.llm.text import documents, in_fold, tokenizer_text
 from acctmend.sources.fs import shared_work_dir
 
@@ -78,3 +78,14 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         F.col("rejected_by").isNull().alias("kept"),
         "rejected_by",
     )
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words that every document loses and keeps when passages of 35 words may stand only once."""
+    found = repeats.repeated_passages(documents(spark, root))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, by a model of six of seven folds of documents."""
+    return ctw.text_scores(documents(spark, root), held_out=in_fold(2, of=7))
