@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctmend.llm.exchange import SENT, SENT_DDL, contains, in_parts, packed, summed, unpacked
+from acctmend.llm.exchange import SENT, SENT_DDL, Places, distinct, in_parts, packed, summed, unpacked
 from acctmend.llm.text import Batches, stored
 from acctmend.sources.fs import shared_work_dir
 
@@ -203,6 +204,7 @@ def _upper_sums(batches: Batches) -> Batches:
                 yield pa.RecordBatch.from_arrays([pa.array(up.astype(np.int64)), *map(pa.array, sums)], ["node", "zeros", "ones", "below"])
 
 
+ANSWERED = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("part", pa.int64()), ("values", pa.binary())])
 SCORED = pa.schema(
     [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64())]
     + [("base_score", pa.float64()), ("score", pa.float64()), ("n_bytes", pa.int64())]
@@ -226,56 +228,56 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     sums = counted.where(F.col("kind") == GRAMS).select("keys", "counts").mapInArrow(_upper_sums, "node long, zeros double, ones double, below double")
     upper = upper_nodes([tuple(r) for r in sums.groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).collect()])
 
-    def distinct(table: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def contents(table: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The part's words in order of their hashes, those hashes, and its grams."""
         texts = [text.as_py().lower().split() for text in table["text"]]
         words = list({END}.union(*texts))
         keys = _hashed(words)
         order = np.argsort(keys)
         parts = list(_distinct_grams(iter(texts)))
-        return [words[i] for i in order], keys[order], np.unique(np.concatenate([k for k, _ in parts]))
+        return [words[i] for i in order], keys[order], distinct([k for k, _ in parts])
 
     def ask(table: pa.Table) -> pa.Table:
-        _, words, seen = distinct(table)
+        _, words, seen = contents(table)
         part = table["part"][0].as_py()
         none = np.zeros(0, np.uint32)
         return pa.Table.from_pylist([*packed(GRAMS, part, seen, none, buckets), *packed(WORDS, part, words, none, buckets)], schema=SENT)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         if not asked.num_rows:
-            return SENT.empty_table()
+            return ANSWERED.empty_table()
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         if known.num_rows:
             keys, counts = unpacked(known["keys"], "<u8")[0], unpacked(known["counts"], "<i8")[0]
         questions = unpacked(asked["keys"], "<u8")
-        every = np.unique(np.concatenate(questions))
+        every = distinct(questions)
         if asked["kind"][0].as_py() == GRAMS:
-            values = log10_probability(every, keys, counts, upper)
+            values = log10_probability(every, keys, counts, upper).astype("<f4")
         else:
-            values = np.zeros(len(every))
-            there = contains(keys, every)
-            values[there] = counts[np.searchsorted(keys, every[there])]
-        answers = [values[np.searchsorted(every, q)].astype("<f8").tobytes() for q in questions]
-        return asked.set_column(asked.schema.get_field_index("counts"), "counts", pa.array(answers, pa.binary()))
+            at, there = Places(keys).find(every)
+            values = np.where(there, np.r_[counts, 0][at], 0).astype("<i8")
+        places = Places(every)
+        answers = [values[places.find(q)[0]].tobytes() for q in questions]
+        return asked.select(["kind", "bucket", "part"]).append_column("values", pa.array(answers, pa.binary()))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return SCORED.empty_table()
-        words, _, seen = distinct(table)
+        words, _, seen = contents(table)
         answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-        values = np.concatenate(unpacked(answers["counts"], "<f8"))
-        count = dict(zip(words, values[len(seen) :].tolist()))
+        of = lambda kind, dtype: np.concatenate(unpacked(answers.filter(pc.field("kind") == kind)["values"], dtype))
+        count, values, places = dict(zip(words, of(WORDS, "<i8").tolist())), of(GRAMS, "<f4"), Places(seen)
         rows = []
         for doc_id, held, text in zip(table["doc_id"].to_pylist(), table["held_out"].to_pylist(), table["text"]):
             own = text.as_py().lower().split()
             counts = np.array([count[w] for w in [*own, END]])
-            places = grams(own)
+            at, _ = places.find(grams(own))
             base = float(np.log10((counts + 1) / (n_train + n_distinct + 1)).sum())
-            rows.append((doc_id, held, len(counts), int((counts > 0).sum()), n_train, base, float(values[np.searchsorted(seen, places)].sum()), len(places)))
+            rows.append((doc_id, held, len(counts), int((counts > 0).sum()), n_train, base, float(values[at].sum(dtype=np.float64)), len(at)))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), SCORED.types)], schema=SCORED)
 
-    parts, places = texts.groupBy("part"), ["kind", "bucket"]
-    asked = parts.applyInArrow(ask, SENT_DDL).groupBy(*places)
-    answers = asked.cogroup(counted.groupBy(*places)).applyInArrow(answer, SENT_DDL)
+    parts, bucket = texts.groupBy("part"), ["kind", "bucket"]
+    asked = parts.applyInArrow(ask, SENT_DDL).groupBy(*bucket)
+    answers = asked.cogroup(counted.groupBy(*bucket)).applyInArrow(answer, "kind int, bucket int, part long, values binary")
     ddl = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long"
     return parts.cogroup(answers.groupBy("part")).applyInArrow(score, ddl)

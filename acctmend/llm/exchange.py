@@ -52,8 +52,11 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     """Distinct keys in order, with the sum of their counts."""
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(where, np.concatenate(counts), len(distinct)).astype(np.int64)
+    keys, counts = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def repeated_keys(sent: DataFrame) -> DataFrame:
@@ -61,16 +64,44 @@ def repeated_keys(sent: DataFrame) -> DataFrame:
 
     def repeated(table: pa.Table) -> pa.Table:
         keys = unpacked(table["keys"], "<u8")
-        distinct, totals = summed(keys, unpacked(table["counts"], "<u4"))
-        again = distinct[totals > 1]
-        found = [k[contains(again, k)].tobytes() for k in keys]
+        known, totals = summed(keys, unpacked(table["counts"], "<u4"))
+        again = Places(known[totals > 1])
+        found = [k[again.find(k)[1]].tobytes() for k in keys]
         return pa.table({"part": table["part"], "keys": pa.array(found, pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(repeated, "part long, keys binary")
 
 
-def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which values are among the ordered ones."""
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+def distinct(keys: list[np.ndarray]) -> np.ndarray:
+    """Distinct keys in order; with counts, NumPy sorts, which is far faster here than its hashing."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)[0]
+
+
+class Places:
+    """Finds keys among ordered distinct ones by a hash table, and by bisection where two share a slot."""
+
+    def __init__(self, ordered: np.ndarray):
+        self._ordered = ordered
+        bits = (4 * len(ordered) + 1).bit_length()
+        self._shift = np.uint64(64 - bits)
+        self._table = np.zeros(1 << bits, np.int32)
+        self._table[self._slots(ordered)] = np.arange(len(ordered), dtype=np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self._shift
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and whether it is there at all."""
+        if not len(self._ordered):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = self._table[self._slots(keys)]
+        other = np.flatnonzero(self._ordered[at] != keys)
+        at[other] = np.minimum(np.searchsorted(self._ordered, keys[other]), len(self._ordered) - 1)
+        there = np.ones(len(keys), bool)
+        there[other] = self._ordered[at[other]] == keys[other]
+        return at, there
+
+
+def contains(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys are among the ordered distinct ones."""
+    return Places(ordered).find(keys)[1]

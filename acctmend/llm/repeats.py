@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctmend.llm.exchange import SENT, SENT_DDL, contains, in_parts, packed, repeated_keys, unpacked
+from acctmend.llm.exchange import SENT, SENT_DDL, contains, distinct, in_parts, packed, repeated_keys, unpacked
 
 WINDOW = 35
 #: Rounds of pair naming; symbols then stand for about four words.
@@ -104,7 +104,7 @@ def _covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _keys(table: pa.Table) -> np.ndarray:
-    return np.sort(np.concatenate([np.zeros(0, np.uint64), *unpacked(table["keys"], "<u8")]))
+    return distinct(unpacked(table["keys"], "<u8"))
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, changed_only: bool = False) -> DataFrame:
