@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
-import numpy as np
-
 #: Words whose ids a worker keeps; beyond that it starts afresh, which bounds its memory.
 KEPT_WORDS = 300_000
+#: The same for words without their punctuation, which cost most to encode.
+KEPT_STEMS = 1_200_000
 
 
 class WordIds:
@@ -25,19 +26,25 @@ class WordIds:
 
     def __call__(self, text: bytes) -> bytes:
         words = text.split()
-        known = self._known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > KEPT_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
-        return b"".join([known[w] for w in words])
+        found = list(map(self._known.get, words))
+        if None in found:
+            if len(self._known) > KEPT_WORDS:
+                self._known.clear()
+                found = [None] * len(words)
+            new = list({w for w, ids in zip(words, found) if ids is None})
+            self._known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
+            found = map(self._known.__getitem__, words)
+        return b"".join(found)
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _whole_texts(tokenizer) -> Callable[[bytes], bytes]:
     def encode(text: bytes) -> bytes:
-        return np.array(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        return packed_ids(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
 
     return encode
 
@@ -61,15 +68,23 @@ def library_ids(content: str) -> Callable[[bytes], bytes]:
 
     if ids("ab  cd\ne, fg.") != [i for part in ("ab", "cd", "e", ",", "fg", ".") for i in ids(part)]:
         return _whole_texts(tokenizer)
+    plain = str.lower if ids("ABc") == ids("abc") else str
     stems: dict[str, bytes] = {}
 
+    def parts(word: str) -> tuple[str, str]:
+        if not word.isascii():
+            return word, ""
+        if word[-1] in ".," and word[:-1].isalpha():
+            return plain(word[:-1]), word[-1]
+        return (plain(word) if word.isalpha() else word), ""
+
     def encode(words: list[str]) -> Iterable[bytes]:
-        split = [(w[:-1], w[-1]) if w[-1] in ".," and w[:-1].isalpha() else (w, "") for w in words]
-        if len(stems) > KEPT_WORDS:
+        split = list(map(parts, words))
+        if len(stems) > KEPT_STEMS:
             stems.clear()
         new = [part for part in {part for pair in split for part in pair if part} if part not in stems]
         found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        stems.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        stems.update((w, packed_ids(e.ids)) for w, e in zip(new, found))
         return [stems[a] + stems[b] if b else stems[a] for a, b in split]
 
     return WordIds(encode)
