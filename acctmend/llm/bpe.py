@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from acctmend.llm.text import per_row, utf8
-from acctmend.llm.tokens import WordIds, packed_ids
+from acctmend.llm.tokens import StemIds, WordIds, packed_ids
 
 #: Remembered answers about neighbouring tokens; beyond that a worker starts afresh.
 KEPT_PAIRS = 500_000
@@ -167,7 +167,8 @@ class BytePairEncoder:
 def encoder(content: str) -> tuple[BytePairEncoder, WordIds]:
     """The encoder of a tokenizer file and its per-word memory, made once per worker."""
     bpe = BytePairEncoder(content)
-    return bpe, WordIds(lambda words: (packed_ids(bpe.encode(w)) for w in words))
+    encode = lambda words: [packed_ids(bpe.encode(w)) for w in words]
+    return bpe, WordIds(StemIds(encode) if StemIds.takes_words_apart(bpe.encode) else encode)
 
 
 CODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])

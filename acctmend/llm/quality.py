@@ -20,14 +20,14 @@ SAMPLE_ROWS = 500
 WINDOW = 5
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-#: What a document must not be, over its text and its measures.
+#: What a document must not be: SQL conditions over its text and its measures.
 RULES = {
-    "few_words": F.expr("n_words < 10"),
-    "repeated_words": F.expr("100 * n_repeat_words > 20 * n_words"),
-    "repeated_lines": F.expr("n_dup_lines > 3 AND 20 * n_dup_lines > n_words"),
-    "symbols": F.expr("10 * n_symbols > n_words"),
-    "word_length": F.expr("word_chars < 3 * n_words OR word_chars > 10 * n_words"),
-    "capitals": F.expr("2 * length(regexp_replace(text, '[^A-Z]+', '')) > word_chars"),
+    "few_words": "n_words < 10",
+    "repeated_words": "100 * n_repeat_words > 20 * n_words",
+    "repeated_lines": "n_dup_lines > 3 AND 20 * n_dup_lines > n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "word_length": "word_chars < 3 * n_words OR word_chars > 10 * n_words",
+    "capitals": "2 * length(regexp_replace(text, '[^A-Z]+', '')) > word_chars",
 }
 
 
@@ -82,28 +82,28 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
-def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+def cascade_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
     """Rule names by rejections per second on a sample, best first."""
     rate = {}
     for name, broken in rules.items():
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(broken)).first()[0]
+        rejected = sample.agg(F.count_if(F.expr(broken))).first()[0]
         rate[name] = rejected / (time.perf_counter() - began)
     return sorted(rules, key=rate.__getitem__, reverse=True)
 
 
-def cascade(docs: DataFrame, rules: dict[str, Column], order: list[str]) -> DataFrame:
+def cascade(docs: DataFrame, rules: dict[str, str], order: list[str]) -> DataFrame:
     """The documents with ``rejected_by``, the first rule in ``order`` that each breaks, or null.
 
     A rule whose condition is null counts as kept.
     """
-    chain = F.when(rules[order[0]], F.lit(order[0]))
+    chain = F.when(F.expr(rules[order[0]]), F.lit(order[0]))
     for name in order[1:]:
-        chain = chain.when(rules[name], F.lit(name))
+        chain = chain.when(F.expr(rules[name]), F.lit(name))
     return docs.withColumn("rejected_by", chain)
 
 
-def judged(docs: DataFrame, rules: dict[str, Column] = RULES) -> DataFrame:
+def judged(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Measured documents with ``rejected_by``, by the rules in their best order."""
     sample = docs.limit(SAMPLE_ROWS).persist()
     sample.count()

@@ -70,7 +70,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """What the quality rules look at in every document, and whether it is kept."""
     docs = quality.measured(documents(spark, root).select("doc_id", "text"))
     judged = quality.judged(docs)
-    failed = F.coalesce(quality.RULES["few_words"] | quality.RULES["repeated_words"], F.lit(False))
+    failed = F.expr(f"({quality.RULES['few_words']}) OR ({quality.RULES['repeated_words']})")
     return judged.select(
         "doc_id",
         *quality.MEASURES,

@@ -8,9 +8,9 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 #: Words whose ids a worker keeps; beyond that it starts afresh, which bounds its memory.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 #: The same for words without their punctuation, which cost most to encode.
-KEPT_STEMS = 1_200_000
+KEPT_STEMS = 700_000
 
 
 class WordIds:
@@ -49,11 +49,45 @@ def _whole_texts(tokenizer) -> Callable[[bytes], bytes]:
     return encode
 
 
+class StemIds:
+    """Ids of words, each taken apart into a lower-cased stem and a full stop or comma.
+
+    Many words differ in these alone, so stems are encoded less often.  Only for a tokenizer
+    that ``takes_words_apart``.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self._encode = encode
+        self._known: dict[str, bytes] = {"": b""}
+
+    @staticmethod
+    def takes_words_apart(ids: Callable[[str], list[int]]) -> bool:
+        return ids("Ab  cd\ne, fg.") == [i for part in ("ab", "cd", "e", ",", "fg", ".") for i in ids(part)]
+
+    @staticmethod
+    def _apart(word: str) -> tuple[str, str]:
+        if word.isascii():
+            if word.isalpha():
+                return word.lower(), ""
+            if word[-1] in ".," and word[:-1].isalpha():
+                return word[:-1].lower(), word[-1]
+        return word, ""
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        apart = list(map(self._apart, words))
+        if len(self._known) > KEPT_STEMS:
+            self._known = {"": b""}
+        known = self._known
+        new = [part for part in {part for pair in apart for part in pair} if part not in known]
+        known.update(zip(new, self._encode(new)))
+        return [known[stem] + known[mark] for stem, mark in apart]
+
+
 @lru_cache(maxsize=4)
 def library_ids(content: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to its ids as the ``tokenizers`` library gives them.
 
-    A vocabulary that drops white space and sets a full stop apart is asked once per
+    A vocabulary that drops white space, case and the link to punctuation is asked once per
     distinct word stem; any other one gets whole texts.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
@@ -62,29 +96,6 @@ def library_ids(content: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    if ids("ab  cd\ne, fg.") != [i for part in ("ab", "cd", "e", ",", "fg", ".") for i in ids(part)]:
+    if not StemIds.takes_words_apart(lambda text: tokenizer.encode(text, add_special_tokens=False).ids):
         return _whole_texts(tokenizer)
-    plain = str.lower if ids("ABc") == ids("abc") else str
-    stems: dict[str, bytes] = {}
-
-    def parts(word: str) -> tuple[str, str]:
-        if not word.isascii():
-            return word, ""
-        if word[-1] in ".," and word[:-1].isalpha():
-            return plain(word[:-1]), word[-1]
-        return (plain(word) if word.isalpha() else word), ""
-
-    def encode(words: list[str]) -> Iterable[bytes]:
-        split = list(map(parts, words))
-        if len(stems) > KEPT_STEMS:
-            stems.clear()
-        new = [part for part in {part for pair in split for part in pair if part} if part not in stems]
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        stems.update((w, packed_ids(e.ids)) for w, e in zip(new, found))
-        return [stems[a] + stems[b] if b else stems[a] for a, b in split]
-
-    return WordIds(encode)
+    return WordIds(StemIds(lambda new: (packed_ids(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
