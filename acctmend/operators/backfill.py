@@ -125,6 +125,18 @@ def number_plan(
     return with_account_defaults(joined, as_of, keep_site=keep_site, random_ids=random_ids)
 
 
+def loadable_plan(candidates: DataFrame, counters: DataFrame, as_of: str | dt.datetime, **options) -> DataFrame:
+    """``number_plan`` for a load: candidates without ``guar_type`` stay unnumbered, for the rejected output.
+
+    They take no place in the limit or the numbering.
+    """
+    keep_site = options.get("keep_site", False)
+    numbered = number_plan(candidates.where(F.col("guar_type").isNotNull()), counters, as_of, **options)
+    none = {"acc_counter": F.lit(None).cast("decimal(12,0)"), "acct_nbr": F.lit(None).cast("decimal(12,0)"), "rn": F.lit(None).cast("bigint")}
+    untyped = candidates.where(F.col("guar_type").isNull()).withColumns(none)
+    return numbered.unionByName(with_account_defaults(untyped, as_of, keep_site=keep_site))
+
+
 def candidates_for(db: Tables, mode: str, employer_ids: Iterable[str] | None) -> DataFrame:
     if mode == "missing":
         return gaps.missing_guarantors(db)
@@ -166,9 +178,9 @@ def strict_plan(
     ``materialize``, when given, stores the candidate list before numbering.
     """
     candidates = gaps.missing_accounts_strict(db).where(F.col("guar_id").isNotNull())
-    if materialize is not None:
+    if materialize is not None and not candidates.isEmpty():
         candidates = materialize(candidates)
-    return number_plan(
+    return loadable_plan(
         candidates,
         db.system_counters,
         as_of,

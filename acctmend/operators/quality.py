@@ -24,7 +24,8 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     )
     keys = ["practice_id", "guar_id", "guar_type"]
     dup = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys)
-    rows = keyed.join(dup, on=keys, how="left_semi")
+    same = [keyed[k].eqNullSafe(dup[k]) for k in keys]
+    rows = keyed.join(dup, same, "left_semi")
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_accounts"),
         F.sort_array(F.collect_list("acct_nbr")).alias("acct_nbrs"),

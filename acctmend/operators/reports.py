@@ -230,11 +230,15 @@ def heavy_employers(db: Tables, s: float = 0.01) -> DataFrame:
 # ----- daily gap series -----------------------------------------------------------
 
 
+def _gap_rows(rows: DataFrame, holder_col: str, accounts: DataFrame) -> DataFrame:
+    """Rows whose holder has no account: holders are tested once each, then their rows are kept."""
+    lacking = without_account(rows.select(F.col(holder_col).alias("_lacking")).distinct(), "_lacking", accounts)
+    return rows.join(lacking, rows[holder_col].eqNullSafe(lacking["_lacking"]), "left_semi")
+
+
 def _daily(rows: DataFrame, holder_col: str, accounts: DataFrame) -> DataFrame:
     """Count distinct visits per (practice_id, dos) among rows whose holder has no account."""
-    pre = rows.groupBy(holder_col, "practice_id", "dos").agg(F.count_distinct("enc_id").alias("n"))
-    gaps_ = without_account(pre, holder_col, accounts)
-    out = gaps_.groupBy("practice_id", "dos").agg(F.sum("n").cast("bigint").alias("encs"))
+    out = _gap_rows(rows, holder_col, accounts).groupBy("practice_id", "dos").agg(F.count_distinct("enc_id").alias("encs"))
     return out.select("practice_id", F.lit(None).cast("string").alias("acct_id"), "dos", "encs")
 
 
@@ -294,10 +298,9 @@ GROUP BY e.practice_id, CAST(e.create_timestamp AS DATE)
 def approx_daily_guarantor_gaps(db: Tables, lg_config_k: int = 14) -> DataFrame:
     """``daily_guarantor_gaps`` with HyperLogLog distinct counting.
 
-    Visits are first folded into one sketch per (guarantor, practice, day), so
-    the account test on the guarantor sees a bounded number of rows per id; the
-    sketches are then unioned per (practice, day).  ``lg_config_k`` = 14 gives
-    a relative standard error near 0.8 %; small groups are counted exactly.
+    Guarantors without an account are found first; their visits are then folded
+    into one sketch per practice and day.  ``lg_config_k`` = 14 gives a relative
+    standard error near 0.8 %; small groups are counted exactly.
     """
     rows = db.patient_encounter.select(
         norm_guid("enc_id").alias("enc_id"),
@@ -305,11 +308,9 @@ def approx_daily_guarantor_gaps(db: Tables, lg_config_k: int = 14) -> DataFrame:
         F.to_date("create_timestamp").alias("dos"),
         norm_guid("guar_id").alias("guar_id"),
     )
-    pre = rows.groupBy("guar_id", "practice_id", "dos").agg(F.hll_sketch_agg("enc_id", lg_config_k).alias("sk"))
-    gap_rows = without_account(pre, "guar_id", db.accounts)
-    out = gap_rows.groupBy("practice_id", "dos").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sk", True)).cast("double").alias("approx_encs")
-    )
+    sketched = F.hll_sketch_estimate(F.hll_sketch_agg("enc_id", lg_config_k)).cast("double")
+    gap_rows = _gap_rows(rows, "guar_id", db.accounts)
+    out = gap_rows.groupBy("practice_id", "dos").agg(sketched.alias("approx_encs"))
     return out.select("practice_id", F.lit(None).cast("string").alias("acct_id"), "dos", "approx_encs")
 
 

@@ -16,7 +16,7 @@ from acctmend.operators.common import counter_key
 from acctmend.operators.counters import advance_counters
 from acctmend.operators.numbering import TOP_K_MERGE_LIMIT, number_rows
 from acctmend.plans.defaults import default_as_of, overloaded_employers, sql_params
-from acctmend.plans.store import BillingStore, numbers_above_counters, validate_plan
+from acctmend.plans.store import BLOCKED_PATIENTS, BillingStore, numbers_above_counters, validate_plan
 from acctmend.sources import Tables
 from acctmend.sources.fs import shared_work_dir
 from acctmend.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_ROW, PLAN_COLUMNS, PLAN_ROW
@@ -87,9 +87,9 @@ def default_sql(text: str, **extra: object) -> str:
 # ----- loads ------------------------------------------------------------------
 
 
-def _load(store: BillingStore, build) -> DataFrame:
+def _load(store: BillingStore, build, kind: str) -> DataFrame:
     """Run one load on the store; the accepted plan rows, or a typed empty frame."""
-    accepted = store.load(build)
+    accepted = store.load(build, kind=kind)
     return accepted if accepted is not None else empty_plan(store.spark)
 
 
@@ -101,11 +101,12 @@ def load_backfill(
     as_of=None,
     employer_ids: Iterable[str] | None = None,
     exclude_practices: Iterable[str] = (),
+    kind: str | None = None,
 ) -> DataFrame:
     """Plan on the store's current tables, stage, validate, append and advance counters.
 
-    Returns the accepted plan rows (18 columns).  A pending plan from an
-    interrupted run is completed first and returned instead.
+    Returns the accepted plan rows (18 columns).  A restart finishes and returns
+    the plan that the same job (``kind``, by default the mode) staged before it stopped.
     """
     if mode not in bf.MODES:
         raise ValueError(f"unknown backfill mode {mode!r}; expected one of {bf.MODES}")
@@ -116,12 +117,12 @@ def load_backfill(
         candidates = bf.candidates_for(db, mode, ids)
         if excluded:
             candidates = candidates.where(~F.col("practice_id").isin(excluded))
-        if limit is None or limit > TOP_K_MERGE_LIMIT:
+        if (limit is None or limit > TOP_K_MERGE_LIMIT) and not candidates.isEmpty():
             # Numbered by distributed rank, which reads its input twice: compute it once.
             candidates = store.materialize(candidates, "candidates")
-        return bf.number_plan(candidates, db.system_counters, when, limit=limit)
+        return bf.loadable_plan(candidates, db.system_counters, when, limit=limit)
 
-    return _load(store, build)
+    return _load(store, build, kind or mode)
 
 
 def backfill_missing_load(
@@ -178,7 +179,7 @@ def backfill_strict_load(spark: SparkSession, root: str, as_of=None, state: str
         when = as_of if as_of is not None else default_as_of(db)
         return bf.strict_plan(db, when, materialize=lambda df: store.materialize(df, "candidates"))
 
-    return bf.account_rows(_load(store, build))
+    return bf.account_rows(_load(store, build, "strict"))
 
 
 def rejected_practices(db: Tables, mode: str, as_of, employer_ids) -> list[str]:
@@ -206,9 +207,9 @@ def drain_backfill_batches(
     if mode not in bf.MODES:
         raise ValueError(f"unknown backfill mode {mode!r}; expected one of {bf.MODES}")
     store = _store(spark, root, state, f"{mode}-drain")
-    settings = store.note("drain_settings")
-    if store.fs.exists(settings):
-        saved = json.loads(store.fs.read_text(settings))
+    settings = store.note(f"{mode}_drain_settings")
+    saved = json.loads(store.fs.read_text(settings)) if store.fs.exists(settings) else {}
+    if saved:
         when = dt.datetime.fromisoformat(saved["as_of"])
         ids = saved["employer_ids"]
         excluded = saved["excluded"]
@@ -219,34 +220,36 @@ def drain_backfill_batches(
         excluded = rejected_practices(db, mode, when, ids)
         saved = {"as_of": when.isoformat(sep=" "), "employer_ids": list(ids) if ids is not None else None}
         store.fs.write_text(settings, json.dumps({**saved, "excluded": excluded}))
-    while True:
-        accepted = store.load(
-            lambda db: bf.number_plan(
-                bf.candidates_for(db, mode, ids).where(~F.col("practice_id").isin(excluded))
-                if excluded
-                else bf.candidates_for(db, mode, ids),
-                db.system_counters,
-                when,
-                limit=k,
-            )
-        )
-        if accepted is None:
-            break
+    loadable = F.col("guar_type").isNotNull() & ~F.coalesce(F.col("practice_id").isin(excluded), F.lit(False))
+
+    def next_batch(db: Tables) -> DataFrame:
+        return bf.number_plan(bf.candidates_for(db, mode, ids).where(loadable), db.system_counters, when, limit=k)
+
+    while store.load(next_batch, kind=f"{mode}-drain") is not None:
+        pass
+    store.fs.write_text(settings, "{}")  # finished: the next drain on this state takes its own parameters
     appended = store.appended_accounts()
     return appended if appended is not None else empty_accounts(spark)
 
 
 def rehearse_backfill(
-    spark: SparkSession, root: str, limit: int | None = 100, as_of=None, state: str | None = None
+    spark: SparkSession,
+    root: str,
+    limit: int | None = 100,
+    as_of=None,
+    state: str | None = None,
+    mode: str = "missing",
+    employer_ids: Iterable[str] | None = None,
 ) -> DataFrame:
     """Apply the previewed plan to copies of accounts and counters; show touched counters.
 
     The copies are written under the state folder; the real tables are never
-    touched.  One row per existing account counter the plan touches.
+    touched.  One row per account counter the plan touches; a repeated counter
+    cannot be planned from and gives none.
     """
     db = Tables.load(spark, root)
-    when, _ = _resolve(db, as_of, None, False)
-    plan = bf.preview_backfill(db, "missing", limit, as_of=when)
+    when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
+    plan = bf.preview_backfill(db, mode, limit, as_of=when, employer_ids=ids)
     folder = (state or shared_work_dir(spark, "rehearsal")).rstrip("/")
     plan.write.mode("overwrite").parquet(f"{folder}/plan")
     staged = spark.read.parquet(f"{folder}/plan")
@@ -256,13 +259,21 @@ def rehearse_backfill(
     advance_counters(db.system_counters, staged).write.mode("overwrite").parquet(f"{folder}/system_counters")
     after = spark.read.parquet(f"{folder}/system_counters")
     touched = staged.groupBy(counter_key("practice_id").alias("counter_type")).agg(F.max("rn").alias("max_rn"))
-    before = db.system_counters.select("counter_type", F.col("last_generated").alias("before"))
+    single = bf.counter_lookup(db.system_counters).where(F.col("acc_counter").isNotNull())
+    before = single.select("counter_type", F.col("acc_counter").alias("before"))
     out = before.join(touched, "counter_type").join(
         after.select("counter_type", F.col("last_generated").alias("after")), "counter_type"
     )
     return out.select("counter_type", "before", "after", F.col("max_rn").cast("bigint").alias("max_rn"))
 
 
+def rehearse_employer_backfill(
+    spark: SparkSession, root: str, employer_ids: Iterable[str] | None = None, as_of=None, state: str | None = None
+) -> DataFrame:
+    """``rehearse_backfill`` of the whole employer-mode plan."""
+    return rehearse_backfill(spark, root, None, as_of, state, mode="employer", employer_ids=employer_ids)
+
+
 def advanced_counters(
     spark: SparkSession, root: str, limit: int | None = 100, as_of=None, state: str | None = None
 ) -> DataFrame:
@@ -294,7 +305,24 @@ def numbering_sample(
     spark: SparkSession, root: str, practice_below: str = "0009", per_practice: int = 10, k: int = 100, as_of=None
 ) -> DataFrame:
     """First allocated numbers of low-numbered practices in the whole missing-guarantor plan."""
-    plan = backfill_missing_unlimited_preview(spark, root, as_of=as_of)
+    return _first_numbers(backfill_missing_unlimited_preview(spark, root, as_of=as_of), practice_below, per_practice, k)
+
+
+def employer_numbering_sample(
+    spark: SparkSession,
+    root: str,
+    employer_ids: Iterable[str] | None = None,
+    practice_below: str = "0009",
+    per_practice: int = 10,
+    k: int = 100,
+    as_of=None,
+) -> DataFrame:
+    """First allocated numbers of low-numbered practices in the whole employer-mode plan."""
+    plan = backfill_employer_preview(spark, root, limit=None, as_of=as_of, employer_ids=employer_ids)
+    return _first_numbers(plan, practice_below, per_practice, k)
+
+
+def _first_numbers(plan: DataFrame, practice_below: str, per_practice: int, k: int) -> DataFrame:
     sample = plan.where((F.col("practice_id") < practice_below) & (F.col("rn") <= per_practice))
     order = [F.col("acct_nbr").asc_nulls_first(), F.col("practice_id").asc(), F.col("rn").asc()]
     return sample.orderBy(*order).limit(k).select(
@@ -341,17 +369,10 @@ def backfill_blocked_patients(
         joined = joined.withColumn("acct_nbr", (F.col("acc_counter") + F.col("down")).cast("decimal(12,0)"))
         return bf.with_account_defaults(joined, when)
 
-    accepted = store.load(build, all_or_nothing=True)
+    accepted = store.load(build, kind=BLOCKED_PATIENTS)
     if accepted is None:
         return spark.createDataFrame([], "iteration int, person_id string, new_acct string, new_acct_nbr decimal(12,0)")
-    seq = store.plan_seqs()[-1]
-    audit = accepted.select(
-        F.col("rn").cast("int").alias("iteration"),
-        F.col("guar_id").alias("person_id"),
-        F.col("acct_id").alias("new_acct"),
-        F.col("acct_nbr").alias("new_acct_nbr"),
-    ).orderBy(F.col("new_acct_nbr").desc())
-    return store.write_side_table(seq, "audit_log", audit).select("iteration", "person_id", "new_acct", "new_acct_nbr")
+    return spark.read.parquet(store.note(f"plans/{store.plan_seqs()[-1]:06d}/audit_log"))
 
 
 # ----- reference SQL of the load jobs -----------------------------------------
@@ -375,32 +396,39 @@ def _appended_sql(plan_sql: str) -> str:
     return f"SELECT {cols} FROM ({_accepted_sql(plan_sql)}) loaded"
 
 
-MISSING_LOAD_SQL = _appended_sql(MISSING_PLAN_SQL)
+# A load numbers only candidates with a guar_type.
+_TYPED_SQL = f"SELECT * FROM ({gaps.MISSING_GUARANTORS_SQL}) c WHERE guar_type IS NOT NULL"
+_TYPED_PLAN_SQL = _plan_sql(_TYPED_SQL, 100)
+
+MISSING_LOAD_SQL = _appended_sql(_TYPED_PLAN_SQL)
 EMPLOYER_LOAD_SQL = _appended_sql(EMPLOYER_PLAN_SQL)
-MISSING_UNLIMITED_LOAD_SQL = _appended_sql(MISSING_UNLIMITED_PLAN_SQL)
-MISSING_RUN_LOAD_SQL = _accepted_sql(MISSING_PLAN_SQL)
+MISSING_UNLIMITED_LOAD_SQL = _appended_sql(_plan_sql(_TYPED_SQL, None))
+MISSING_RUN_LOAD_SQL = _accepted_sql(_TYPED_PLAN_SQL)
 
 ADVANCED_COUNTERS_SQL = f"""
-WITH loaded AS ({_accepted_sql(MISSING_PLAN_SQL)}),
+WITH loaded AS ({_accepted_sql(_TYPED_PLAN_SQL)}),
 top AS (SELECT practice_id || 'account' AS counter_type, max(acct_nbr) AS m FROM loaded GROUP BY 1)
 SELECT s.counter_type, CAST(coalesce(t.m, s.last_generated) AS DECIMAL(12,0)) AS last_generated
 FROM system_counters s LEFT JOIN top t ON t.counter_type = s.counter_type
 """
 
-REHEARSE_BACKFILL_SQL = f"""
-WITH plan AS ({MISSING_PLAN_SQL}),
+_REHEARSAL_SQL = """
+WITH plan AS ({plan}),
 touched AS (SELECT practice_id || 'account' AS counter_type, max(acct_nbr) AS m, max(rn) AS max_rn
             FROM plan GROUP BY 1)
 SELECT s.counter_type, CAST(s.last_generated AS DECIMAL(12,0)) AS before,
        CAST(coalesce(t.m, s.last_generated) AS DECIMAL(12,0)) AS after, CAST(t.max_rn AS BIGINT) AS max_rn
 FROM system_counters s JOIN touched t ON t.counter_type = s.counter_type
+WHERE t.m IS NOT NULL
 """
+REHEARSE_BACKFILL_SQL = _REHEARSAL_SQL.replace("{plan}", MISSING_PLAN_SQL)
+REHEARSE_EMPLOYER_BACKFILL_SQL = _REHEARSAL_SQL.replace("{plan}", EMPLOYER_UNLIMITED_PLAN_SQL)
 
 STRICT_PLAN_SQL = (
     """
 WITH cand AS (SELECT * FROM ("""
     + gaps.MISSING_ACCOUNTS_STRICT_SQL
-    + """) c WHERE guar_id IS NOT NULL),
+    + """) c WHERE guar_id IS NOT NULL AND guar_type IS NOT NULL),
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY practice_id ORDER BY """
     + guid_sort_key_sql("guar_id")

@@ -3,10 +3,8 @@
 * ``as_of`` - the run clock.  By default the latest account creation time in
   the extract, i.e. the moment the tables were last written: a rerun over the
   same tables is dated identically and computes the same rows.
-* ``employer_ids`` - the overloaded employers.  By default every employer
-  guarantor of at least ``min_share_pct`` percent of all visits.  At most
-  ``100 / min_share_pct`` employers can qualify, so the list is bounded by
-  construction and safe to ship to the driver and into every task as literals.
+* ``employer_ids`` - the overloaded employers.  By default the one employer that
+  guarantees most visits, whatever the size of the tables; callers name more.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from pyspark.sql import functions as F
 from acctmend.functions import norm_guid
 from acctmend.sources import Tables
 
-DEFAULT_MIN_SHARE_PCT = 5
-
 
 def default_as_of(db: Tables) -> dt.datetime:
     value = db.accounts.agg(F.max("create_timestamp").alias("t")).first()["t"]
@@ -28,19 +24,11 @@ def default_as_of(db: Tables) -> dt.datetime:
     return value
 
 
-def overloaded_employers(db: Tables, min_share_pct: int = DEFAULT_MIN_SHARE_PCT) -> list[str]:
-    """Employer guarantors billed for at least ``min_share_pct`` % of all visits (upper case)."""
-    if not 0 < min_share_pct <= 100:
-        raise ValueError("min_share_pct must be in (0, 100]")
-    v = db.patient_encounter
-    is_employer = (F.col("guar_type") == "E") & F.col("guar_id").isNotNull()
-    per_guarantor = v.groupBy(F.when(is_employer, norm_guid("guar_id")).alias("employer_id")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    # All visits, counted once through the per-guarantor table, as a scalar subquery.
-    total = per_guarantor.agg(F.sum("n")).scalar()
-    heavy = per_guarantor.where(F.col("employer_id").isNotNull() & (F.col("n") * 100 >= total * min_share_pct))
-    return sorted(r.employer_id for r in heavy.select("employer_id").collect())
+def overloaded_employers(db: Tables) -> list[str]:
+    """The employer guarantor of most visits (upper case), the lowest id on ties; none without such visits."""
+    visits = db.patient_encounter.where((F.col("guar_type") == "E") & F.col("guar_id").isNotNull())
+    counts = visits.groupBy(norm_guid("guar_id").alias("employer_id")).agg(F.count(F.lit(1)).alias("n"))
+    return [r.employer_id for r in counts.orderBy(F.desc("n"), "employer_id").limit(1).collect()]
 
 
 AS_OF_SQL = "(SELECT max(create_timestamp) FROM accounts)"
@@ -48,10 +36,7 @@ AS_OF_SQL = "(SELECT max(create_timestamp) FROM accounts)"
 OVERLOADED_EMPLOYERS_SQL = """(
   SELECT upper(guar_id) AS employer_id FROM patient_encounter
   WHERE guar_type = 'E' AND guar_id IS NOT NULL
-  GROUP BY upper(guar_id)
-  HAVING count(*) * 100 >= {pct} * (SELECT count(*) FROM patient_encounter))""".replace(
-    "{pct}", str(DEFAULT_MIN_SHARE_PCT)
-)
+  GROUP BY upper(guar_id) ORDER BY count(*) DESC, upper(guar_id) LIMIT 1)"""
 
 
 def sql_params(**extra: object) -> dict[str, object]:

@@ -110,7 +110,7 @@ def backfill_then_reassign(
     store = _store(spark, root, state, "backfill-reassign")
     db = store.tables()
     when, ids = _resolve(db, as_of, employer_ids, True)
-    load_backfill(store, "employer", None, as_of=when, employer_ids=ids)
+    load_backfill(store, "employer", None, as_of=when, employer_ids=ids, kind="employer-before-reassignment")
     _, backup = reassign_on_store(store, ids, practice_id, when, min_age_days)
     return backup.select(
         norm_guid("enc_id").alias("enc_id"), "practice_id", "enc_nbr", norm_guid("person_id").alias("person_id")

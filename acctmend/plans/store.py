@@ -43,6 +43,14 @@ def _seq_name(seq: int) -> str:
 REJECTED_COLUMNS = (*PLAN_COLUMNS, "reason")
 
 
+# The job that loads all of its plan or nothing, and keeps an audit log of what it loaded.
+BLOCKED_PATIENTS = "blocked-patients"
+
+
+class PlanRefused(RuntimeError):
+    """An all-or-nothing plan failed validation; it is recorded as FAILED and nothing was loaded."""
+
+
 class BillingStore:
     """Current state of the billing tables: source tables plus what jobs wrote."""
 
@@ -141,15 +149,16 @@ class BillingStore:
         return self._checked(seq).where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
     # ----- loading ---------------------------------------------------------
-    def apply(self, seq: int, all_or_nothing: bool = False) -> DataFrame:
+    def apply(self, seq: int) -> DataFrame:
         """Validate and load staged plan ``seq``; return its accepted plan rows.
 
         Validation is per practice against the state before this plan (see
         ``mark_plan``); rows of a failing practice go to the rejected output.
         The marked plan is written once and both outputs are read from it.
-        With ``all_or_nothing`` any rejection fails the load before it writes
-        accounts.
+        For blocked patients any rejection fails the load before it writes accounts,
+        and the audit log is written before the plan counts as done.
         """
+        all_or_nothing = self.plan_kind(seq) == BLOCKED_PATIENTS
         d = self._plan_dir(seq)
         plan = self.staged_plan(seq)
         before = self.tables(before=seq)
@@ -160,27 +169,35 @@ class BillingStore:
             reasons = sorted(r.reason for r in rejected.select("reason").distinct().collect())
             if reasons:
                 self.fs.write_text(f"{d}/FAILED", ",".join(reasons))
-                raise RuntimeError(f"plan {seq} refused ({', '.join(reasons)}); nothing was loaded")
+                raise PlanRefused(f"plan {seq} refused ({', '.join(reasons)}); nothing was loaded")
 
         accepted = self.accepted(seq)
         account_rows(accepted).write.mode("overwrite").parquet(f"{self.state}/accounts_added/plan={_seq_name(seq)}")
         next_counters = advance_counters(before.system_counters, accepted)
         next_counters.write.mode("overwrite").parquet(f"{self.state}/system_counters/v={_seq_name(seq)}")
+        if all_or_nothing:
+            self.write_side_table(seq, "audit_log", audit_log(accepted))
         self.fs.write_text(f"{d}/DONE", "done")
         return accepted
 
-    def load(
-        self, build_plan: Callable[[Tables], DataFrame], all_or_nothing: bool = False, kind: str = "accounts"
-    ) -> DataFrame | None:
-        """Finish a pending plan, or plan, stage and load a new one.
+    def load(self, build_plan: Callable[[Tables], DataFrame], kind: str = "accounts") -> DataFrame | None:
+        """Finish this job's own pending plan, or plan, stage and load a new one.
+
+        ``kind`` names the job.  Another job's pending plan is finished first, because its
+        numbers are taken, and then this job still plans its own rows.
 
         ``build_plan`` receives the current tables and returns plan rows.
         Returns accepted plan rows, or ``None`` when there was nothing to plan
         (then nothing at all is written).
         """
         pending = self.pending_plan()
+        if pending is not None and self.plan_kind(pending) == kind:
+            return self.apply(pending)
         if pending is not None:
-            return self.apply(pending, all_or_nothing=all_or_nothing)
+            try:
+                self.apply(pending)
+            except PlanRefused:
+                pass  # recorded as FAILED, for the job that planned it
         plan = build_plan(self.tables()).persist()
         try:
             if plan.isEmpty():
@@ -188,7 +205,7 @@ class BillingStore:
             seq = self.stage(plan, kind)
         finally:
             plan.unpersist()
-        return self.apply(seq, all_or_nothing=all_or_nothing)
+        return self.apply(seq)
 
     # ----- other writes ----------------------------------------------------
     def write_encounters(self, seq: int, encounters: DataFrame) -> None:
@@ -253,18 +270,28 @@ class BillingStore:
         return seq
 
 
+def audit_log(accepted: DataFrame) -> DataFrame:
+    """One row per new account: ``iteration``, ``person_id``, ``new_acct``, ``new_acct_nbr``."""
+    return accepted.select(
+        F.col("rn").cast("int").alias("iteration"),
+        F.col("guar_id").alias("person_id"),
+        F.col("acct_id").alias("new_acct"),
+        F.col("acct_nbr").alias("new_acct_nbr"),
+    ).orderBy(F.col("new_acct_nbr").desc())
+
+
 def numbers_above_counters(accounts: DataFrame, counters: DataFrame) -> DataFrame:
     """(practice_id, acct_nbr) of accounts numbered above their practice's counter.
 
     A planned number is always above the counter it was drawn from, so only
     these accounts can collide with a plan.  The counter table has one row per
-    counter kind and practice, a fixed-size table, so it is broadcast and the
-    scan of accounts is filtered without a shuffle.
+    counter kind and practice, so the planner can broadcast it and filter the
+    scan of accounts without a shuffle.
     """
     current = counter_lookup(counters).where(F.col("acc_counter").isNotNull())
     current = current.select(F.col("counter_type").alias("a_type"), F.col("acc_counter").alias("a_value"))
     nums = accounts.select("practice_id", "acct_nbr")
-    above = nums.join(F.broadcast(current), counter_key("practice_id") == current.a_type, "inner")
+    above = nums.join(current, counter_key("practice_id") == current.a_type, "inner")
     return above.where(F.col("acct_nbr") > F.col("a_value")).select("practice_id", "acct_nbr").distinct()
 
 
@@ -274,12 +301,13 @@ def mark_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> Data
     Reasons, first match wins per practice: no_counter (absent or repeated),
     counter_changed (moved since planning), number_in_use (a new number is held
     by an account of the same practice).  The same number in another practice
-    is not a conflict.
+    is not a conflict.  A row without ``guar_type`` is rejected by itself
+    (no_guar_type), because accounts never lack one.
     """
     current = counter_lookup(counters).select(
         F.col("counter_type").alias("c_type"), F.col("acc_counter").alias("c_value")
     )
-    checked = plan.join(F.broadcast(current), counter_key("practice_id") == current.c_type, "left")
+    checked = plan.where(F.col("guar_type").isNotNull()).join(current, counter_key("practice_id") == current.c_type, "left")
     used = numbers_above_counters(accounts, counters).select(
         F.col("practice_id").alias("u_practice_id"), F.col("acct_nbr").alias("u_acct_nbr")
     )
@@ -298,9 +326,9 @@ def mark_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> Data
         F.when(F.col("code") == 1, "no_counter").when(F.col("code") == 2, "counter_changed").otherwise("number_in_use")
     )
     bad = per_practice.where(F.col("code").isNotNull()).select("r_practice_id", reason.alias("reason"))
-    # At most one row per practice: a practice-sized table.
-    marked = plan.join(F.broadcast(bad), plan.practice_id == bad.r_practice_id, "left")
-    return marked.select(*PLAN_COLUMNS, "reason")
+    marked = plan.join(bad, plan.practice_id.eqNullSafe(bad.r_practice_id), "left")
+    own = F.when(F.col("guar_type").isNull(), "no_guar_type").otherwise(F.col("reason"))
+    return marked.select(*PLAN_COLUMNS, own.alias("reason"))
 
 
 def validate_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> tuple[DataFrame, DataFrame]:

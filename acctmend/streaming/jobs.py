@@ -8,7 +8,7 @@ trigger instead.  Started again on the same ``state`` folder, a job resumes
 after the last committed micro-batch: Spark's offset and commit logs decide
 which files are new, and its state store holds the ids already counted.
 
-The static side of each stream-static join is written once, as a compact
+The static side of each stream-static join is written at each start, as a compact
 projection, into ``<state>/static`` and read from there by every micro-batch.
 
 No watermark is set: late visits count in their own creation day however late
@@ -72,23 +72,20 @@ def _run(
     return query
 
 
-def _static_once(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """A static side written once to the state folder and read back on every start.
+def _static_side(spark: SparkSession, folder: str, name: str, frame: DataFrame) -> DataFrame:
+    """The static side of a join, written anew at each start and read back by every micro-batch.
 
     A stream-static join evaluates its static side in every micro-batch; reading
-    a compact snapshot (a few columns, de-duplicated) instead of the source
-    table keeps each batch from re-scanning it, and a restart joins with the
-    same snapshot as the first run.
+    a compact copy (a few columns, de-duplicated) keeps each batch from scanning
+    the source table again, and a restart sees what has arrived since the last one.
     """
     path = f"{folder}/static/{name}"
-    fs = Fs(spark)
-    if not fs.exists(f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _holders(spark: SparkSession, folder: str, db: Tables) -> DataFrame:
-    return _static_once(spark, folder, "account_holders", lambda: account_holders(db.accounts).distinct())
+    return _static_side(spark, folder, "account_holders", account_holders(db.accounts).distinct())
 
 
 def _upsert_sink(table: UpsertTable):
@@ -170,7 +167,7 @@ def stream_daily_employer_gaps(
     db = Tables.load(spark, root)
     ids = list(employer_ids) if employer_ids is not None else _saved_employers(spark, folder, db)
     held = _holders(spark, folder, db)
-    zero = _static_once(spark, folder, "zero_balances", lambda: zero_balance_visits(db.vw_enc_balance).distinct())
+    zero = _static_side(spark, folder, "zero_balances", zero_balance_visits(db.vw_enc_balance).distinct())
     visits = (
         stream_table(spark, root, "patient_encounter", max_files_per_trigger)
         .where((F.col("enc_status") == "H") & employer_filter(ids))
@@ -229,7 +226,7 @@ def stream_employer_load(
             norm_guid("guar_id").alias("guar_id"),
         )
 
-    visits = _static_once(spark, folder, "employer_visits", employer_visits)
+    visits = _static_side(spark, folder, "employer_visits", employer_visits())
     charges = (
         stream_table(spark, root, "charges", max_files_per_trigger)
         .where(F.col("source_id").isNotNull())
@@ -292,7 +289,7 @@ def stream_missing_account_backfill(
 
         def build(db: Tables) -> DataFrame:
             candidates = gaps.missing_guarantors(db.replace(patient_encounter=batch))
-            return bf.number_plan(candidates, db.system_counters, when, limit=None)
+            return bf.loadable_plan(candidates, db.system_counters, when, limit=None)
 
         store.load(build, kind=kind)
         store.fs.write_text(marker, "done")

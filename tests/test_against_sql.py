@@ -33,6 +33,7 @@ CASES = {
     "backfill_strict_load": (bj.backfill_strict_load, _sql(bj.STRICT_LOAD_SQL)),
     "backfill_blocked_patients": (bj.backfill_blocked_patients, _sql(bj.BLOCKED_AUDIT_SQL)),
     "rehearse_backfill": (bj.rehearse_backfill, _sql(bj.REHEARSE_BACKFILL_SQL)),
+    "rehearse_employer_backfill": (bj.rehearse_employer_backfill, _sql(bj.REHEARSE_EMPLOYER_BACKFILL_SQL)),
     "advanced_counters": (bj.advanced_counters, _sql(bj.ADVANCED_COUNTERS_SQL)),
     "run_backfill": (bj.run_backfill, _sql(bj.MISSING_PLAN_SQL)),
     "plan_number_conflicts": (bj.plan_number_conflicts, _sql(bj.PLAN_NUMBER_CONFLICTS_SQL)),
@@ -88,8 +89,8 @@ CASES = {
     "top_employers": (rj.top_employers, _sql(reports.TOP_EMPLOYERS_SQL, k=100)),
     "employer_yearly_load": (rj.employer_yearly_load, _sql(reports.EMPLOYER_YEARLY_LOAD_SQL)),
     "employers_nearing_threshold": (
-        rj.employers_nearing_threshold,
-        _sql(reports.EMPLOYERS_NEARING_THRESHOLD_SQL, threshold=100000, ratio=0.5),
+        lambda spark, root: rj.employers_nearing_threshold(spark, root, threshold=4),  # low, so that rows qualify
+        _sql(reports.EMPLOYERS_NEARING_THRESHOLD_SQL, threshold=4, ratio=0.5),
     ),
     "approx_top_employers": (rj.approx_top_employers, _sql(rj.APPROX_TOP_EMPLOYERS_SQL, s=0.01)),
     "account_counters": (rj.account_counters, _sql(ctr.ACCOUNT_COUNTERS_SQL)),

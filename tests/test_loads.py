@@ -75,7 +75,7 @@ def test_restart_replays_the_staged_plan(spark, medium, tmp_path):
     db = store.tables()
     as_of = default_as_of(db)
     plan = bf.preview_backfill(db, "missing", 10, as_of=as_of)
-    seq = store.stage(plan)
+    seq = store.stage(plan, "missing")
     staged = _rows(store.staged_plan(seq), ("practice_id", "guar_id", "guar_type", "acct_nbr"))
     # A stop after staging: the next run must load this plan, not a new one of 100.
     out = bj.load_backfill(store, "missing", 100, as_of=as_of)
@@ -89,7 +89,7 @@ def test_restart_after_partial_write_appends_once(spark, medium, tmp_path):
     store = BillingStore(spark, medium, str(tmp_path))
     db = store.tables()
     plan = bf.preview_backfill(db, "missing", None, as_of=default_as_of(db))
-    seq = store.stage(plan)
+    seq = store.stage(plan, "missing")
     store.apply(seq)
     # Simulate a stop before the DONE marker: the whole apply runs again.
     os.remove(f"{store.state}/plans/{seq:06d}/DONE")
@@ -216,11 +216,11 @@ def test_drain_stopped_mid_round_resumes_to_the_same_result(spark, medium, tmp_p
     real_apply = BillingStore.apply
     calls = {"n": 0}
 
-    def stop_on_third(self, seq, all_or_nothing=False):
+    def stop_on_third(self, seq):
         calls["n"] += 1
         if calls["n"] == 3:
             raise KeyboardInterrupt("stopped after staging")
-        return real_apply(self, seq, all_or_nothing)
+        return real_apply(self, seq)
 
     monkeypatch.setattr(BillingStore, "apply", stop_on_third)
     with pytest.raises(KeyboardInterrupt):
