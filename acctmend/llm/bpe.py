@@ -71,11 +71,11 @@ class BytePairEncoder:
 
         self._steps = [n["type"] for n in spec["normalizer"]["normalizers"]]
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._apart = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-        strings = dict.fromkeys(range(max([*vocab.values(), *self._special.values()]) + 1), "")
-        strings |= {i: t for t, i in vocab.items()} | {i: t for t, i in self._special.items()}
+        strings = dict.fromkeys(range(max([*vocab.values(), *self.special.values()]) + 1), "")
+        strings |= {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         pieces = [(strings[i] + " ").encode() for i in range(len(strings))]
         self._bytes = np.frombuffer(b"".join(pieces), np.uint8)
         self._sizes = np.array([len(p) for p in pieces])
@@ -146,8 +146,8 @@ class BytePairEncoder:
         """Ids of a text; the names of special tokens in it become those tokens."""
         ids: list[int] = []
         for part in self._apart.split(text) if self._apart else [text]:
-            if part in self._special:
-                ids.append(self._special[part])
+            if part in self.special:
+                ids.append(self.special[part])
             else:
                 for word in self._words.findall(self._normal(part)):
                     ids += self._encode_word(word)
@@ -168,7 +168,9 @@ def encoder(content: str) -> tuple[BytePairEncoder, WordIds]:
     """The encoder of a tokenizer file and its per-word memory, made once per worker."""
     bpe = BytePairEncoder(content)
     encode = lambda words: [packed_ids(bpe.encode(w)) for w in words]
-    return bpe, WordIds(StemIds(encode) if StemIds.takes_words_apart(bpe.encode) else encode)
+    if not StemIds.takes_words_apart(bpe.encode):
+        return bpe, WordIds(encode)
+    return bpe, WordIds(StemIds(encode), ignores_case=all("<" in name for name in bpe.special))
 
 
 CODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])

@@ -8,24 +8,26 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 #: Words whose ids a worker keeps; beyond that it starts afresh, which bounds its memory.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 #: The same for words without their punctuation, which cost most to encode.
-KEPT_STEMS = 700_000
+KEPT_STEMS = 1_000_000
 
 
 class WordIds:
     """Ids of a text as the joined ids of its words.
 
     This is exact for a tokenizer that never joins across white space.
-    ``encode`` maps distinct words to their ids as little-endian 32-bit bytes.
+    ``encode`` maps distinct words to their ids as little-endian 32-bit bytes.  With
+    ``ignores_case``, A-Z are lower-cased first, except in a text with ``<``, which may name
+    a special token.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], ignores_case: bool = False):
+        self._encode, self._ignores_case = encode, ignores_case
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
+        words = (text.lower() if self._ignores_case and b"<" not in text else text).split()
         found = list(map(self._known.get, words))
         if None in found:
             if len(self._known) > KEPT_WORDS:
@@ -98,4 +100,5 @@ def library_ids(content: str) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
     if not StemIds.takes_words_apart(lambda text: tokenizer.encode(text, add_special_tokens=False).ids):
         return _whole_texts(tokenizer)
-    return WordIds(StemIds(lambda new: (packed_ids(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    stems = StemIds(lambda new: (packed_ids(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+    return WordIds(stems, ignores_case=all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()))
