@@ -8,9 +8,9 @@ DataFrames; ``acctmend.plans.store`` stages and loads them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.functions import (
@@ -21,9 +21,9 @@ from acctmend.functions import (
     hashed_guid,
     plus_one_month_yyyymmdd,
 )
-from acctmend.operators import gaps, numbering
+from acctmend.operators import gaps
 from acctmend.operators.common import counter_key
-from acctmend.operators.numbering import number_rows, take_batch
+from acctmend.operators.numbering import in_ranges, number_rows, take_batch
 from acctmend.sources import Tables
 from acctmend.sources.schemas import ACCOUNT_COLUMNS, PLAN_COLUMNS
 
@@ -91,49 +91,65 @@ def with_account_defaults(
     return out.select(*PLAN_COLUMNS)
 
 
+def _order(keep_site: bool) -> list[Column]:
+    """GUID order, then practice and type; with ``keep_site`` also site and enterprise."""
+    ties = ("practice_id", "guar_type") + (("site_id", "enterprise_id") if keep_site else ())
+    return [F.col("_guid_key"), *[F.col(c) for c in ties]]
+
+
+def stored_candidates(candidates: DataFrame, keep_site: bool = False, path: str | None = None) -> DataFrame:
+    """Candidates stored in the order in which they get numbers, with their ``_guid_key``."""
+    return in_ranges(candidates.withColumn("_guid_key", guid_sort_key("guar_id")), _order(keep_site), path)
+
+
+def number_stored(
+    stored: DataFrame,
+    counters: DataFrame,
+    as_of: str | dt.datetime,
+    limit: int | None,
+    keep_site: bool = False,
+    random_ids: bool = False,
+) -> DataFrame:
+    """``number_plan`` for all or some of the rows of ``stored_candidates``."""
+    order = _order(keep_site)
+    numbered = number_rows(take_batch(stored, order, limit), ["practice_id"], order)
+    ctr = counter_lookup(counters).select("counter_type", "acc_counter")
+    # The counter table holds a few rows per practice; let the planner's size check pick the join.
+    joined = numbered.join(ctr, counter_key("practice_id") == ctr.counter_type, "left")
+    joined = joined.withColumn("acct_nbr", (F.col("acc_counter") + F.col("rn")).cast("decimal(12,0)"))
+    return with_account_defaults(joined, as_of, keep_site=keep_site, random_ids=random_ids)
+
+
 def number_plan(
     candidates: DataFrame,
     counters: DataFrame,
     as_of: str | dt.datetime,
     *,
     limit: int | None,
-    tie_cols: Sequence[str] = ("guar_type",),
     keep_site: bool = False,
     random_ids: bool = False,
 ) -> DataFrame:
     """Order candidates by GUID, cut the batch, number per practice, add defaults.
 
     The batch keeps the first ``limit`` candidates by (GUID order, practice_id,
-    guar_type); ``rn`` counts from 1 per practice by (GUID order, ``tie_cols``);
-    ``acct_nbr`` = counter + rn, NULL when the practice has no single counter.
+    guar_type); ``rn`` counts from 1 per practice in the same order, with ``keep_site``
+    also by site and enterprise; ``acct_nbr`` = counter + rn, NULL when the practice
+    has no single counter.
     """
-    key = "_guid_key"
-    keyed = candidates.withColumn(key, guid_sort_key("guar_id"))
-    batch = take_batch(keyed, [F.col(key), F.col("practice_id"), F.col("guar_type")], F.col(key), limit)
-    order: list[Column] = [F.col(key), *[F.col(c) for c in tie_cols]]
-    if limit is not None and limit <= numbering.TOP_K_MERGE_LIMIT:
-        # A top-k batch is at most ``limit`` rows in one partition already; a plain
-        # window numbers it without computing the candidates a second time.
-        w = Window.partitionBy("practice_id").orderBy(*[c.asc_nulls_first() for c in order])
-        numbered = batch.withColumn("rn", F.row_number().over(w))
-    else:
-        numbered = number_rows(batch, ["practice_id"], order, F.col(key))
-    ctr = counter_lookup(counters).select("counter_type", "acc_counter")
-    # The counter table holds a few rows per practice; let the planner's size check pick the join.
-    joined = numbered.join(ctr, counter_key("practice_id") == ctr.counter_type, "left")
-    joined = joined.withColumn("acct_nbr", (F.col("acc_counter") + F.col("rn")).cast("decimal(12,0)"))
-    return with_account_defaults(joined, as_of, keep_site=keep_site, random_ids=random_ids)
+    return number_stored(stored_candidates(candidates, keep_site), counters, as_of, limit, keep_site, random_ids)
 
 
-def loadable_plan(candidates: DataFrame, counters: DataFrame, as_of: str | dt.datetime, **options) -> DataFrame:
+def loadable_plan(
+    candidates: DataFrame, counters: DataFrame, as_of: str | dt.datetime, *, limit: int | None, keep_site: bool = False
+) -> DataFrame:
     """``number_plan`` for a load: candidates without ``guar_type`` stay unnumbered, for the rejected output.
 
     They take no place in the limit or the numbering.
     """
-    keep_site = options.get("keep_site", False)
-    numbered = number_plan(candidates.where(F.col("guar_type").isNotNull()), counters, as_of, **options)
+    stored = stored_candidates(candidates, keep_site)
+    numbered = number_stored(stored.where(F.col("guar_type").isNotNull()), counters, as_of, limit, keep_site)
     none = {"acc_counter": F.lit(None).cast("decimal(12,0)"), "acct_nbr": F.lit(None).cast("decimal(12,0)"), "rn": F.lit(None).cast("bigint")}
-    untyped = candidates.where(F.col("guar_type").isNull()).withColumns(none)
+    untyped = stored.where(F.col("guar_type").isNull()).withColumns(none)
     return numbered.unionByName(with_account_defaults(untyped, as_of, keep_site=keep_site))
 
 
@@ -168,26 +184,14 @@ def preview_backfill(
     return number_plan(candidates, db.system_counters, as_of, limit=limit)
 
 
-def strict_plan(
-    db: Tables, as_of: str | dt.datetime, materialize: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def strict_plan(db: Tables, as_of: str | dt.datetime) -> DataFrame:
     """One account per visit guarantor lacking one of the same practice and type.
 
     Keeps the visit's enterprise and site; numbered per practice by (GUID order,
     guar_type, site_id, enterprise_id).  A visit without a guarantor plans nothing.
-    ``materialize``, when given, stores the candidate list before numbering.
     """
     candidates = gaps.missing_accounts_strict(db).where(F.col("guar_id").isNotNull())
-    if materialize is not None and not candidates.isEmpty():
-        candidates = materialize(candidates)
-    return loadable_plan(
-        candidates,
-        db.system_counters,
-        as_of,
-        limit=None,
-        tie_cols=("guar_type", "site_id", "enterprise_id"),
-        keep_site=True,
-    )
+    return loadable_plan(candidates, db.system_counters, as_of, limit=None, keep_site=True)
 
 
 def account_rows(plan: DataFrame) -> DataFrame:

@@ -2,23 +2,15 @@
 
 A plain ``row_number() OVER (PARTITION BY practice_id ORDER BY ...)`` sends a
 whole practice to one task, and one practice may hold a third of all rows.
-``number_rows`` computes the same numbers in parallel:
-
-1. split every partition into range buckets labelled by a prefix of the
-   leading sort key;
-2. count rows per (partition, bucket) - a map-side-combined aggregate whose
-   result, at most partitions x buckets rows, is collected;
-3. if a bucket holds more than ``max_bucket_rows`` rows (keys sharing a long
-   prefix, such as sequentially issued GUIDs), split the prefixes of such
-   buckets further and count again, until no bucket is too large;
-4. turn the counts into running offsets and broadcast them;
-5. number rows within each (partition, bucket) and add the bucket's offset.
-
-Bucket labels are prefix-free (a split prefix is never a label itself), so
-ordering labels as strings orders their key ranges, and the result equals
-the plain window.  Uniform keys such as random GUIDs need a single counting
-pass.  The same machinery ranks a whole frame (no partition columns) and
-keeps the first ``n`` rows of a large ordered batch without a single-task sort.
+The functions here compute the same numbers in parallel, in one way for every size:
+
+1. ``in_ranges`` deals the rows into ranges of their order, as Spark's own sort
+   does from a sample of the keys, and stores them with the number of their range;
+2. rows are counted per range (and practice), which gives each range its offset;
+3. rows are numbered within their range and the offset is added.
+
+Storing fixes the ranges, so counting and numbering agree even when an executor is
+lost, and whatever computed the rows runs once.
 """
 
 from __future__ import annotations
@@ -28,116 +20,59 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Above this many rows a limited batch is cut by a distributed rank instead of a
-# driver-side top-k merge.
-TOP_K_MERGE_LIMIT = 100_000
+from acctmend.sources.fs import shared_work_dir
+
+RANGE = "_range"
+
 
-# Largest bucket numbered in one task before its prefix is split further.
-DEFAULT_MAX_BUCKET_ROWS = 4_000_000
+def in_ranges(df: DataFrame, order_cols: Sequence[Column], path: str | None = None) -> DataFrame:
+    """The rows, stored in ``path`` or the shared work folder, with the number of their range in ``_range``.
 
-# Longest bucket label; a GUID sort key has 32 characters.
-MAX_LABEL_CHARS = 32
+    ``order_cols`` should order the rows totally: only rows equal in all of them must
+    share a range.  NULLs come first.
+    """
+    path = path or shared_work_dir(df.sparkSession, "ranges")
+    ranged = df.repartitionByRange(*[c.asc_nulls_first() for c in order_cols]).withColumn(RANGE, F.spark_partition_id())
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
-def _bucket_label(source: Column, step: int, split: dict[int, list[str]]) -> Column:
-    """The row's bucket: its key prefix of ``step`` characters, longer under split prefixes."""
-    label = F.substring(source, 1, step)
-    for length in sorted(split):
-        # Deeper splits are tested first because each wraps the shallower ones.
-        label = F.when(
-            F.substring(source, 1, length).isin(split[length]), F.substring(source, 1, length + step)
-        ).otherwise(label)
-    return label
+def _with_offsets(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Adds ``_before``: how many rows of the same partition lie in earlier ranges."""
+    keys = [*parts, RANGE]
+    # One row per partition and range, so the running sum is small.
+    earlier = Window.partitionBy(*parts).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    offsets = counts.select(*[F.col(c).alias(f"_o{c}") for c in keys], before)
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_o{c}")) for c in keys])
+    return rows.join(offsets, same).select(*rows.columns, "_before")
 
 
 def number_rows(
-    df: DataFrame,
-    partition_cols: Sequence[str],
-    order_cols: Sequence[Column],
-    bucket_source: Column,
-    rn_col: str = "rn",
-    prefix_chars: int = 2,
-    descending: bool = False,
-    max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS,
+    rows: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Column], rn_col: str = "rn"
 ) -> DataFrame:
-    """Add ``rn_col`` = row_number() per ``partition_cols`` in ``order_cols`` order.
+    """Adds ``rn_col`` = row_number() per ``partition_cols`` in ``order_cols`` order.
 
-    ``bucket_source`` must be a string whose leading characters order rows the
-    same way as ``order_cols[0]`` (normally that very column).  With
-    ``descending`` the numbering runs from the last row instead.  Counting
-    runs eagerly (one pass, more only when a bucket must be split); the
-    returned frame is lazy.
+    ``rows`` come from ``in_ranges`` with the same order, or are a part of such rows.
     """
-    parts = list(partition_cols)
-    bucket, local, offset, n = "_nr_bucket", "_nr_local", "_nr_offset", "_nr_n"
-    split: dict[int, list[str]] = {}
-    while True:
-        label = _bucket_label(bucket_source, prefix_chars, split)
-        counts = df.groupBy(*[F.col(c) for c in parts], label.alias(bucket)).agg(F.count(F.lit(1)).alias(n))
-        rows = counts.collect()
-        grown = False
-        for r in rows:
-            lab = r[bucket]
-            if r[n] <= max_bucket_rows or lab is None or len(lab) % prefix_chars:
-                continue
-            if len(lab) + prefix_chars > MAX_LABEL_CHARS or lab in split.get(len(lab), []):
-                continue
-            split.setdefault(len(lab), []).append(lab)
-            grown = True
-        if not grown:
-            break
-
-    # Running offsets per partition, in bucket order (NULL keys first ascending, last descending).
-    per_part: dict[tuple, list] = {}
-    for r in rows:
-        per_part.setdefault(tuple(r[c] for c in parts), []).append((r[bucket], r[n]))
-    offset_rows = []
-    for key, buckets in per_part.items():
-        nulls = [b for b in buckets if b[0] is None]
-        ordered = sorted((b for b in buckets if b[0] is not None), key=lambda b: b[0], reverse=descending)
-        ordered = (ordered + nulls) if descending else (nulls + ordered)
-        running = 0
-        for lab, cnt in ordered:
-            offset_rows.append((*key, lab, running))
-            running += cnt
-    fields = [df.schema[c] for c in parts] + [
-        T.StructField(bucket, T.StringType(), True),
-        T.StructField(offset, T.LongType(), False),
-    ]
-    offsets = df.sparkSession.createDataFrame(offset_rows, T.StructType(fields))
-
-    bucketed = df.withColumn(bucket, _bucket_label(bucket_source, prefix_chars, split))
-    ordering = [c.desc_nulls_last() if descending else c.asc_nulls_first() for c in order_cols]
-    within = Window.partitionBy(*parts, bucket).orderBy(*ordering)
-    numbered = bucketed.withColumn(local, F.row_number().over(within))
-
-    # The offsets table has one row per (partition, bucket): collected above, so its size is known.
-    keys = [*parts, bucket]
-    right = F.broadcast(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in keys], offset))
-    cond = reduce(lambda a, b: a & b, [numbered[c].eqNullSafe(right[f"_o_{c}"]) for c in keys])
-    joined = numbered.join(right, cond, "inner")
-    return joined.select(*df.columns, (F.col(offset) + F.col(local)).cast("bigint").alias(rn_col))
-
-
-def take_batch(
-    df: DataFrame,
-    order_cols: Sequence[Column],
-    bucket_source: Column,
-    limit: int | None,
-) -> DataFrame:
-    """Keep the first ``limit`` rows in ``order_cols`` order; ``None`` keeps all.
+    within = Window.partitionBy(*partition_cols, RANGE).orderBy(*[c.asc_nulls_first() for c in order_cols])
+    number = (F.col("_before") + F.row_number().over(within)).cast("bigint")
+    return _with_offsets(rows, partition_cols).withColumn(rn_col, number).drop("_before")
+
+
+def take_batch(rows: DataFrame, order_cols: Sequence[Column], limit: int | None) -> DataFrame:
+    """Keeps the first ``limit`` rows in ``order_cols`` order; ``None`` keeps all.
 
-    ``order_cols`` must order rows totally, so the batch is deterministic.  Small
-    limits use Spark's top-k (``TakeOrderedAndProject``); large ones a
-    distributed global rank.
+    ``rows`` come from ``in_ranges`` with the same order.  Ranges beyond the limit are
+    dropped before anything is sorted.
     """
     if limit is None:
-        return df
+        return rows
     if limit < 0:
         raise ValueError("limit must be non-negative")
-    if limit <= TOP_K_MERGE_LIMIT:
-        return df.orderBy(*[c.asc_nulls_first() for c in order_cols]).limit(limit)
-    ranked = number_rows(df, [], order_cols, bucket_source, rn_col="_batch_rank", prefix_chars=3)
-    return ranked.where(F.col("_batch_rank") <= limit).drop("_batch_rank")
+    within = Window.partitionBy(RANGE).orderBy(*[c.asc_nulls_first() for c in order_cols])
+    reached = _with_offsets(rows, []).where(F.col("_before") < limit)
+    ranked = reached.withColumn("_rank", F.col("_before") + F.row_number().over(within))
+    return ranked.where(F.col("_rank") <= limit).drop("_rank", "_before")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.functions import guid_sort_key, norm_guid
-from acctmend.operators.numbering import number_rows
+from acctmend.operators.numbering import in_ranges, number_rows
 
 
 def reassigned_encounters(encounters: DataFrame, settled: DataFrame, candidates: Column | None = None) -> DataFrame:
@@ -56,12 +56,12 @@ def blocked_patients(blocked_with_person: DataFrame, per_encounter: bool = False
 
     One row per patient by default; ``per_encounter`` keeps one row per blocked
     visit, so a patient with m visits holds m consecutive ranks.  The rank is
-    distributed (range buckets of the GUID key), not a single-task window.
+    distributed (ranges of patient and visit), not a single-task window.
     """
     rows = blocked_with_person.select(norm_guid("person_id").alias("person_id"), "enc_id")
     if not per_encounter:
         rows = rows.select("person_id").distinct()
     keyed = rows.withColumn("_pkey", guid_sort_key("person_id"))
     order = [F.col("_pkey")] + ([F.col("enc_id")] if per_encounter else [])
-    ranked = number_rows(keyed, [], order, F.col("_pkey"))
+    ranked = number_rows(in_ranges(keyed, order), [], order)
     return ranked.select("person_id", "rn")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from acctmend.operators import backfill as bf
 from acctmend.operators import gaps
 from acctmend.operators.common import counter_key
 from acctmend.operators.counters import advance_counters
-from acctmend.operators.numbering import TOP_K_MERGE_LIMIT, number_rows
+from acctmend.operators.numbering import in_ranges, number_rows
 from acctmend.plans.defaults import default_as_of, overloaded_employers, sql_params
 from acctmend.plans.store import BLOCKED_PATIENTS, BillingStore, numbers_above_counters, validate_plan
 from acctmend.sources import Tables
@@ -117,9 +118,6 @@ def load_backfill(
         candidates = bf.candidates_for(db, mode, ids)
         if excluded:
             candidates = candidates.where(~F.col("practice_id").isin(excluded))
-        if (limit is None or limit > TOP_K_MERGE_LIMIT) and not candidates.isEmpty():
-            # Numbered by distributed rank, which reads its input twice: compute it once.
-            candidates = store.materialize(candidates, "candidates")
         return bf.loadable_plan(candidates, db.system_counters, when, limit=limit)
 
     return _load(store, build, kind or mode)
@@ -177,16 +175,15 @@ def backfill_strict_load(spark: SparkSession, root: str, as_of=None, state: str
 
     def build(db: Tables) -> DataFrame:
         when = as_of if as_of is not None else default_as_of(db)
-        return bf.strict_plan(db, when, materialize=lambda df: store.materialize(df, "candidates"))
+        return bf.strict_plan(db, when)
 
     return bf.account_rows(_load(store, build, "strict"))
 
 
-def rejected_practices(db: Tables, mode: str, as_of, employer_ids) -> list[str]:
-    """Practices a load of the whole backlog would reject on these tables (a practice-sized list)."""
-    plan = bf.preview_backfill(db, mode, None, as_of=as_of, employer_ids=employer_ids)
+def rejected_practices(db: Tables, plan: DataFrame) -> list[str]:
+    """Practices that a load of the plan on these tables would reject (a practice-sized list)."""
     _, rejected = validate_plan(plan, db.accounts, db.system_counters)
-    return sorted(r.practice_id for r in rejected.select("practice_id").distinct().collect())
+    return sorted(r.practice_id for r in rejected.where("practice_id IS NOT NULL").select("practice_id").distinct().collect())
 
 
 def drain_backfill_batches(
@@ -198,34 +195,46 @@ def drain_backfill_batches(
     employer_ids: Iterable[str] | None = None,
     state: str | None = None,
 ) -> DataFrame:
-    """Load batches of k until a round finds no candidate; return every account appended.
+    """Load batches of k until no candidate is left; return every account appended.
 
-    Practices a whole-backlog load would reject are excluded from all rounds.
-    Each round reads the accounts and counters the previous round wrote; a
-    restarted drain finishes the interrupted round and carries on.
+    Candidates are looked for once, in GUID order, without the practices that a
+    whole-backlog load would reject.  Each round takes the next k after the last
+    guarantor loaded, who has an account from then on.  A restarted drain finishes the
+    interrupted round and carries on with its own parameters.
     """
     if mode not in bf.MODES:
         raise ValueError(f"unknown backfill mode {mode!r}; expected one of {bf.MODES}")
     store = _store(spark, root, state, f"{mode}-drain")
+    kind = f"{mode}-drain"
     settings = store.note(f"{mode}_drain_settings")
     saved = json.loads(store.fs.read_text(settings)) if store.fs.exists(settings) else {}
-    if saved:
-        when = dt.datetime.fromisoformat(saved["as_of"])
-        ids = saved["employer_ids"]
-        excluded = saved["excluded"]
-    else:
+    if not saved:
         db = store.tables()
         when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
-        when = dt.datetime.fromisoformat(str(when))
-        excluded = rejected_practices(db, mode, when, ids)
-        saved = {"as_of": when.isoformat(sep=" "), "employer_ids": list(ids) if ids is not None else None}
-        store.fs.write_text(settings, json.dumps({**saved, "excluded": excluded}))
-    loadable = F.col("guar_type").isNotNull() & ~F.coalesce(F.col("practice_id").isin(excluded), F.lit(False))
+        path = store.note(f"work/{kind}-{uuid.uuid4().hex[:12]}")
+        found = bf.candidates_for(db, mode, ids).where(F.col("guar_type").isNotNull())
+        candidates = bf.stored_candidates(found, path=path)
+        plan = bf.number_stored(candidates, db.system_counters, when, None)
+        saved = {
+            "as_of": dt.datetime.fromisoformat(str(when)).isoformat(sep=" "),
+            "candidates": path,
+            "excluded": rejected_practices(db, plan),
+            "first_plan": store.next_seq(),
+        }
+        store.fs.write_text(settings, json.dumps(saved))
+    when = dt.datetime.fromisoformat(saved["as_of"])
+    candidates = spark.read.parquet(saved["candidates"])
+    candidates = candidates.where(F.col("practice_id").isNotNull() & ~F.col("practice_id").isin(saved["excluded"]))
 
     def next_batch(db: Tables) -> DataFrame:
-        return bf.number_plan(bf.candidates_for(db, mode, ids).where(loadable), db.system_counters, when, limit=k)
-
-    while store.load(next_batch, kind=f"{mode}-drain") is not None:
+        rounds = [seq for seq in store.plan_seqs() if seq >= saved["first_plan"] and store.plan_kind(seq) == kind]
+        left = candidates
+        if rounds:
+            last = store.staged_plan(rounds[-1]).agg(F.max(guid_sort_key("guar_id"))).first()[0]
+            left = candidates.where(F.col("_guid_key") > last)
+        return bf.number_stored(left, db.system_counters, when, k)
+
+    while store.load(next_batch, kind=kind) is not None:
         pass
     store.fs.write_text(settings, "{}")  # finished: the next drain on this state takes its own parameters
     appended = store.appended_accounts()
@@ -352,10 +361,11 @@ def backfill_blocked_patients(
         settled = gaps.settled_encounters(
             db, ids, practice_id, as_of=when, min_age_days=min_age_days, with_person=True
         )
-        patients = store.materialize(gaps.blocked_encounters(settled).select("person_id").distinct(), "patients")
-        keyed = patients.withColumn("_pkey", guid_sort_key("person_id"))
-        up = number_rows(keyed, [], [F.col("_pkey")], F.col("_pkey"), rn_col="rn")
-        both = number_rows(up, [], [F.col("_pkey")], F.col("_pkey"), rn_col="down", descending=True)
+        patients = gaps.blocked_encounters(settled).select("person_id").distinct()
+        order = [F.col("_pkey")]
+        stored = in_ranges(patients.withColumn("_pkey", guid_sort_key("person_id")), order)
+        total = stored.agg(F.count(F.lit(1))).scalar()
+        both = number_rows(stored, [], order).withColumn("down", total - F.col("rn") + 1)
         ctr_ = bf.counter_lookup(db.system_counters).where(F.col("counter_type") == f"{practice_id}account")
         rows = both.select(
             F.lit(practice_id).alias("practice_id"),

@@ -22,7 +22,6 @@ One writer at a time is assumed, as with the billing system's own procedure.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,16 +238,6 @@ class BillingStore:
         seqs = self.plan_seqs()
         return bool(seqs) and self.plan_kind(seqs[-1]) == kind and self.is_done(seqs[-1])
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result under ``<state>/work`` and read it back.
-
-        Used for candidate lists that a plan reads more than once (bucket
-        counting, then numbering), so their joins over the source tables run once.
-        """
-        path = f"{self.state}/work/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
     def note(self, name: str) -> str:
         return f"{self.state}/{name}"
 

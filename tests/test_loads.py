@@ -129,7 +129,7 @@ def test_drain_laws(spark, medium, tmp_path, mode, k):
     assert again.count() == drained.count()
     as_of = default_as_of(db)
     ids = overloaded_employers(db) if mode == "employer" else None
-    excluded = bj.rejected_practices(db, mode, as_of, ids)
+    excluded = bj.rejected_practices(db, bf.preview_backfill(db, mode, None, as_of=as_of, employer_ids=ids))
     left = bf.candidates_for(store.tables(), mode, ids).where(~F.col("practice_id").isin(excluded or [""]))
     assert left.count() == 0
 

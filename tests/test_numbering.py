@@ -5,12 +5,12 @@ from __future__ import annotations
 import random
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from acctmend.functions import guid_sort_key
-from acctmend.operators import numbering
-from acctmend.operators.numbering import number_rows, take_batch
+from acctmend.operators.numbering import RANGE, in_ranges, number_rows, take_batch
 
 
 def _skewed_rows(n: int, seed: int) -> list[tuple[str, str, str]]:
@@ -31,64 +31,63 @@ def _frame(spark, rows):
     return df.withColumn("k", guid_sort_key("guar_id"))
 
 
+@pytest.fixture(autouse=True)
+def several_ranges(spark):
+    """Keeps small inputs in several ranges, which adaptive execution would merge into one."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def _window_numbers(df, parts, order):
+    return df.withColumn("rn", F.row_number().over(Window.partitionBy(*parts).orderBy(*[c.asc_nulls_first() for c in order])))
+
+
+def _same(got, want, cols) -> bool:
+    return sorted(got.select(*cols).collect(), key=repr) == sorted(want.select(*cols).collect(), key=repr)
+
+
 def test_number_rows_equals_window(spark):
     df = _frame(spark, _skewed_rows(3000, 7)).repartition(7)
     order = [F.col("k"), F.col("guar_type"), F.col("guar_id")]
-    got = number_rows(df, ["practice_id"], order, F.col("k"))
-    w = Window.partitionBy("practice_id").orderBy(*[c.asc_nulls_first() for c in order])
-    want = df.withColumn("rn", F.row_number().over(w))
+    rows = in_ranges(df, order)
+    assert rows.select(RANGE).distinct().count() > 1
     cols = ["practice_id", "guar_id", "guar_type", "rn"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert _same(number_rows(rows, ["practice_id"], order), _window_numbers(df, ["practice_id"], order), cols)
+    assert _same(number_rows(rows, [], order), _window_numbers(df, [], order), cols)
 
 
-def test_number_rows_descending_and_global(spark):
-    df = _frame(spark, _skewed_rows(800, 11)).dropDuplicates(["guar_id"])
-    got = number_rows(df, [], [F.col("k"), F.col("guar_id")], F.col("k"), rn_col="down", descending=True)
-    w = Window.orderBy(F.col("k").desc_nulls_last(), F.col("guar_id").desc_nulls_last())
-    want = df.withColumn("down", F.row_number().over(w))
-    assert sorted(got.select("guar_id", "down").collect()) == sorted(want.select("guar_id", "down").collect())
-    ranks = [r.down for r in got.select("down").collect()]
-    assert sorted(ranks) == list(range(1, len(ranks) + 1))
-
-
-def test_take_batch_distributed_path_equals_top_k(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [0, 1, 437, 1499, 5000])
+def test_take_batch_keeps_the_first_rows(spark, limit):
     df = _frame(spark, _skewed_rows(1500, 3))
     order = [F.col("k"), F.col("practice_id"), F.col("guar_type"), F.col("guar_id")]
-    small = take_batch(df, order, F.col("k"), 437).collect()
-    monkeypatch.setattr(numbering, "TOP_K_MERGE_LIMIT", 10)
-    large = take_batch(df, order, F.col("k"), 437).collect()
-    assert len(small) == 437
-    assert sorted(small) == sorted(large)
+    first = df.orderBy(*[c.asc_nulls_first() for c in order]).limit(limit)
+    batch = take_batch(in_ranges(df, order), order, limit)
+    assert _same(batch, first, df.columns)
+    # A batch is numbered from its own first row on.
+    assert _same(number_rows(batch, ["practice_id"], order), _window_numbers(first, ["practice_id"], order), [*df.columns, "rn"])
 
 
-def test_take_batch_none_keeps_all_and_zero_keeps_none(spark):
-    df = _frame(spark, _skewed_rows(50, 5))
+def test_take_batch_without_a_limit_keeps_all_and_refuses_a_negative_one(spark):
     order = [F.col("k"), F.col("guar_id")]
-    assert take_batch(df, order, F.col("k"), None).count() == df.count()
-    assert take_batch(df, order, F.col("k"), 0).count() == 0
-
-
-def test_keys_sharing_a_long_prefix_are_split_and_still_equal_the_window(spark):
-    rnd = random.Random(13)
-    # Made-up keys that share their first 16 characters, as sequentially issued GUIDs do.
-    rows = [
-        (rnd.choice(["0001", "0002"]), "AB12CD34EF56AB78" + "".join(rnd.choice("0123456789ABCDEF") for _ in range(16)))
-        for _ in range(2000)
-    ]
-    rows += [("0001", None), ("0002", None), ("0001", "AB12CD34EF56AB78")]
-    df = spark.createDataFrame(rows, "practice_id string, k string")
-    got = number_rows(df, ["practice_id"], [F.col("k")], F.col("k"), max_bucket_rows=60)
-    w = Window.partitionBy("practice_id").orderBy(F.col("k").asc_nulls_first())
-    want = df.withColumn("rn", F.row_number().over(w))
-    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
-    down = number_rows(df, ["practice_id"], [F.col("k")], F.col("k"), descending=True, max_bucket_rows=60)
-    w_down = Window.partitionBy("practice_id").orderBy(F.col("k").desc_nulls_last())
-    want_down = df.withColumn("rn", F.row_number().over(w_down))
-    assert sorted(down.collect(), key=repr) == sorted(want_down.collect(), key=repr)
-
-
-def test_identical_keys_do_not_split_forever(spark):
-    df = spark.createDataFrame([("0001", "SAMEKEY", i) for i in range(300)], "practice_id string, k string, i int")
-    got = number_rows(df, ["practice_id"], [F.col("k"), F.col("i")], F.col("k"), max_bucket_rows=10)
-    assert sorted(r.rn for r in got.collect()) == list(range(1, 301))
-    assert all(r.rn == r.i + 1 for r in got.collect())
+    rows = in_ranges(_frame(spark, _skewed_rows(50, 5)), order)
+    assert take_batch(rows, order, None).count() == rows.count()
+    with pytest.raises(ValueError):
+        take_batch(rows, order, -1)
+
+
+def test_one_key_with_all_rows_is_spread_by_its_ties(spark):
+    data = [("0001", None if i < 40 else "SAMEKEY", i) for i in range(600)] + [(None, "SAMEKEY", i) for i in range(9)]
+    df = spark.createDataFrame(data, "practice_id string, k string, i int")
+    order = [F.col("k"), F.col("i")]
+    rows = in_ranges(df, order)
+    assert rows.groupBy(RANGE).count().agg(F.max("count")).first()[0] < 300
+    assert _same(number_rows(rows, ["practice_id"], order), _window_numbers(df, ["practice_id"], order), [*df.columns, "rn"])
+
+
+def test_no_rows_give_no_numbers(spark):
+    df = spark.createDataFrame([], "practice_id string, k string")
+    rows = in_ranges(df, [F.col("k")])
+    assert number_rows(take_batch(rows, [F.col("k")], 5), ["practice_id"], [F.col("k")]).collect() == []

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from acctmend.operators import backfill as bf
 from acctmend.plans import backfill_jobs as bj
 from acctmend.plans import report_jobs as rj
 from acctmend.plans.defaults import default_as_of
@@ -97,7 +98,7 @@ def test_backfill_stream_laws_across_a_restart(spark, medium, tmp_path):
         assert sorted(numbers) == [c + i for i in range(1, len(numbers) + 1)]
 
     # Every missing guarantor of the whole table got an account unless its practice was rejected.
-    rejected = bj.rejected_practices(db, "missing", as_of, None)
+    rejected = bj.rejected_practices(db, bf.preview_backfill(db, "missing", None, as_of=as_of))
     whole = bj.backfill_missing_unlimited_preview(spark, medium, as_of=as_of)
     wanted = {r.guar_id for r in whole.where(~F.col("practice_id").isin(rejected or [""])).collect()}
     served = {r.guar_id for r in out.select("guar_id").collect()}
