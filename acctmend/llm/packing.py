@@ -187,6 +187,7 @@ def pack(
                     if packer.held >= WINDOW_TOKENS:
                         yield from packer.pack()
             yield from packer.pack(last=True)
+            pa.default_memory_pool().release_unused()  # the Python worker outlives the task
 
         return _in_batches(rows())
 

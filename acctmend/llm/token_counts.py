@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctmend.llm.text import per_row, utf8
+from acctmend.llm.text import Batches, per_row, utf8
 from acctmend.llm.tokens import library_ids
 from acctmend.sources.fs import Fs
 
@@ -33,13 +33,18 @@ def count_tokens(docs: DataFrame, content: str, version: str) -> DataFrame:
     ``content`` is the text of the tokenizer file that ``version`` names.  A null text counts no tokens.
     """
 
-    def count(doc_id, source, lang, n_chars, text):
-        n_tokens = len(library_ids(content)(text)) // 4
-        return {"doc_id": doc_id, "source": source, "lang": lang, "tokenizer": version, "n_tokens": n_tokens, "n_chars": n_chars}
+    def run(batches: Batches) -> Batches:
+        ids = library_ids(content)
+
+        def count(doc_id, source, lang, n_chars, text):
+            n_tokens = len(ids(text)) // 4
+            return {"doc_id": doc_id, "source": source, "lang": lang, "tokenizer": version, "n_tokens": n_tokens, "n_chars": n_chars}
+
+        return per_row(count, LEDGER)(batches)
 
     length = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     rows = docs.select("doc_id", "source", "lang", length.alias("n_chars"), utf8().alias("text"))
-    return rows.mapInArrow(per_row(count, LEDGER), "doc_id long, source string, lang string, tokenizer string, n_tokens long, n_chars long")
+    return rows.mapInArrow(run, "doc_id long, source string, lang string, tokenizer string, n_tokens long, n_chars long")
 
 
 def inserted(ledger: DataFrame) -> DataFrame:

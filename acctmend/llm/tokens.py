@@ -1,16 +1,18 @@
-"""Token ids of whole texts, encoding each distinct word once per Python worker."""
+"""Token ids of whole texts, encoding each distinct word once per task."""
 
 from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
-#: Words whose ids a worker keeps; beyond that it starts afresh, which bounds its memory.
+#: Words whose ids a task keeps; beyond that it starts afresh, which bounds its memory.
 KEPT_WORDS = 500_000
 #: The same for words without their punctuation, which cost most to encode.
 KEPT_STEMS = 1_000_000
+#: Stems handed to the library in one call; what it returns is far larger than the ids.
+ENCODED_AT_ONCE = 2_000
 
 
 class WordIds:
@@ -85,12 +87,12 @@ class StemIds:
         return [known[stem] + known[mark] for stem, mark in apart]
 
 
-@lru_cache(maxsize=4)
 def library_ids(content: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to its ids as the ``tokenizers`` library gives them.
 
     A vocabulary that drops white space, case and the link to punctuation is asked once per
-    distinct word stem; any other one gets whole texts.
+    distinct word stem; any other one gets whole texts.  Make one per task: Python workers
+    outlive tasks, and the words it remembers should not.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
@@ -100,5 +102,10 @@ def library_ids(content: str) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
     if not StemIds.takes_words_apart(lambda text: tokenizer.encode(text, add_special_tokens=False).ids):
         return _whole_texts(tokenizer)
-    stems = StemIds(lambda new: (packed_ids(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-    return WordIds(stems, ignores_case=all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()))
+
+    def encode(stems: list[str]) -> Iterator[bytes]:
+        for part in batched(stems, ENCODED_AT_ONCE):
+            for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                yield packed_ids(encoding.ids)
+
+    return WordIds(StemIds(encode), ignores_case=all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()))
