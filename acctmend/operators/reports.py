@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.functions import as_of_date, minus_years, norm_guid, parse_yyyymmdd
+from acctmend.functions.dates import as_of_literal, to_timestamp_value
 from acctmend.operators import gaps
-from acctmend.operators.common import employer_filter, without_account, zero_balance_visits
+from acctmend.operators.common import account_holders, employer_filter, without_account, zero_balance_visits
 from acctmend.sources import Tables
 
 # ----- employer load ------------------------------------------------------------
@@ -446,3 +447,61 @@ MULTI_PRACTICE_GAP_PATIENTS_SQL = f"""
 SELECT guar_id, count(DISTINCT practice_id) AS n_practices, list_sort(list(DISTINCT practice_id)) AS practices
 FROM ({gaps.PATIENTS_WITHOUT_ACCOUNT_SQL}) w GROUP BY guar_id HAVING count(DISTINCT practice_id) > 1
 """
+
+
+# ----- relief of overloaded employers ---------------------------------------------------
+
+
+def employer_relief_forecast(db: Tables, as_of: str | dt.datetime, min_age_days: int = 180, threshold: int = 100_000) -> DataFrame:
+    """Visits that a full backfill and reassignment would take off each employer, in all practices.
+
+    ``movable`` visits are settled and their patient holds an account; ``blocked`` ones are
+    settled but wait for that account; ``remaining`` ones stay.  Repeated visit rows count once.
+    """
+    cutoff = as_of_literal(to_timestamp_value(as_of) - dt.timedelta(days=min_age_days))
+    old = F.coalesce((F.col("enc_status") == "H") & (F.col("billable_timestamp") < cutoff), F.lit(False))
+    billed = db.patient_encounter.where((F.col("guar_type") == "E") & F.col("guar_id").isNotNull())
+    ids = [norm_guid(c).alias(c) for c in ("enc_id", "guar_id", "person_id")]
+    visits = billed.select(*ids, old.alias("old")).distinct()
+    zero = zero_balance_visits(db.vw_enc_balance).distinct()
+    held = account_holders(db.accounts).distinct()
+    known = visits.join(zero, F.col("old") & (visits.enc_id == zero.bal_enc_id), "left").join(held, visits.person_id == held.held_id, "left")
+    settled, has_account = F.col("bal_enc_id").isNotNull(), F.col("held_id").isNotNull()
+    counts = known.groupBy("guar_id").agg(
+        F.count(F.lit(1)).alias("encs"),
+        F.count_if(settled & has_account).alias("movable"),
+        F.count_if(settled & ~has_account).alias("blocked"),
+        F.count_if(~settled).alias("remaining"),
+    )
+    names = db.employer_mstr.groupBy(norm_guid("employer_id").alias("guar_id")).agg(F.min("name").alias("employer"))
+    return counts.join(names, "guar_id", "left").select(
+        "guar_id",
+        "employer",
+        "encs",
+        "movable",
+        "blocked",
+        "remaining",
+        (F.col("encs") > threshold).alias("over_before"),
+        (F.col("remaining") > threshold).alias("over_after"),
+    )
+
+
+EMPLOYER_RELIEF_FORECAST_SQL = """
+WITH visits AS (
+  SELECT DISTINCT upper(enc_id) AS enc_id, upper(guar_id) AS guar_id, upper(person_id) AS person_id,
+         coalesce(enc_status = 'H' AND billable_timestamp < {as_of} - INTERVAL {min_age_days} DAY, false) AS old
+  FROM patient_encounter WHERE guar_type = 'E' AND guar_id IS NOT NULL),
+judged AS (
+  SELECT guar_id,
+         old AND enc_id IN (SELECT upper(enc_id) FROM vw_enc_balance WHERE enc_bal = 0 AND enc_id IS NOT NULL) AS settled,
+         EXISTS (SELECT 1 FROM accounts a WHERE upper(a.guar_id) = v.person_id) AS has_account
+  FROM visits v),
+counts AS (
+  SELECT guar_id, count(*) AS encs, count(*) FILTER (settled AND has_account) AS movable,
+         count(*) FILTER (settled AND NOT has_account) AS blocked,
+         count(*) FILTER (settled IS NOT TRUE) AS remaining
+  FROM judged GROUP BY guar_id)
+SELECT guar_id, (SELECT min(name) FROM employer_mstr m WHERE upper(m.employer_id) = c.guar_id) AS employer,
+       encs, movable, blocked, remaining, encs > {threshold} AS over_before, remaining > {threshold} AS over_after
+FROM counts c
+"""

@@ -251,6 +251,14 @@ def top_employers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return reports.top_employers(Tables.load(spark, root), k)
 
 
+def employer_relief_forecast(
+    spark: SparkSession, root: str, as_of=None, min_age_days: int = 180, threshold: int = 100_000
+) -> DataFrame:
+    """How far a full backfill and reassignment would relieve each employer, against the overload threshold."""
+    db = Tables.load(spark, root)
+    return reports.employer_relief_forecast(db, as_of if as_of is not None else default_as_of(db), min_age_days, threshold)
+
+
 def employer_yearly_load(spark: SparkSession, root: str) -> DataFrame:
     """Visits per employer guarantor and calendar year."""
     return reports.employer_yearly_load(Tables.load(spark, root))

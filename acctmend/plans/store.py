@@ -136,6 +136,16 @@ class BillingStore:
         path = f"{self._plan_dir(seq)}/KIND"
         return self.fs.read_text(path).strip() if self.fs.exists(path) else "accounts"
 
+    def staged_seqs(self) -> list[int]:
+        """Account plans that were staged completely, in order."""
+        return [seq for seq in self.plan_seqs() if self._complete(f"{self._plan_dir(seq)}/plan")]
+
+    def rows_by_plan(self, seqs: list[int], part: str) -> DataFrame:
+        """The rows of several plans' ``part`` ("plan" or "checked") in one scan: ``seq`` and ``reason``."""
+        rows = self.spark.read.schema("reason string").parquet(*[f"{self._plan_dir(seq)}/{part}" for seq in seqs])
+        seq = F.regexp_extract(F.col("_metadata.file_path"), rf"/plans/(\d+)/{part}/[^/]*$", 1).cast("int")
+        return rows.select(seq.alias("seq"), "reason")
+
     def _checked(self, seq: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._plan_dir(seq)}/checked")
 
@@ -287,14 +297,13 @@ def numbers_above_counters(accounts: DataFrame, counters: DataFrame) -> DataFram
 def mark_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> DataFrame:
     """Plan rows with ``reason``: NULL when the row's practice may load, else why not.
 
-    Reasons, first match wins per practice: no_counter (absent or repeated),
-    counter_changed (moved since planning), number_in_use (a new number is held
+    Reasons, first match wins per practice: no_counter, repeated_counter, counter_changed (moved since planning), number_in_use (a new number is held
     by an account of the same practice).  The same number in another practice
     is not a conflict.  A row without ``guar_type`` is rejected by itself
     (no_guar_type), because accounts never lack one.
     """
     current = counter_lookup(counters).select(
-        F.col("counter_type").alias("c_type"), F.col("acc_counter").alias("c_value")
+        F.col("counter_type").alias("c_type"), F.col("acc_counter").alias("c_value"), "counter_rows"
     )
     checked = plan.where(F.col("guar_type").isNotNull()).join(current, counter_key("practice_id") == current.c_type, "left")
     used = numbers_above_counters(accounts, counters).select(
@@ -306,14 +315,14 @@ def mark_plan(plan: DataFrame, accounts: DataFrame, counters: DataFrame) -> Data
         "left",
     )
     problem = (
-        F.when(F.col("acc_counter").isNull() | F.col("c_value").isNull(), F.lit(1))
-        .when(F.col("acc_counter") != F.col("c_value"), F.lit(2))
-        .when(F.col("u_practice_id").isNotNull(), F.lit(3))
+        F.when(F.col("counter_rows") > 1, F.lit(2))
+        .when(F.col("acc_counter").isNull() | F.col("c_value").isNull(), F.lit(1))
+        .when(F.col("acc_counter") != F.col("c_value"), F.lit(3))
+        .when(F.col("u_practice_id").isNotNull(), F.lit(4))
     )
     per_practice = checked.groupBy(F.col("practice_id").alias("r_practice_id")).agg(F.min(problem).alias("code"))
-    reason = (
-        F.when(F.col("code") == 1, "no_counter").when(F.col("code") == 2, "counter_changed").otherwise("number_in_use")
-    )
+    names = F.array(*map(F.lit, ("no_counter", "repeated_counter", "counter_changed", "number_in_use")))
+    reason = F.element_at(names, F.col("code"))
     bad = per_practice.where(F.col("code").isNotNull()).select("r_practice_id", reason.alias("reason"))
     marked = plan.join(bad, plan.practice_id.eqNullSafe(bad.r_practice_id), "left")
     own = F.when(F.col("guar_type").isNull(), "no_guar_type").otherwise(F.col("reason"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,6 +271,45 @@ def stream_missing_account_backfill(
     """
     folder = _state_dir(spark, state, "stream-backfill")
     store = BillingStore(spark, root, folder)
+    return _backfill_visits(store, "stream-batch", gaps.missing_guarantors, as_of, max_files_per_trigger, continuous, interval)
+
+
+def stream_employer_backfill(
+    spark: SparkSession,
+    root: str,
+    employer_ids: Iterable[str] | None = None,
+    as_of=None,
+    state: str | None = None,
+    max_files_per_trigger: int | None = None,
+    continuous: bool = False,
+    interval: str = "1 minute",
+) -> DataFrame:
+    """Create patient accounts for new zero-balance visits billed to overloaded employers, as visits arrive.
+
+    Loads each micro-batch as ``stream_missing_account_backfill`` does, and returns every
+    account appended.  Balances are read at each start.  Give each stream its own ``state``.
+    """
+    folder = _state_dir(spark, state, "stream-employer-backfill")
+    store = BillingStore(spark, root, folder)
+    ids = list(employer_ids) if employer_ids is not None else _saved_employers(spark, folder, store.tables())
+
+    def candidates(db: Tables) -> DataFrame:
+        return gaps.patients_without_account(db, ids)
+
+    return _backfill_visits(store, "employer-stream-batch", candidates, as_of, max_files_per_trigger, continuous, interval)
+
+
+def _backfill_visits(
+    store: BillingStore,
+    label: str,
+    candidates: Callable[[Tables], DataFrame],
+    as_of,
+    max_files_per_trigger: int | None,
+    continuous: bool,
+    interval: str,
+) -> DataFrame:
+    """Load the ``candidates`` of each micro-batch of visits; every account appended."""
+    spark, folder = store.spark, store.state
     settings = f"{folder}/settings.json"
     if store.fs.exists(settings):
         when = dt.datetime.fromisoformat(json.loads(store.fs.read_text(settings))["as_of"])
@@ -279,7 +318,7 @@ def stream_missing_account_backfill(
         store.fs.write_text(settings, json.dumps({"as_of": when.isoformat(sep=" ")}))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kind = f"stream-batch-{batch_id}"
+        kind = f"{label}-{batch_id}"
         marker = f"{folder}/batches/{batch_id:012d}"
         # Batches run in order, so only the latest journal entry can belong to a
         # replayed batch whose marker was not yet written.
@@ -288,13 +327,13 @@ def stream_missing_account_backfill(
             return
 
         def build(db: Tables) -> DataFrame:
-            candidates = gaps.missing_guarantors(db.replace(patient_encounter=batch))
-            return bf.loadable_plan(candidates, db.system_counters, when, limit=None)
+            found = candidates(db.replace(patient_encounter=batch))
+            return bf.loadable_plan(found, db.system_counters, when, limit=None)
 
         store.load(build, kind=kind)
         store.fs.write_text(marker, "done")
 
-    visits = stream_table(spark, root, "patient_encounter", max_files_per_trigger)
-    _run(visits, f"{folder}/checkpoint", sink, continuous, interval, output_mode="append", name="missing_account_backfill")
+    visits = stream_table(spark, store.source_root, "patient_encounter", max_files_per_trigger)
+    _run(visits, f"{folder}/checkpoint", sink, continuous, interval, output_mode="append", name=label.replace("-", "_"))
     appended = store.appended_accounts()
     return appended if appended is not None else spark.createDataFrame([], ACCOUNT_ROW)

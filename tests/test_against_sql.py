@@ -25,6 +25,7 @@ def _sql(text: str, **extra: object) -> str:
 
 
 CASES = {
+    "employer_relief_forecast": (rj.employer_relief_forecast, _sql(reports.EMPLOYER_RELIEF_FORECAST_SQL, threshold=100000)),
     "backfill_missing_preview": (bj.backfill_missing_preview, _sql(bj.MISSING_PLAN_SQL)),
     "backfill_missing_unlimited_preview": (bj.backfill_missing_unlimited_preview, _sql(bj.MISSING_UNLIMITED_PLAN_SQL)),
     "backfill_employer_preview": (bj.backfill_employer_preview, _sql(bj.EMPLOYER_PLAN_SQL)),

@@ -79,7 +79,7 @@ def test_preview_without_counter_shows_null_and_load_rejects(spark):
     assert got == {"0001": (Decimal(100), Decimal(101), 1), "0002": (None, None, 1)}
     accepted, rejected = validate_plan(plan, db.accounts, db.system_counters)
     assert _set(accepted, "practice_id") == [("0001",)]
-    assert _set(rejected, "practice_id", "reason") == [("0002", "no_counter")]
+    assert _set(rejected, "practice_id", "reason") == [("0002", "repeated_counter")]
 
 
 def test_collision_rejects_only_its_own_practice(spark):
