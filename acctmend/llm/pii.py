@@ -6,15 +6,18 @@ does that always stands beside one address.  How strongly is estimated from the
 whole corpus: the information content of a value ``v`` is ``-log2 p(v)``, and
 a term ``t`` gives ``log2(p(t, v) / (p(t) p(v)))`` bits of it.  What stays hidden is
 the difference, ``log2(n(t) / n(t, v))`` with ``n`` documents each.  Terms that
-leave less than ``MAX_HIDDEN_BITS`` in doubt are treated as personal data too.
+leave less than ``MAX_HIDDEN_BITS`` in doubt are treated as personal data too,
+wherever they stand: also far from the value, and in documents without it.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -31,6 +34,8 @@ MAX_HIDDEN_BITS, MIN_SURROUNDINGS = 0.5, 3
 NEAR_WORDS, NEAR_CHARS = 5, 120
 #: Distinct terms that a task counts before it sends them on.
 HELD_TERMS = 500_000
+#: Bits of the table that tells tasks which terms may be revealing; its size does not grow with the corpus.
+SLOTS = 1 << 24
 
 # The forms of the four kinds. An address is looked for from its @ on, a number from its first digit.
 AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -105,6 +110,10 @@ def _find(doc_id, row_key, text) -> dict:
     return {"doc_id": doc_id, "row_key": row_key, "spans": listed, "beside": list(terms_beside(text, spans))}
 
 
+def terms_of(text: str) -> set[str]:
+    return {term.lower() for term in set(TERM.findall(text))}
+
+
 def _count_terms(batches: Batches) -> Batches:
     counts: Counter[str] = Counter()
 
@@ -113,13 +122,50 @@ def _count_terms(batches: Batches) -> Batches:
 
     for batch in batches:
         for text in batch["text"]:
-            counts.update(set(TERM.findall(text.as_py().lower())))
+            counts.update(terms_of(text.as_py()))
             if len(counts) > HELD_TERMS:
                 yield summed()
                 counts = Counter()
     yield summed()
 
 
+def _slots(terms: DataFrame) -> bytes:
+    """A table of ``SLOTS`` bits in which the bit of each term's CRC-32 is set."""
+    slots = terms.select((F.crc32(F.col("term").cast("binary")) % SLOTS).alias("slot"))
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits"))
+    table = np.zeros(SLOTS // 64, "<i8")
+    for word, bits in words.collect():
+        table[word] = bits
+    return table.tobytes()
+
+
+def _places(slots: bytes) -> Callable[[Batches], Batches]:
+    """Every place of the terms whose bit is set, except inside values."""
+
+    def may_reveal(term: str) -> int:
+        slot = zlib.crc32(term.encode()) % SLOTS
+        return slots[slot >> 3] >> (slot & 7) & 1
+
+    def places(text: str) -> Iterator[tuple[str, int, int]]:
+        wanted = set(filter(may_reveal, terms_of(text)))
+        if wanted:
+            taken = bytearray(len(text))
+            for _, start, end in personal_spans(text):
+                taken[start:end] = b"\1" * (end - start)
+            for m in TERM.finditer(text):
+                if m[0].lower() in wanted and not any(taken[m.start() : m.end()]):
+                    yield m[0].lower(), m.start(), m.end()
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for key, text in zip(batch["row_key"], batch["text"]):
+                if found := list(places(text.as_py())):
+                    columns = [pa.array([key.as_py()] * len(found), pa.int64()), *map(pa.array, zip(*found))]
+                    yield pa.RecordBatch.from_arrays(columns, ["row_key", "term", "start", "end"])
+
+    return run
+
+
 def row_key() -> Column:
     """Tells rows apart where ids are null or repeated; equal rows share all their spans anyway."""
     return F.xxhash64("doc_id", "text")
@@ -133,15 +179,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     or empty text has none.
     """
     texts = docs.select("doc_id", row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
-    found = stored(texts.mapInArrow(per_row(_find, FOUND), FOUND_DDL), f"{shared_work_dir(docs.sparkSession, 'personal-data')}/found")
+    work = shared_work_dir(docs.sparkSession, "personal-data")
+    found = stored(texts.mapInArrow(per_row(_find, FOUND), FOUND_DDL), f"{work}/found")
     beside = found.select("row_key", F.explode("beside").alias("b")).select("row_key", "b.*")
     near = beside.groupBy("term", "value").agg(F.count_distinct("row_key").alias("together"), F.count_distinct("around").alias("surroundings"))
     often = near.where(F.col("surroundings") >= MIN_SURROUNDINGS)
     counted = texts.select("text").mapInArrow(_count_terms, "term string, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     hidden = F.log2(F.col("docs") / F.col("together"))
-    revealing = often.join(counted, "term").where(hidden < MAX_HIDDEN_BITS).select("term", "value")
+    revealing = stored(often.join(counted, "term").where(hidden < MAX_HIDDEN_BITS).select("term").distinct(), f"{work}/revealing")
+    places = texts.select("row_key", "text").mapInArrow(_places(_slots(revealing)), "row_key long, term string, start long, end long")
     span = F.struct(F.lit("term").alias("kind"), "start", "end").cast(SPAN_DDL)
-    terms = beside.join(revealing, ["term", "value"]).groupBy("row_key").agg(F.collect_set(span).alias("terms"))
+    terms = places.join(revealing, "term").groupBy("row_key").agg(F.collect_set(span).alias("terms"))
     none = F.array().cast(f"array<{SPAN_DDL}>")
     by_start = lambda spans: F.array_sort(spans, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
     return found.join(terms, "row_key", "left").select("doc_id", "row_key", "spans", by_start(F.coalesce("terms", none)).alias("terms"))

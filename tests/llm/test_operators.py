@@ -151,6 +151,13 @@ def test_personal_data_and_terms_that_reveal_it(spark, docs, empty):
     rows += [(9, "a b c d e f g h i j k l at from")]
     cleaned = pii.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     assert dict(map(tuple, cleaned.collect()))[0] == "a [term] b [email] c"
+    # The same invented name far from the address, and in a document without it.
+    far = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, f"{a} zorblax {b} zor@mail.example.com {c} {far} Zorblax") for i, (a, b, c) in enumerate(["abc", "def", "ghi", "jkl"])]
+    rows += [(8, "m Zorblax n"), *((i, far) for i in range(10, 20))]
+    cleaned = dict(map(tuple, pii.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert cleaned[0] == f"a [term] b [email] c {far} [term]"
+    assert cleaned[8] == "m [term] n"
     assert pii.without_personal_data(docs).count() == docs.count()
     assert pii.find_personal_data(empty).count() == 0
 
