@@ -2,7 +2,7 @@
 
 E-mail and IP addresses, card numbers and phone numbers are found by their
 form.  A term can reveal such a value without containing it, as a name
-does that always stands beside one address.  How strongly is estimated from the
+does that always comes with one address.  How strongly is estimated from the
 whole corpus: the information content of a value ``v`` is ``-log2 p(v)``, and
 a term ``t`` gives ``log2(p(t, v) / (p(t) p(v)))`` bits of it.  What stays hidden is
 the difference, ``log2(n(t) / n(t, v))`` with ``n`` documents each.  Terms that
@@ -28,10 +28,10 @@ from acctmend.llm.text import Batches, per_row, stored
 from acctmend.sources.fs import shared_work_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: A term must leave less than this in doubt, in this many different surroundings of the value.
-MAX_HIDDEN_BITS, MIN_SURROUNDINGS = 0.5, 3
-#: Words on either side of a value that are looked at, and the characters they are looked for in.
-NEAR_WORDS, NEAR_CHARS = 5, 120
+#: A term must leave less than this in doubt, and share this many documents with the value.
+MAX_HIDDEN_BITS, MIN_DOCUMENTS = 0.5, 3
+#: The commonest terms, whose document counts every task gets, so that they are not dealt out by term.
+COMMON_TERMS = 20_000
 #: Distinct terms that a task counts before it sends them on.
 HELD_TERMS = 500_000
 #: Bits of the table that tells tasks which terms may be revealing; its size does not grow with the corpus.
@@ -84,34 +84,27 @@ def personal_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def terms_beside(text: str, spans: list[Span]) -> Iterator[dict]:
-    """The terms next to each value, with hashes of the value and of what stands around it."""
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind == "email" else OTHERS.sub(".", text[start:end])
-        before = [m for m in TERM.finditer(text, max(0, start - NEAR_CHARS), start)][-NEAR_WORDS:]
-        after = [m for m in TERM.finditer(text, end, end + NEAR_CHARS)][:NEAR_WORDS]
-        around = xxhash.xxh64_intdigest(" ".join(m[0] for m in before + after)) >> 1
-        value_key = xxhash.xxh64_intdigest(f"{kind} {value}") >> 1
-        for m in before + after:
-            if not any(a < m.end() and m.start() < b for _, a, b in spans):
-                yield {"term": m[0].lower(), "start": m.start(), "end": m.end(), "value": value_key, "around": around}
+def value_keys(text: str, spans: list[Span]) -> set[int]:
+    """A hash of each distinct value."""
+    values = ((kind, text[a:b].lower() if kind == "email" else OTHERS.sub(".", text[a:b])) for kind, a, b in spans)
+    return {xxhash.xxh64_intdigest(f"{kind} {value}") >> 1 for kind, value in values}
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_BESIDE = pa.struct([("term", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.int64()), ("around", pa.int64())])
-FOUND = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("spans", pa.list_(_SPAN)), ("beside", pa.list_(_BESIDE))])
+FOUND = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("spans", pa.list_(_SPAN)), ("values", pa.list_(pa.int64())), ("terms", pa.list_(pa.string()))])
 SPAN_DDL = "struct<kind:string,start:long,end:long>"
-FOUND_DDL = f"doc_id long, row_key long, spans array<{SPAN_DDL}>, beside array<struct<term:string,start:long,end:long,value:long,around:long>>"
+FOUND_DDL = f"doc_id long, row_key long, spans array<{SPAN_DDL}>, values array<long>, terms array<string>"
+
+
+def terms_of(text: str) -> set[str]:
+    return {term.lower() for term in set(TERM.findall(text))}
 
 
 def _find(doc_id, row_key, text) -> dict:
+    """The spans of a text and, if it has any, its distinct values and terms."""
     spans = personal_spans(text)
     listed = [dict(zip(("kind", "start", "end"), s)) for s in spans]
-    return {"doc_id": doc_id, "row_key": row_key, "spans": listed, "beside": list(terms_beside(text, spans))}
-
-
-def terms_of(text: str) -> set[str]:
-    return {term.lower() for term in set(TERM.findall(text))}
+    return {"doc_id": doc_id, "row_key": row_key, "spans": listed, "values": list(value_keys(text, spans)), "terms": list(terms_of(text)) if spans else []}
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -158,10 +151,11 @@ def _places(slots: bytes) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
+            found: list[tuple] = []
             for key, text in zip(batch["row_key"], batch["text"]):
-                if found := list(places(text.as_py())):
-                    columns = [pa.array([key.as_py()] * len(found), pa.int64()), *map(pa.array, zip(*found))]
-                    yield pa.RecordBatch.from_arrays(columns, ["row_key", "term", "start", "end"])
+                found += [(key.as_py(), *place) for place in places(text.as_py())]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["row_key", "term", "start", "end"])
 
     return run
 
@@ -171,6 +165,27 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def revealing_terms(found: DataFrame, counted: DataFrame) -> DataFrame:
+    """The terms (``term``) that leave less than ``MAX_HIDDEN_BITS`` of some value in doubt.
+
+    ``found`` has the ``values`` and ``terms`` of each document, ``counted`` the number of
+    documents (``docs``) of each term.  A term shares at most all documents of a value, so
+    those in too many documents for that are dropped before pairs are counted.
+    """
+    often = found.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("docs")).where(F.col("docs") >= MIN_DOCUMENTS)
+    valued = found.select("row_key", F.explode("values").alias("value")).join(often, "value")
+    held = valued.groupBy("row_key").agg(F.collect_set(F.struct("value", "docs")).alias("held"))
+    reveals = lambda docs, together: F.log2(docs / together) < MAX_HIDDEN_BITS
+    within_reach = lambda docs: F.filter("held", lambda v: reveals(docs, v["docs"]))
+
+    terms = found.select("row_key", "terms").join(held, "row_key").select(F.explode("terms").alias("term"), "held")
+    common = counted.orderBy(F.desc("docs")).limit(COMMON_TERMS)
+    rare = terms.join(F.broadcast(common), "term", "left").select("term", within_reach(F.coalesce("docs", F.lit(1))).alias("held")).where(F.size("held") > 0)
+    pairs = rare.join(counted, "term").select("term", "docs", F.explode(within_reach(F.col("docs"))).alias("v"))
+    shared = pairs.groupBy("term", "docs", "v.value").agg(F.count("*").alias("together"))
+    return shared.where((F.col("together") >= MIN_DOCUMENTS) & reveals(F.col("docs"), F.col("together"))).select("term").distinct()
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Values and revealing terms of every text: ``doc_id``, ``row_key``, ``spans``, ``terms``.
 
@@ -180,19 +195,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
     work = shared_work_dir(docs.sparkSession, "personal-data")
-    found = stored(texts.mapInArrow(per_row(_find, FOUND), FOUND_DDL), f"{work}/found")
-    beside = found.select("row_key", F.explode("beside").alias("b")).select("row_key", "b.*")
-    near = beside.groupBy("term", "value").agg(F.count_distinct("row_key").alias("together"), F.count_distinct("around").alias("surroundings"))
-    often = near.where(F.col("surroundings") >= MIN_SURROUNDINGS)
+    found = stored(texts.mapInArrow(per_row(_find, FOUND, rows=200), FOUND_DDL), f"{work}/found")
     counted = texts.select("text").mapInArrow(_count_terms, "term string, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
-    hidden = F.log2(F.col("docs") / F.col("together"))
-    revealing = stored(often.join(counted, "term").where(hidden < MAX_HIDDEN_BITS).select("term").distinct(), f"{work}/revealing")
+    counted = stored(counted.where(F.col("docs") >= MIN_DOCUMENTS), f"{work}/counted")
+    revealing = stored(revealing_terms(found, counted), f"{work}/revealing")
     places = texts.select("row_key", "text").mapInArrow(_places(_slots(revealing)), "row_key long, term string, start long, end long")
     span = F.struct(F.lit("term").alias("kind"), "start", "end").cast(SPAN_DDL)
     terms = places.join(revealing, "term").groupBy("row_key").agg(F.collect_set(span).alias("terms"))
     none = F.array().cast(f"array<{SPAN_DDL}>")
     by_start = lambda spans: F.array_sort(spans, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
-    return found.join(terms, "row_key", "left").select("doc_id", "row_key", "spans", by_start(F.coalesce("terms", none)).alias("terms"))
+    return found.drop("terms").join(terms, "row_key", "left").select("doc_id", "row_key", "spans", by_start(F.coalesce("terms", none)).alias("terms"))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:

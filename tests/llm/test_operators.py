@@ -158,6 +158,15 @@ def test_personal_data_and_terms_that_reveal_it(spark, docs, empty):
     cleaned = dict(map(tuple, pii.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
     assert cleaned[0] == f"a [term] b [email] c {far} [term]"
     assert cleaned[8] == "m [term] n"
+    # An invented contact line, copied unchanged, with the name nine words from the address.
+    title = "head of sales for the whole northern region"
+    rows = [(i, f"Quorvex {title} quo@mail.example.com") for i in range(4)] + [(i, title) for i in range(4, 9)]
+    cleaned = dict(map(tuple, pii.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert [cleaned[i] for i in range(9)] == [f"[term] {title} [email]"] * 4 + [title] * 5
+    # Rows that are equal in id and text count as often as they stand there.
+    rows = [(None, f"Quorvex {title} quo@mail.example.com")] * 4 + [(None, title)] * 5
+    cleaned = pii.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(r["text"] for r in cleaned.collect()) == {f"[term] {title} [email]": 4, title: 5}
     assert pii.without_personal_data(docs).count() == docs.count()
     assert pii.find_personal_data(empty).count() == 0
 
