@@ -21,10 +21,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctmend.llm.text import Batches, per_row, stored
+from acctmend.llm.text import Batches, per_row, row_key, stored
 from acctmend.sources.fs import shared_work_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -160,11 +160,6 @@ def _places(slots: bytes) -> Callable[[Batches], Batches]:
     return run
 
 
-def row_key() -> Column:
-    """Tells rows apart where ids are null or repeated; equal rows share all their spans anyway."""
-    return F.xxhash64("doc_id", "text")
-
-
 def revealing_terms(found: DataFrame, counted: DataFrame) -> DataFrame:
     """The terms (``term``) that leave less than ``MAX_HIDDEN_BITS`` of some value in doubt.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.llm.graph import components
-from acctmend.llm.text import stored, utf8
+from acctmend.llm.text import row_key, stored, utf8
 from acctmend.sources.fs import shared_work_dir
 
 SHINGLE = 3
@@ -93,11 +93,13 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """The documents without near copies: the one with the smallest id of each group stays.
+    """The documents without near copies: the row with the smallest id of each group stays.
 
-    Rows without an id stay unless they repeat a text; repeated rows of one id become one.
+    Rows are told apart by id and text, so ids may be repeated or null; a row without an
+    id stays only if no row of its group has one.
     """
-    others = near_copies(docs, shingle).where("doc_id <> component_id").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    left = docs.join(others, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
-    return left.dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key().alias("key"))
+    groups = near_copies(docs.select(row.alias("doc_id"), "text"), shingle)
+    others = groups.where("doc_id.key <> component_id.key").select(F.col("doc_id.key").alias("_key")).distinct()
+    left = docs.withColumn("_key", row_key()).join(others, "_key", "left_anti")
+    return left.dropDuplicates(["_key"]).select(*docs.columns)

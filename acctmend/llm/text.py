@@ -24,6 +24,11 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def row_key() -> Column:
+    """Tells rows apart where ids are null or repeated; rows equal in id and text share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to a fold, by the CRC-32 of its id as text."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")

@@ -143,6 +143,14 @@ def test_near_copies_equal_brute_force(spark, docs, empty):
     assert simhash.one_per_group(docs).columns == docs.columns
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, c.upper()), (1, b), (4, None), (None, "")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert set(map(tuple, kept.collect())) == {(1, a), (1, b), (3, c.upper()), (4, None)}
+    assert kept.count() == 4
+
+
 def test_personal_data_and_terms_that_reveal_it(spark, docs, empty):
     found = {text[a:b]: kind for text in TEXTS if text for kind, a, b in pii.personal_spans(text)}
     assert found == {"ann@mail.example.com": "email", "+1 (555) 555-0100": "phone", "10.0.0.3": "ip", "4111 1111 1111 1111": "card"}
