@@ -74,6 +74,17 @@ def test_token_totals_follow_signed_batches_and_ignore_repeats(spark, docs):
     assert total()[0] == n - 1
 
 
+def test_token_totals_of_a_table_pass_through_all_kinds_of_batches(spark, small, monkeypatch):
+    sent, commit = [], token_counts.commit
+    monkeypatch.setattr(token_counts, "commit", lambda *args: sent.append((args[2], commit(*args))))
+    found = queries.token_totals(spark, small)
+    ledger = token_counts.count_tokens(spark.read.parquet(f"{small}/documents.parquet"), tokenizer_text(), queries.TOKENIZER)
+    sums = [F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_chars").alias("n_chars")]
+    assert listed(found) == listed(ledger.groupBy(*token_counts.GROUP).agg(*sums))
+    loads = [(f"load-{k}", True) for k in range(queries.LOADS)]
+    assert sent == [*loads, ("load-0", False), ("withdraw-0", True), ("reload-0", True)]
+
+
 @pytest.mark.parametrize("limits", [(64, 3, 64), (64, 8, 20)])
 def test_packing_places_every_id_once_within_all_limits(spark, limits):
     rows = [(i, "word " * n) for i, n in enumerate([0, 1, 2, 3, 200, 63, 64, 65, 5, 5, 5, 5])]
