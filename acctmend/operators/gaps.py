@@ -126,17 +126,17 @@ WHERE NOT EXISTS (
 
 
 def settled_visit_filter(
-    employer_ids: Iterable[str], practice_id: str, as_of: str | dt.datetime, min_age_days: int = 180
+    employer_ids: Iterable[str], practice_id: str | None, as_of: str | dt.datetime, min_age_days: int = 180
 ) -> Column:
     """Row test for settled-visit candidates: practice, History, employer-billed, billed before the cutoff.
 
     The cutoff is ``as_of`` minus ``min_age_days`` days, keeping the time of day;
-    older means strictly before it.  Every test is on a stored column, so it
-    reaches the Parquet scan.
+    older means strictly before it.  ``None`` stands for every practice.  All tests
+    but that of the employer, whose ids may differ in case, reach the Parquet scan.
     """
     cutoff = to_timestamp_value(as_of) - dt.timedelta(days=min_age_days)
     return (
-        (F.col("practice_id") == practice_id)
+        (F.lit(True) if practice_id is None else F.col("practice_id") == practice_id)
         & (F.col("enc_status") == "H")
         & (F.col("billable_timestamp") < as_of_literal(cutoff))
         & employer_filter(employer_ids)
@@ -146,11 +146,11 @@ def settled_visit_filter(
 def settled_visits(
     db: Tables,
     employer_ids: Iterable[str],
-    practice_id: str,
+    practice_id: str | None,
     as_of: str | dt.datetime,
     min_age_days: int = 180,
 ) -> DataFrame:
-    """Old, fully paid History visits of one practice billed to the employers.
+    """Old, fully paid History visits of one practice (or all) billed to the employers.
 
     Rows passing ``settled_visit_filter`` with a zero balance.  Columns: enc_id,
     practice_id, enc_nbr, person_id (upper case ids).
@@ -168,7 +168,7 @@ def settled_visits(
 def settled_encounters(
     db: Tables,
     employer_ids: Iterable[str],
-    practice_id: str = "0001",
+    practice_id: str | None = "0001",
     *,
     as_of: str | dt.datetime,
     min_age_days: int = 180,

@@ -9,6 +9,11 @@ from acctmend.functions import guid_sort_key, norm_guid
 from acctmend.operators.numbering import in_ranges, number_rows
 
 
+def billed_to_patient(visits: DataFrame) -> DataFrame:
+    """The visits with their patient as guarantor, and guar_type 'P'."""
+    return visits.withColumns({"guar_id": F.col("person_id"), "guar_type": F.lit("P")})
+
+
 def reassigned_encounters(encounters: DataFrame, settled: DataFrame, candidates: Column | None = None) -> DataFrame:
     """Next state of the visit table: settled visits with an account move to the patient.
 

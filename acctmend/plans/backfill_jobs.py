@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from collections.abc import Iterable
 
@@ -206,37 +205,34 @@ def drain_backfill_batches(
         raise ValueError(f"unknown backfill mode {mode!r}; expected one of {bf.MODES}")
     store = _store(spark, root, state, f"{mode}-drain")
     kind = f"{mode}-drain"
-    settings = store.note(f"{mode}_drain_settings")
-    saved = json.loads(store.fs.read_text(settings)) if store.fs.exists(settings) else {}
-    if not saved:
+
+    def settings() -> dict:
         db = store.tables()
         when, ids = _resolve(db, as_of, employer_ids, mode == "employer")
         path = store.note(f"work/{kind}-{uuid.uuid4().hex[:12]}")
         found = bf.candidates_for(db, mode, ids).where(F.col("guar_type").isNotNull())
-        candidates = bf.stored_candidates(found, path=path)
-        plan = bf.number_stored(candidates, db.system_counters, when, None)
-        saved = {
+        plan = bf.number_stored(bf.stored_candidates(found, path=path), db.system_counters, when, None)
+        return {
             "as_of": dt.datetime.fromisoformat(str(when)).isoformat(sep=" "),
             "candidates": path,
             "excluded": rejected_practices(db, plan),
-            "first_plan": store.next_seq(),
         }
-        store.fs.write_text(settings, json.dumps(saved))
+
+    saved = store.job_settings(kind, settings)
     when = dt.datetime.fromisoformat(saved["as_of"])
     candidates = spark.read.parquet(saved["candidates"])
     candidates = candidates.where(F.col("practice_id").isNotNull() & ~F.col("practice_id").isin(saved["excluded"]))
 
     def next_batch(db: Tables) -> DataFrame:
-        rounds = [seq for seq in store.plan_seqs() if seq >= saved["first_plan"] and store.plan_kind(seq) == kind]
-        left = candidates
-        if rounds:
-            last = store.staged_plan(rounds[-1]).agg(F.max(guid_sort_key("guar_id"))).first()[0]
+        left, last_round = candidates, store.latest(kind)
+        if last_round > saved["after"]:
+            last = store.staged_plan(last_round).agg(F.max(guid_sort_key("guar_id"))).first()[0]
             left = candidates.where(F.col("_guid_key") > last)
         return bf.number_stored(left, db.system_counters, when, k)
 
     while store.load(next_batch, kind=kind) is not None:
         pass
-    store.fs.write_text(settings, "{}")  # finished: the next drain on this state takes its own parameters
+    store.end_job(kind)  # the next drain on this state takes its own parameters
     appended = store.appended_accounts()
     return appended if appended is not None else empty_accounts(spark)
 
@@ -382,7 +378,7 @@ def backfill_blocked_patients(
     accepted = store.load(build, kind=BLOCKED_PATIENTS)
     if accepted is None:
         return spark.createDataFrame([], "iteration int, person_id string, new_acct string, new_acct_nbr decimal(12,0)")
-    return spark.read.parquet(store.note(f"plans/{store.plan_seqs()[-1]:06d}/audit_log"))
+    return store.side_table(store.latest(BLOCKED_PATIENTS), "audit_log")
 
 
 # ----- reference SQL of the load jobs -----------------------------------------

@@ -2,8 +2,8 @@
 
 They keep their output in a ``BillingStore`` (see ``plans.store``): each run
 opens a journal entry, writes every output into folders named by it, and marks
-it done last.  A rerun of an unfinished entry recomputes from the state before
-it and overwrites the same folders, so an interrupted run leaves no half state.
+it done last, which is when the tables change.  A rerun of an unfinished entry
+does all of it again, so an interrupted run leaves no half state.
 """
 
 from __future__ import annotations
@@ -20,16 +20,14 @@ from acctmend.plans.backfill_jobs import EMPLOYER_UNLIMITED_PLAN_SQL, _accepted_
 from acctmend.plans.store import BillingStore
 
 
-def _journal(store: BillingStore, kind: str) -> int:
-    seq = store.unfinished(kind)
-    return seq if seq is not None else store.begin(kind)
+REASSIGNMENT = "reassign"
 
 
 def repair_counters_by_day(spark: SparkSession, root: str, as_of=None, state: str | None = None) -> DataFrame:
     """Write counters where each practice's counter is its highest number created on the as_of date."""
     store = _store(spark, root, state, "repair-counters")
-    seq = _journal(store, "repair_counters")
-    db = store.tables(before=seq)
+    seq = store.entry("repair_counters")
+    db = store.tables()
     when, _ = _resolve(db, as_of, None, False)
     out = store.write_counters(seq, ctr.repair_counters_by_day(db.accounts, db.system_counters, when))
     store.mark_done(seq)
@@ -41,8 +39,8 @@ def resync_practice_counter(
 ) -> DataFrame:
     """Write counters where one practice's counter equals its highest existing account number."""
     store = _store(spark, root, state, "resync-counter")
-    seq = _journal(store, "resync_counter")
-    db = store.tables(before=seq)
+    seq = store.entry("resync_counter")
+    db = store.tables()
     out = store.write_counters(seq, ctr.resync_counter(db.accounts, db.system_counters, practice_id))
     store.mark_done(seq)
     return out
@@ -51,22 +49,21 @@ def resync_practice_counter(
 def reassign_on_store(
     store: BillingStore,
     employer_ids: Iterable[str] | None,
-    practice_id: str,
+    practice_id: str | None,
     as_of,
     min_age_days: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Back up the visits to move, write the next visit table, list the blocked visits.
+    """Back up the visits to move, put the moved ones in their place, list the blocked visits.
 
+    Only the moved visits are written.  ``practice_id=None`` moves visits of every practice.
     Returns (blocked visits from the state before the change, backup of the
     changed rows as they were).  Both are read back from what was written.
     """
-    seq = _journal(store, "reassign")
-    db = store.tables(before=seq)
+    seq = store.entry(REASSIGNMENT)
+    db = store.tables()
     when, ids = _resolve(db, as_of, employer_ids, True)
     settled = gaps.settled_encounters(db, ids, practice_id, as_of=when, min_age_days=min_age_days)
-    settled_path = store.note(f"plans/{seq:06d}/settled")
-    settled.write.mode("overwrite").parquet(settled_path)
-    settled = store.spark.read.parquet(settled_path)
+    settled = store.write_side_table(seq, "settled", settled)
 
     # Only rows passing the settled-visit test can move; the rest of the table is never shuffled.
     slice_ = gaps.settled_visit_filter(ids, practice_id, when, min_age_days)
@@ -74,7 +71,8 @@ def reassign_on_store(
     changed = db.patient_encounter.where(slice_).join(movable, norm_guid("enc_id") == movable._id, "left_semi")
     backup = store.write_side_table(seq, "backup", changed)
     blocked = store.write_side_table(seq, "blocked", gaps.blocked_encounters(settled))
-    store.write_encounters(seq, reassign.reassigned_encounters(db.patient_encounter, settled, candidates=slice_))
+    if not backup.isEmpty():
+        store.change_rows(seq, "patient_encounter", reassign.billed_to_patient(backup))
     store.mark_done(seq)
     return blocked.select("enc_id", "practice_id", "enc_nbr", "acct_nbr"), backup
 

@@ -58,10 +58,29 @@ class Fs:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def list_files(self, path: str) -> list[str]:
+        """Names of the files of ``path`` (empty when it does not exist)."""
+        fs, p = self._fs_path(path)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
     def mkdirs(self, path: str) -> None:
         fs, p = self._fs_path(path)
         fs.mkdirs(p)
 
+    def write_once(self, path: str, text: str) -> None:
+        """Writes a file that readers see whole or not at all; fails if it is there already."""
+        draft = f"{path}.{uuid.uuid4().hex[:12]}"
+        self.write_text(draft, text)
+        fs, p = self._fs_path(path)
+        if fs.exists(p) or not fs.rename(self._fs_path(draft)[1], p):
+            raise FileExistsError(f"{path} was written by another job")
+
+    def remove_file(self, path: str) -> None:
+        fs, p = self._fs_path(path)
+        fs.delete(p, False)
+
 
 def shared_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run, under the cluster's shared checkpoint folder.

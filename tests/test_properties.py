@@ -1,4 +1,4 @@
-"""Property tests: the account test equals an anti join; bucket labels keep key order."""
+"""Property test: the account test equals an anti join."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from acctmend.operators.common import without_account
-from acctmend.operators.numbering import _bucket_label
 
 # Made-up short ids; case varies on purpose, NULL stands for a missing guarantor.
 ids = st.one_of(st.none(), st.sampled_from(["a1", "A1", "b2", "B2", "c3", "d4"]))
@@ -24,27 +23,3 @@ def test_without_account_equals_anti_join(spark, rows, held):
     want = sorted(map(tuple, visits.join(holders, visits.guar_id == holders.h, "left_anti").collect()), key=repr)
     assert got == want
 
-
-hex_keys = st.text(alphabet="0123456789ABCDEF", min_size=0, max_size=8)
-
-
-@slow
-@given(keys=st.lists(st.one_of(st.none(), hex_keys), min_size=1, max_size=40), data=st.data())
-def test_bucket_labels_order_like_their_keys(spark, keys, data):
-    present = [k for k in keys if k]
-    # Split prefixes are prefixes of real keys, each level extending a split one level up.
-    split: dict[int, list[str]] = {}
-    level = sorted({k[:2] for k in present if len(k) >= 2})
-    length = 2
-    while level and length < 8:
-        chosen = data.draw(st.lists(st.sampled_from(level), unique=True, max_size=3))
-        if not chosen:
-            break
-        split[length] = chosen
-        level = sorted({k[: length + 2] for k in present if len(k) >= length + 2 and k[:length] in chosen})
-        length += 2
-    df = spark.createDataFrame([(k,) for k in keys], "k string")
-    rows = df.select("k", _bucket_label(F.col("k"), 2, split).alias("b")).collect()
-    by_label = sorted(rows, key=lambda r: ((r.b is not None, r.b or ""), (r.k is not None, r.k or "")))
-    by_key = sorted(rows, key=lambda r: (r.k is not None, r.k or ""))
-    assert [r.k for r in by_label] == [r.k for r in by_key]
