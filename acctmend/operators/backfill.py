@@ -23,7 +23,7 @@ from acctmend.functions import (
 )
 from acctmend.operators import gaps
 from acctmend.operators.common import counter_key
-from acctmend.operators.numbering import in_ranges, number_rows, take_batch
+from acctmend.operators.numbering import RANGE, in_drawn_ranges, in_ranges, number_rows, take_batch
 from acctmend.sources import Tables
 from acctmend.sources.schemas import ACCOUNT_COLUMNS, PLAN_COLUMNS
 
@@ -102,17 +102,11 @@ def stored_candidates(candidates: DataFrame, keep_site: bool = False, path: str
     return in_ranges(candidates.withColumn("_guid_key", guid_sort_key("guar_id")), _order(keep_site), path)
 
 
-def number_stored(
-    stored: DataFrame,
-    counters: DataFrame,
-    as_of: str | dt.datetime,
-    limit: int | None,
-    keep_site: bool = False,
-    random_ids: bool = False,
+def _numbered(
+    batch: DataFrame, counters: DataFrame, as_of: str | dt.datetime, keep_site: bool, random_ids: bool = False
 ) -> DataFrame:
-    """``number_plan`` for all or some of the rows of ``stored_candidates``."""
-    order = _order(keep_site)
-    numbered = number_rows(take_batch(stored, order, limit), ["practice_id"], order)
+    """Number the rows of a batch, dealt into ranges, per practice, and add the defaults."""
+    numbered = number_rows(batch, ["practice_id"], _order(keep_site))
     ctr = counter_lookup(counters).select("counter_type", "acc_counter")
     # The counter table holds a few rows per practice; let the planner's size check pick the join.
     joined = numbered.join(ctr, counter_key("practice_id") == ctr.counter_type, "left")
@@ -120,6 +114,13 @@ def number_stored(
     return with_account_defaults(joined, as_of, keep_site=keep_site, random_ids=random_ids)
 
 
+def number_stored(
+    stored: DataFrame, counters: DataFrame, as_of: str | dt.datetime, limit: int | None, keep_site: bool = False
+) -> DataFrame:
+    """``number_plan`` for all or some of the rows of ``stored_candidates``."""
+    return _numbered(take_batch(stored, _order(keep_site), limit), counters, as_of, keep_site)
+
+
 def number_plan(
     candidates: DataFrame,
     counters: DataFrame,
@@ -134,9 +135,18 @@ def number_plan(
     The batch keeps the first ``limit`` candidates by (GUID order, practice_id,
     guar_type); ``rn`` counts from 1 per practice in the same order, with ``keep_site``
     also by site and enterprise; ``acct_nbr`` = counter + rn, NULL when the practice
-    has no single counter.
+    has no single counter.  Writes nothing: a limited batch is each task's first
+    ``limit`` rows merged, and the whole backlog is numbered in ranges of drawn keys.
     """
-    return number_stored(stored_candidates(candidates, keep_site), counters, as_of, limit, keep_site, random_ids)
+    keyed = candidates.withColumn("_guid_key", guid_sort_key("guar_id"))
+    if limit is None:
+        batch = in_drawn_ranges(keyed, "_guid_key")
+    elif limit < 0:
+        raise ValueError("limit must be non-negative")
+    else:
+        first = keyed.orderBy(*[c.asc_nulls_first() for c in _order(keep_site)]).limit(limit)
+        batch = first.withColumn(RANGE, F.lit(0))
+    return _numbered(batch, counters, as_of, keep_site, random_ids)
 
 
 def loadable_plan(

@@ -2,7 +2,7 @@
 
 A plain ``row_number() OVER (PARTITION BY practice_id ORDER BY ...)`` sends a
 whole practice to one task, and one practice may hold a third of all rows.
-The functions here compute the same numbers in parallel, in one way for every size:
+The functions here compute the same numbers in parallel.  A load does it in this way:
 
 1. ``in_ranges`` deals the rows into ranges of their order, as Spark's own sort
    does from a sample of the keys, and stores them with the number of their range;
@@ -10,7 +10,9 @@ The functions here compute the same numbers in parallel, in one way for every si
 3. rows are numbered within their range and the offset is added.
 
 Storing fixes the ranges, so counting and numbering agree even when an executor is
-lost, and whatever computed the rows runs once.
+lost.  What computes the rows runs twice in its last stage, which Spark samples first.
+
+A preview must write nothing, so ``in_drawn_ranges`` fixes the bounds of the ranges instead.
 """
 
 from __future__ import annotations
@@ -38,6 +40,18 @@ def in_ranges(df: DataFrame, order_cols: Sequence[Column], path: str | None = No
     return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
+def in_drawn_ranges(df: DataFrame, key: str, ranges: int = 64) -> DataFrame:
+    """The rows, lazily, with the number of their range of the text column ``key`` in ``_range``.
+
+    The bounds are keys drawn by their hash, one for each of ``ranges`` equal shares of the
+    hashes, so ranges have much the same size whatever the keys look like.  NULLs come first.
+    """
+    share = F.pmod(F.xxhash64(F.lit("share"), key), F.lit(ranges))
+    drawn = df.where(F.col(key).isNotNull()).groupBy(share).agg(F.max_by(key, F.xxhash64(key)).alias("bound"))
+    bounds = F.array(*[F.lit(r.bound) for r in drawn.select("bound").distinct().collect()]).cast("array<string>")
+    return df.withColumn(RANGE, F.size(F.filter(bounds, lambda bound: bound <= F.col(key))))
+
+
 def _with_offsets(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Adds ``_before``: how many rows of the same partition lie in earlier ranges."""
     keys = [*parts, RANGE]

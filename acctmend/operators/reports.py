@@ -97,7 +97,10 @@ def top_employers_by_location(db: Tables, k: int = 100) -> DataFrame:
     """
     load = employer_load(db)
     locations = db.location_mstr.select(norm_guid("location_id").alias("n_location_id"), F.col("location_name").alias("center"))
-    numbers = db.accounts.groupBy(
+    # Only employers' accounts are grouped: a few of all accounts.
+    employers = db.patient_encounter.where(F.col("guar_type") == "E").select(norm_guid("guar_id").alias("_employer")).distinct()
+    theirs = db.accounts.join(employers, norm_guid("guar_id") == employers._employer, "left_semi")
+    numbers = theirs.groupBy(
         F.col("practice_id").alias("a_practice_id"), norm_guid("guar_id").alias("a_guar_id")
     ).agg(F.min("acct_nbr").alias("acct_nbr"))
     named = (

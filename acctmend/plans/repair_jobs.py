@@ -8,6 +8,7 @@ does all of it again, so an interrupted run leaves no half state.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,27 @@ from acctmend.operators import counters as ctr
 from acctmend.operators import gaps, reassign
 from acctmend.plans.backfill_jobs import EMPLOYER_UNLIMITED_PLAN_SQL, _accepted_sql, _resolve, _store, load_backfill
 from acctmend.plans.store import BillingStore
+from acctmend.sources import Tables
 
 
 REASSIGNMENT = "reassign"
 
 
+def latest_visit(db: Tables) -> dt.datetime | None:
+    """When the latest visit was created: the clock of jobs that look at visits alone."""
+    return db.patient_encounter.agg(F.max("create_timestamp")).first()[0]
+
+
 def repair_counters_by_day(spark: SparkSession, root: str, as_of=None, state: str | None = None) -> DataFrame:
     """Write counters where each practice's counter is its highest number created on the as_of date."""
     store = _store(spark, root, state, "repair-counters")
-    seq = store.entry("repair_counters")
-    db = store.tables()
-    when, _ = _resolve(db, as_of, None, False)
-    out = store.write_counters(seq, ctr.repair_counters_by_day(db.accounts, db.system_counters, when))
-    store.mark_done(seq)
-    return out
+
+    def work(seq: int, chosen: dict) -> None:
+        db = store.tables()
+        store.write_counters(seq, ctr.repair_counters_by_day(db.accounts, db.system_counters, chosen["as_of"]))
+
+    store.run("repair_counters", lambda: {"as_of": str(_resolve(store.tables(), as_of, None, False)[0])}, work)
+    return store.tables().system_counters
 
 
 def resync_practice_counter(
@@ -39,11 +47,13 @@ def resync_practice_counter(
 ) -> DataFrame:
     """Write counters where one practice's counter equals its highest existing account number."""
     store = _store(spark, root, state, "resync-counter")
-    seq = store.entry("resync_counter")
-    db = store.tables()
-    out = store.write_counters(seq, ctr.resync_counter(db.accounts, db.system_counters, practice_id))
-    store.mark_done(seq)
-    return out
+
+    def work(seq: int, chosen: dict) -> None:
+        db = store.tables()
+        store.write_counters(seq, ctr.resync_counter(db.accounts, db.system_counters, chosen["practice_id"]))
+
+    store.run("resync_counter", lambda: {"practice_id": practice_id}, work)
+    return store.tables().system_counters
 
 
 def reassign_on_store(
@@ -52,44 +62,47 @@ def reassign_on_store(
     practice_id: str | None,
     as_of,
     min_age_days: int,
-) -> tuple[DataFrame, DataFrame]:
+) -> int:
     """Back up the visits to move, put the moved ones in their place, list the blocked visits.
 
     Only the moved visits are written.  ``practice_id=None`` moves visits of every practice.
-    Returns (blocked visits from the state before the change, backup of the
-    changed rows as they were).  Both are read back from what was written.
+    Returns the journal entry, whose side tables are ``backup``, the changed visits as they
+    were, and ``blocked``, the blocked visits from the state before the change.
     """
-    seq = store.entry(REASSIGNMENT)
-    db = store.tables()
-    when, ids = _resolve(db, as_of, employer_ids, True)
-    settled = gaps.settled_encounters(db, ids, practice_id, as_of=when, min_age_days=min_age_days)
-    settled = store.write_side_table(seq, "settled", settled)
-
-    # Only rows passing the settled-visit test can move; the rest of the table is never shuffled.
-    slice_ = gaps.settled_visit_filter(ids, practice_id, when, min_age_days)
-    movable = settled.where(F.col("acct_nbr").isNotNull()).select(F.col("enc_id").alias("_id")).distinct()
-    changed = db.patient_encounter.where(slice_).join(movable, norm_guid("enc_id") == movable._id, "left_semi")
-    backup = store.write_side_table(seq, "backup", changed)
-    blocked = store.write_side_table(seq, "blocked", gaps.blocked_encounters(settled))
-    if not backup.isEmpty():
-        store.change_rows(seq, "patient_encounter", reassign.billed_to_patient(backup))
-    store.mark_done(seq)
-    return blocked.select("enc_id", "practice_id", "enc_nbr", "acct_nbr"), backup
+
+    def settings() -> dict:
+        when, ids = _resolve(store.tables(), as_of, employer_ids, True)
+        return {"employer_ids": list(ids), "practice_id": practice_id, "as_of": str(when), "min_age_days": min_age_days}
+
+    def work(seq: int, chosen: dict) -> None:
+        db = store.tables()
+        settled = store.write_side_table(seq, "settled", gaps.settled_encounters(db, **chosen))
+        # Only rows passing the settled-visit test can move; the rest of the table is never shuffled.
+        movable = settled.where(F.col("acct_nbr").isNotNull()).select(F.col("enc_id").alias("_id")).distinct()
+        candidates = db.patient_encounter.where(gaps.settled_visit_filter(**chosen))
+        backup = store.write_side_table(
+            seq, "backup", candidates.join(movable, norm_guid("enc_id") == movable._id, "left_semi")
+        )
+        store.write_side_table(seq, "blocked", gaps.blocked_encounters(settled))
+        if not backup.isEmpty():
+            store.change_rows(seq, "patient_encounter", reassign.billed_to_patient(backup))
+
+    return store.run(REASSIGNMENT, settings, work)
 
 
 def reassign_settled_encounters(
     spark: SparkSession,
     root: str,
     employer_ids: Iterable[str] | None = None,
-    practice_id: str = "0001",
+    practice_id: str | None = "0001",
     as_of=None,
     min_age_days: int = 180,
     state: str | None = None,
 ) -> DataFrame:
     """Move settled employer visits to patients who hold an account; return those left blocked."""
     store = _store(spark, root, state, "reassign")
-    blocked, _ = reassign_on_store(store, employer_ids, practice_id, as_of, min_age_days)
-    return blocked
+    seq = reassign_on_store(store, employer_ids, practice_id, as_of, min_age_days)
+    return store.side_table(seq, "blocked").select("enc_id", "practice_id", "enc_nbr", "acct_nbr")
 
 
 def backfill_then_reassign(
@@ -106,11 +119,10 @@ def backfill_then_reassign(
     Unless the practice's load was rejected, nothing is left blocked.
     """
     store = _store(spark, root, state, "backfill-reassign")
-    db = store.tables()
-    when, ids = _resolve(db, as_of, employer_ids, True)
+    when, ids = _resolve(store.tables(), as_of, employer_ids, True)
     load_backfill(store, "employer", None, as_of=when, employer_ids=ids, kind="employer-before-reassignment")
-    _, backup = reassign_on_store(store, ids, practice_id, when, min_age_days)
-    return backup.select(
+    seq = reassign_on_store(store, ids, practice_id, when, min_age_days)
+    return store.side_table(seq, "backup").select(
         norm_guid("enc_id").alias("enc_id"), "practice_id", "enc_nbr", norm_guid("person_id").alias("person_id")
     )
 

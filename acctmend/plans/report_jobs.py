@@ -340,7 +340,7 @@ def encounters_without_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def _default_people(db: Tables) -> DataFrame:
     """Patients of blocked settled visits: whom an operator inspects before a repair."""
-    return reassign.blocked_patients(_blocked_with_person(db, None, "0001", None, 180)).select("person_id")
+    return _blocked_with_person(db, None, "0001", None, 180).select("person_id")
 
 
 def lookup_people(spark: SparkSession, root: str, ids: lookups.Ids | None = None) -> DataFrame:
@@ -429,6 +429,12 @@ REASSIGNED_ENCOUNTERS_SQL = reassign.REASSIGNED_ENCOUNTERS_SQL_TEMPLATE.replace(
     "{settled}", gaps.SETTLED_ENCOUNTERS_SQL
 )
 
+# Settled visits of a practice that move to their patient, and those that stay blocked.
+REASSIGNED_BY_PRACTICE_SQL = f"""
+SELECT count(DISTINCT enc_id) FILTER (WHERE acct_nbr IS NOT NULL), count(*) FILTER (WHERE acct_nbr IS NULL)
+FROM ({gaps.SETTLED_ENCOUNTERS_SQL}) s
+"""
+
 DISTINCT_ENCOUNTER_SITES_SQL = "SELECT DISTINCT site_id FROM patient_encounter"
 DISTINCT_ACCOUNT_SITES_SQL = "SELECT DISTINCT site_id FROM accounts"
 DISTINCT_ACCOUNT_GUAR_TYPES_SQL = "SELECT DISTINCT guar_type FROM accounts"

@@ -26,6 +26,7 @@ fails when it writes the manifest.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 
@@ -152,26 +153,40 @@ class BillingStore:
         """The latest entry of a job that took effect; 0 if there is none."""
         return self.manifest.read()["latest"].get(job, 0)
 
-    def begin(self, kind: str) -> int:
-        """Open a journal entry."""
+    def begin(self, kind: str, settings: dict | None = None) -> int:
+        """Open a journal entry; a restart finds its ``settings``."""
         seq = self.last_seq() + 1
         d = self._plan_dir(seq)
         self.fs.mkdirs(d)
+        self.fs.write_text(f"{d}/SETTINGS", json.dumps(settings or {}))
         self.fs.write_text(f"{d}/KIND", kind)
         self._written = {}
         return seq
 
-    def entry(self, kind: str) -> int:
-        """The entry that a stopped run of this job left, or a new one; for jobs that load no plan.
+    def run(self, kind: str, settings: Callable[[], dict | None], work: Callable[[int, dict], None]) -> int | None:
+        """Do a job that loads no plan as one journal entry, and return the entry.
 
-        What the stopped run wrote has had no effect, so the job does all of it again.
+        ``work`` gets the entry and the settings and writes its results with the methods
+        below.  A run that stopped is done again with its own settings, since what it wrote
+        had no effect, or only marked as done if it had.  ``settings`` may return ``None``
+        when there is nothing to do; then nothing is written and ``None`` returned.
         """
         self._finish_plan()
         seq = self.last_seq()
         if seq and self.plan_kind(seq) == kind and not self.is_done(seq):
-            self._written = {}
-            return seq
-        return self.begin(kind)
+            chosen = json.loads(self.fs.read_text(f"{self._plan_dir(seq)}/SETTINGS"))
+            if seq <= self.manifest.read()["committed"]:
+                self.fs.write_text(f"{self._plan_dir(seq)}/DONE", "done")
+                return seq
+        else:
+            chosen = settings()
+            if chosen is None:
+                return None
+            seq = self.begin(kind, chosen)
+        self._written = {}
+        work(seq, chosen)
+        self.mark_done(seq)
+        return seq
 
     def stage(self, plan: DataFrame, kind: str = "accounts") -> int:
         """Write a plan before anything else is written; return its sequence number."""
@@ -211,6 +226,8 @@ class BillingStore:
         """
         self._finish_plan(job)
         now = self.manifest.read()
+        if now["committed"] and not self.is_done(now["committed"]):  # stopped after a step took effect
+            self.fs.write_text(f"{self._plan_dir(now['committed'])}/DONE", "done")
         if job not in now["jobs"]:
             settings = {"after": self.last_seq(), **new()}
             now = self.manifest.read()

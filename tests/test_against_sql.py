@@ -12,9 +12,13 @@ import pytest
 from acctmend.operators import counters as ctr
 from acctmend.operators import gaps, lookups, quality, reports
 from acctmend.plans import backfill_jobs as bj
+from acctmend.plans import cleanup_jobs as cj
+from acctmend.plans import guarantor_jobs as gj
+from acctmend.plans import history_jobs as hj
 from acctmend.plans import ingest_jobs as ij
 from acctmend.plans import repair_jobs as pj
 from acctmend.plans import report_jobs as rj
+from acctmend.plans import undo_jobs as uj
 from acctmend.plans.defaults import sql_params
 from acctmend.streaming import jobs as sj
 from tests.oracle import bag, sql_rows
@@ -25,6 +29,15 @@ def _sql(text: str, **extra: object) -> str:
 
 
 CASES = {
+    "roll_back_account_load": (uj.roll_back_account_load, uj.ROLL_BACK_ACCOUNT_LOAD_SQL),
+    "undo_reassignment": (uj.undo_reassignment, _sql(uj.UNDO_REASSIGNMENT_SQL)),
+    "clean_up_accounts": (cj.clean_up_accounts, cj.CLEAN_UP_ACCOUNTS_SQL),
+    "guarantor_history": (hj.guarantor_history, _sql(hj.GUARANTOR_HISTORY_SQL)),
+    "guarantor_balances": (gj.guarantor_balances, gj.GUARANTOR_BALANCES_SQL),
+    "hidden_visits_by_patient": (
+        gj.hidden_visits_by_patient,
+        gj.HIDDEN_VISITS_BY_PATIENT_SQL.format(loaded=_sql(bj.MISSING_UNLIMITED_LOAD_SQL)),
+    ),
     "employer_relief_forecast": (rj.employer_relief_forecast, _sql(reports.EMPLOYER_RELIEF_FORECAST_SQL, threshold=100000)),
     "backfill_missing_preview": (bj.backfill_missing_preview, _sql(bj.MISSING_PLAN_SQL)),
     "backfill_missing_unlimited_preview": (bj.backfill_missing_unlimited_preview, _sql(bj.MISSING_UNLIMITED_PLAN_SQL)),
