@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctmend.llm import bpe, ctw, langid, packing, pii, quality, repeats, simhash, syncmers, token_counts
+from acctmend.llm import bpe, ctw, divergence, langid, mixing, packing, pii, quality, repeats, simhash, syncmers, token_counts, variants
 from acctmend.llm.text import documents, in_fold, stored, tokenizer_text
 from acctmend.sources.fs import shared_work_dir
 
@@ -99,3 +99,18 @@ def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document, by a model of six of seven folds of documents."""
     return ctw.text_scores(documents(spark, root), held_out=in_fold(2, of=7))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each out."""
+    return divergence.source_divergences(documents(spark, root))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The words that each document gives to a mix of all sources by weight."""
+    return mixing.mixed(documents(spark, root))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words with misspellings planted in every document, each with the form that it is a variant of."""
+    return variants.spelling_variants(variants.misspelt_words(documents(spark, root)))
