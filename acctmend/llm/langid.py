@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from acctmend.llm.text import Batches
+from acctmend.llm.text import Batches, unused
 
 #: Runs in a profile, and the steps a run counts that the profile lacks.
 PROFILE = 300
@@ -128,5 +128,6 @@ def with_language(docs: DataFrame) -> DataFrame:
     profiles = learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", predicted(profiles)["lang"]).where(F.col("_found") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    (name,) = unused(docs, "found")
+    found = docs.withColumn(name, predicted(profiles)["lang"]).where(F.col(name) != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", name)).select(*docs.columns)

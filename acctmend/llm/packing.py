@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.llm.text import Batches, utf8
-from acctmend.llm.tokens import library_ids
+from acctmend.llm.tokens import ids_of_texts
 
 MAX_TOKENS, MAX_SEGMENTS, MAX_LOSS_TOKENS = 4096, 64, 4096
 #: Tokens that a task holds before it packs them.
@@ -178,12 +178,11 @@ def pack(
 
     def run(batches: Batches) -> Batches:
         def rows() -> Iterator[dict]:
-            encode = library_ids(content)
             packer = Packer(TaskContext.get().partitionId() * SEQUENCES_PER_TASK, limits)
             for batch in batches:
-                for i in range(batch.num_rows):
-                    ids = np.append(np.frombuffer(encode(batch["text"][i].as_py()), "<u4"), np.uint32(end_id)).astype("<u4")
-                    yield from packer.add(Piece(batch["doc_id"][i].as_py(), ids, loss_mask and loss_mask(ids)))
+                for doc_id, raw in zip(batch["doc_id"], ids_of_texts(content, batch["text"])):
+                    ids = np.append(np.frombuffer(raw, "<u4"), np.uint32(end_id)).astype("<u4")
+                    yield from packer.add(Piece(doc_id.as_py(), ids, loss_mask and loss_mask(ids)))
                     if packer.held >= WINDOW_TOKENS:
                         yield from packer.pack()
             yield from packer.pack(last=True)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctmend.llm.text import Batches, per_row, row_key, stored
+from acctmend.llm.text import Batches, per_row, row_key, stored, unused
 from acctmend.sources.fs import shared_work_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -71,7 +71,7 @@ def personal_spans(text: str) -> list[Span]:
     if "@" in text:
         spans += [("email", *span) for span in _emails(text)]
     for found in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in found[0].split("."))):
             spans.append(("ip", *found.span()))
     for found in CARD.finditer(text):
         digits = OTHERS.sub("", found[0])
@@ -165,11 +165,15 @@ def revealing_terms(found: DataFrame, counted: DataFrame) -> DataFrame:
 
     ``found`` has the ``values`` and ``terms`` of each document, ``counted`` the number of
     documents (``docs``) of each term.  A term shares at most all documents of a value, so
-    those in too many documents for that are dropped before pairs are counted.
+    those in too many documents for that are dropped before pairs are counted.  Values that
+    occur in the same documents, as all addresses of a copied directory do, have the same
+    pairs, so they are counted as one.
     """
-    often = found.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("docs")).where(F.col("docs") >= MIN_DOCUMENTS)
-    valued = found.select("row_key", F.explode("values").alias("value")).join(often, "value")
-    held = valued.groupBy("row_key").agg(F.collect_set(F.struct("value", "docs")).alias("held"))
+    valued = found.select("row_key", F.explode("values").alias("value"))
+    # Values of the same documents have the same sum of the documents' hashes.
+    same_docs = F.sum(F.xxhash64("row_key").cast("decimal(20,0)")).alias("where")
+    often = valued.groupBy("value").agg(F.count("*").alias("docs"), same_docs).where(F.col("docs") >= MIN_DOCUMENTS)
+    held = valued.join(often, "value").groupBy("row_key").agg(F.collect_set(F.struct("where", "docs")).alias("held"))
     reveals = lambda docs, together: F.log2(docs / together) < MAX_HIDDEN_BITS
     within_reach = lambda docs: F.filter("held", lambda v: reveals(docs, v["docs"]))
 
@@ -177,7 +181,7 @@ def revealing_terms(found: DataFrame, counted: DataFrame) -> DataFrame:
     common = counted.orderBy(F.desc("docs")).limit(COMMON_TERMS)
     rare = terms.join(F.broadcast(common), "term", "left").select("term", within_reach(F.coalesce("docs", F.lit(1))).alias("held")).where(F.size("held") > 0)
     pairs = rare.join(counted, "term").select("term", "docs", F.explode(within_reach(F.col("docs"))).alias("v"))
-    shared = pairs.groupBy("term", "docs", "v.value").agg(F.count("*").alias("together"))
+    shared = pairs.groupBy("term", "docs", "v.where").agg(F.count("*").alias("together"))
     return shared.where((F.col("together") >= MIN_DOCUMENTS) & reveals(F.col("docs"), F.col("together"))).select("term").distinct()
 
 
@@ -222,7 +226,8 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
         return pd.Series([one(*row) for row in zip(texts, starts, ends)], dtype=object)
 
-    found = find_personal_data(docs).where(F.size("terms") > 0).select(F.col("row_key").alias("_row_key"), "terms").dropDuplicates(["_row_key"])
-    joined = docs.withColumn("_row_key", row_key()).join(found, "_row_key", "left")
-    cleaned = replace(F.col("text"), F.col("terms.start"), F.col("terms.end"))
+    key, terms = unused(docs, "row_key", "terms")
+    found = find_personal_data(docs).where(F.size("terms") > 0).select(F.col("row_key").alias(key), F.col("terms").alias(terms)).dropDuplicates([key])
+    joined = docs.withColumn(key, row_key()).join(found, key, "left")
+    cleaned = replace(F.col("text"), F.col(f"{terms}.start"), F.col(f"{terms}.end"))
     return joined.select(*[cleaned.alias("text") if c == "text" else joined[c] for c in docs.columns])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.llm.exchange import SENT, SENT_DDL, contains, distinct, in_parts, packed, repeated_keys, unpacked
+from acctmend.llm.text import unused
 
 WINDOW = 35
 #: Rounds of pair naming; symbols then stand for about four words.
@@ -166,8 +167,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A text that loses nothing stays as it is, white space included.
     """
     cut = repeated_passages(docs, window, changed_only=True)
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    changed = cut.select(F.col("row").alias("_row"), F.col("kept").alias("_kept")).dropDuplicates(["_row"])
-    text = F.coalesce("_kept", "text").alias("text")
-    joined = keyed.join(changed, "_row", "left").where(F.coalesce("_kept", "text").rlike(r"[^ \t-\r]"))
+    row, kept = unused(docs, "row", "kept")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    changed = cut.select(F.col("row").alias(row), F.col("kept").alias(kept)).dropDuplicates([row])
+    text = F.coalesce(kept, "text").alias("text")
+    joined = keyed.join(changed, row, "left").where(F.coalesce(kept, "text").rlike(r"[^ \t-\r]"))
     return joined.select(*[text if c == "text" else c for c in docs.columns])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.llm.graph import components
-from acctmend.llm.text import row_key, stored, utf8
+from acctmend.llm.text import row_key, stored, unused, utf8
 from acctmend.sources.fs import shared_work_dir
 
 SHINGLE = 3
@@ -100,6 +100,7 @@ def one_per_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key().alias("key"))
     groups = near_copies(docs.select(row.alias("doc_id"), "text"), shingle)
-    others = groups.where("doc_id.key <> component_id.key").select(F.col("doc_id.key").alias("_key")).distinct()
-    left = docs.withColumn("_key", row_key()).join(others, "_key", "left_anti")
-    return left.dropDuplicates(["_key"]).select(*docs.columns)
+    (key,) = unused(docs, "key")
+    others = groups.where("doc_id.key <> component_id.key").select(F.col("doc_id.key").alias(key)).distinct()
+    left = docs.withColumn(key, row_key()).join(others, key, "left_anti")
+    return left.dropDuplicates([key]).select(*docs.columns)

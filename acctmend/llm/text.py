@@ -29,6 +29,15 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def unused(frame: DataFrame, *names: str) -> list[str]:
+    """Names that no column of ``frame`` has, made from ``names``."""
+    taken = {column.lower() for column in frame.columns}
+    prefix = "_"
+    while any((prefix + name).lower() in taken for name in names):
+        prefix += "_"
+    return [prefix + name for name in names]
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to a fold, by the CRC-32 of its id as text."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")

@@ -1,18 +1,50 @@
-"""Token ids of whole texts, encoding each distinct word once per task."""
+"""Token ids of whole texts, encoding a word again only when it has not been seen for long."""
 
 from __future__ import annotations
 
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
-#: Words whose ids a task keeps; beyond that it starts afresh, which bounds its memory.
-KEPT_WORDS = 500_000
+import numpy as np
+import pyarrow as pa
+
+#: Words whose ids are kept in each half of a memory, some 200 bytes each.
+KEPT_WORDS = 200_000
 #: The same for words without their punctuation, which cost most to encode.
-KEPT_STEMS = 1_000_000
+KEPT_STEMS = 600_000
 #: Stems handed to the library in one call; what it returns is far larger than the ids.
 ENCODED_AT_ONCE = 2_000
+#: Plain words handed to it as one text, which costs half as much as one by one.
+JOINED = 200
+
+
+class Memory[K]:
+    """The values of keys, each computed when first asked for and forgotten when long unused.
+
+    When ``limit`` keys are new, they become the old half, and the old half before is dropped;
+    a key that is found there becomes new again.
+    """
+
+    def __init__(self, compute: Callable[[list[K]], Iterable[bytes]], limit: int):
+        self._compute, self._limit = compute, limit
+        self._new: dict[K, bytes] = {}
+        self._old: dict[K, bytes] = {}
+
+    def of(self, keys: list[K]) -> list[bytes]:
+        found = list(map(self._new.get, keys))
+        if None not in found:
+            return found
+        missing = {key for key, value in zip(keys, found) if value is None}
+        if len(self._new) > self._limit:
+            self._new, self._old = {}, self._new
+            missing = set(keys)
+        unknown = [key for key in missing if key not in self._old]
+        self._new.update((key, self._old[key]) for key in missing if key in self._old)
+        self._new.update(zip(unknown, self._compute(unknown)))
+        return list(map(self._new.__getitem__, keys))
 
 
 class WordIds:
@@ -25,20 +57,34 @@ class WordIds:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], ignores_case: bool = False):
-        self._encode, self._ignores_case = encode, ignores_case
-        self._known: dict[bytes, bytes] = {}
+        self._ignores_case = ignores_case
+        self._ids = Memory(lambda words: encode([w.decode("utf-8", "replace") for w in words]), KEPT_WORDS)
+
+    def each(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of several texts, whose new words are encoded together."""
+        split = [(text.lower() if self._ignores_case and b"<" not in text else text).split() for text in texts]
+        distinct = list(set().union(*split))
+        ids = dict(zip(distinct, self._ids.of(distinct)))
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def __call__(self, text: bytes) -> bytes:
-        words = (text.lower() if self._ignores_case and b"<" not in text else text).split()
-        found = list(map(self._known.get, words))
-        if None in found:
-            if len(self._known) > KEPT_WORDS:
-                self._known.clear()
-                found = [None] * len(words)
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            self._known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
-            found = map(self._known.__getitem__, words)
-        return b"".join(found)
+        return self.each([text])[0]
+
+
+#: Bytes of text that are encoded together.
+TOGETHER = 1 << 20
+
+
+def ids_of_texts(content: str, texts: pa.Array) -> Iterator[bytes]:
+    """The ids of each text of an Arrow column of bytes, as ``library_ids`` gives them."""
+    ids, held, size = library_ids(content), [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= TOGETHER:
+            yield from ids.each(held)
+            held, size = [], 0
+    yield from ids.each(held)
 
 
 def packed_ids(ids: list[int]) -> bytes:
@@ -46,11 +92,17 @@ def packed_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _whole_texts(tokenizer) -> Callable[[bytes], bytes]:
-    def encode(text: bytes) -> bytes:
-        return packed_ids(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
+class TextIds:
+    """Ids of whole texts, for a tokenizer whose words cannot be told apart by white space."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer = tokenizer
 
-    return encode
+    def __call__(self, text: bytes) -> bytes:
+        return packed_ids(self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
+
+    def each(self, texts: list[bytes]) -> list[bytes]:
+        return list(map(self, texts))
 
 
 class StemIds:
@@ -61,8 +113,7 @@ class StemIds:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._encode = encode
-        self._known: dict[str, bytes] = {"": b""}
+        self._ids = Memory(encode, KEPT_STEMS)
 
     @staticmethod
     def takes_words_apart(ids: Callable[[str], list[int]]) -> bool:
@@ -79,20 +130,18 @@ class StemIds:
 
     def __call__(self, words: list[str]) -> list[bytes]:
         apart = list(map(self._apart, words))
-        if len(self._known) > KEPT_STEMS:
-            self._known = {"": b""}
-        known = self._known
-        new = [part for part in {part for pair in apart for part in pair} if part not in known]
-        known.update(zip(new, self._encode(new)))
-        return [known[stem] + known[mark] for stem, mark in apart]
+        stems = self._ids.of([stem for stem, _ in apart])
+        marks = dict(zip(".,", self._ids.of([".", ","]))) | {"": b""}
+        return [ids + marks[mark] for ids, (_, mark) in zip(stems, apart)]
 
 
-def library_ids(content: str) -> Callable[[bytes], bytes]:
+@lru_cache(maxsize=1)
+def library_ids(content: str) -> WordIds | TextIds:
     """A function from UTF-8 text to its ids as the ``tokenizers`` library gives them.
 
     A vocabulary that drops white space, case and the link to punctuation is asked once per
-    distinct word stem; any other one gets whole texts.  Make one per task: Python workers
-    outlive tasks, and the words it remembers should not.
+    distinct word stem; any other one gets whole texts.  A Python worker keeps the function, and
+    the words that it remembers, for the tasks that follow.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
@@ -101,11 +150,32 @@ def library_ids(content: str) -> Callable[[bytes], bytes]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if not StemIds.takes_words_apart(lambda text: tokenizer.encode(text, add_special_tokens=False).ids):
-        return _whole_texts(tokenizer)
+        return TextIds(tokenizer)
 
-    def encode(stems: list[str]) -> Iterator[bytes]:
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def encode_one_by_one(stems: list[str]) -> Iterator[bytes]:
         for part in batched(stems, ENCODED_AT_ONCE):
             for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 yield packed_ids(encoding.ids)
 
+    def encode(stems: list[str]) -> list[bytes]:
+        """The ids of plain words are taken apart where a token ends a word.
+
+        Each word has at least one such token, so as many ends as words mean one for each.
+        """
+        plain = [stem for stem in stems if stem.isalpha()]
+        known: dict[str, bytes] = {}
+        for part in batched(plain, JOINED):
+            ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(part):
+                raw = ids.tobytes()
+                known.update(zip(part, [raw[start:end] for start, end in zip([0, *ends], ends)]))
+        others = [stem for stem in stems if stem not in known]
+        known.update(zip(others, encode_one_by_one(others)))
+        return [known[stem] for stem in stems]
+
     return WordIds(StemIds(encode), ignores_case=all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()))
