@@ -33,18 +33,16 @@ class Memory[K]:
         self._new: dict[K, bytes] = {}
         self._old: dict[K, bytes] = {}
 
-    def of(self, keys: list[K]) -> list[bytes]:
-        found = list(map(self._new.get, keys))
-        if None not in found:
-            return found
-        missing = {key for key, value in zip(keys, found) if value is None}
-        if len(self._new) > self._limit:
-            self._new, self._old = {}, self._new
-            missing = set(keys)
-        unknown = [key for key in missing if key not in self._old]
-        self._new.update((key, self._old[key]) for key in missing if key in self._old)
-        self._new.update(zip(unknown, self._compute(unknown)))
-        return list(map(self._new.__getitem__, keys))
+    def values(self, keys: set[K]) -> dict[K, bytes]:
+        """A table with the values of ``keys``, good until the next call."""
+        missing = keys.difference(self._new)
+        if missing and len(self._new) > self._limit:
+            self._new, self._old, missing = {}, self._new, keys
+        unknown = missing.difference(self._old)
+        found = missing.difference(unknown)
+        self._new.update(zip(found, map(self._old.__getitem__, found)))
+        self._new.update(zip(unknown, self._compute(list(unknown))))
+        return self._new
 
 
 class WordIds:
@@ -63,8 +61,7 @@ class WordIds:
     def each(self, texts: list[bytes]) -> list[bytes]:
         """The ids of several texts, whose new words are encoded together."""
         split = [(text.lower() if self._ignores_case and b"<" not in text else text).split() for text in texts]
-        distinct = list(set().union(*split))
-        ids = dict(zip(distinct, self._ids.of(distinct)))
+        ids = self._ids.values(set().union(*split))
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def __call__(self, text: bytes) -> bytes:
@@ -130,9 +127,8 @@ class StemIds:
 
     def __call__(self, words: list[str]) -> list[bytes]:
         apart = list(map(self._apart, words))
-        stems = self._ids.of([stem for stem, _ in apart])
-        marks = dict(zip(".,", self._ids.of([".", ","]))) | {"": b""}
-        return [ids + marks[mark] for ids, (_, mark) in zip(stems, apart)]
+        ids = self._ids.values({part for pair in apart for part in pair})
+        return [ids[stem] + ids[mark] for stem, mark in apart]
 
 
 @lru_cache(maxsize=1)

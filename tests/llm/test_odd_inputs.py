@@ -110,8 +110,9 @@ def test_a_memory_forgets_but_never_errs():
     memory = Memory(lambda keys: [asked.append(k) or str(k).encode() for k in keys], 10)
     chance = random.Random(2)
     for _ in range(500):
-        keys = [min(int(chance.expovariate(0.2)), 99) for _ in range(chance.randint(0, 8))]
-        assert memory.of(keys) == [str(k).encode() for k in keys]
+        keys = {min(int(chance.expovariate(0.2)), 99) for _ in range(chance.randint(0, 8))}
+        values = memory.values(keys)
+        assert all(values[k] == str(k).encode() for k in keys)
         assert len(memory._new) <= 18 and len(memory._old) <= 18
     assert 20 < len(asked) < 700
 
