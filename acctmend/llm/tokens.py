@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Words whose ids are kept in each half of a memory, some 200 bytes each.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 100_000
 #: The same for words without their punctuation, which cost most to encode.
-KEPT_STEMS = 600_000
+KEPT_STEMS = 300_000
 #: Stems handed to the library in one call; what it returns is far larger than the ids.
 ENCODED_AT_ONCE = 2_000
 #: Plain words handed to it as one text, which costs half as much as one by one.
