@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.functions import norm_guid
+from acctmend.sources.layout import stored_guid
 
 
 def employer_filter(employer_ids: Iterable[str], col: str = "guar_id") -> Column:
@@ -24,7 +25,7 @@ def zero_balance_visits(balances: DataFrame, key: str = "bal_enc_id") -> DataFra
     NULL balances, credits and visits without a row never qualify.  Repeated
     balance rows are harmless because callers only test membership.
     """
-    return balances.where(F.col("enc_bal") == 0).select(norm_guid("enc_id").alias(key))
+    return balances.where(F.col("enc_bal") == 0).select(stored_guid(balances, "enc_id").alias(key))
 
 
 def account_holders(accounts: DataFrame, key: str = "held_id") -> DataFrame:

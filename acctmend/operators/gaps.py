@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from acctmend.functions import as_of_literal, norm_guid, to_timestamp_value
 from acctmend.operators.common import employer_filter, without_account, zero_balance_visits
 from acctmend.sources import Tables
+from acctmend.sources.layout import stored_guid
 
 
 def missing_guarantors(db: Tables) -> DataFrame:
@@ -62,7 +63,7 @@ def patients_without_account(db: Tables, employer_ids: Iterable[str]) -> DataFra
     Columns: practice_id, guar_id, guar_type.
     """
     visits = db.patient_encounter.where(employer_filter(employer_ids)).select(
-        norm_guid("enc_id").alias("enc_key"),
+        stored_guid(db.patient_encounter, "enc_id").alias("enc_key"),
         "practice_id",
         norm_guid("person_id").alias("person_id"),
         norm_guid("guar_id").alias("guar_id"),
@@ -156,7 +157,7 @@ def settled_visits(
     practice_id, enc_nbr, person_id (upper case ids).
     """
     visits = db.patient_encounter.where(settled_visit_filter(employer_ids, practice_id, as_of, min_age_days)).select(
-        norm_guid("enc_id").alias("enc_id"),
+        stored_guid(db.patient_encounter, "enc_id").alias("enc_id"),
         "practice_id",
         "enc_nbr",
         norm_guid("person_id").alias("person_id"),

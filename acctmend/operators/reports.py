@@ -26,6 +26,7 @@ from acctmend.functions.dates import as_of_literal, to_timestamp_value
 from acctmend.operators import gaps
 from acctmend.operators.common import account_holders, employer_filter, without_account, zero_balance_visits
 from acctmend.sources import Tables
+from acctmend.sources.layout import stored_guid
 
 # ----- employer load ------------------------------------------------------------
 
@@ -33,13 +34,13 @@ from acctmend.sources import Tables
 def _employer_pairs(db: Tables) -> DataFrame:
     """(visit, charge) pairs of billable, employer-billed visits; charge ids upper case."""
     visits = db.patient_encounter.where((F.col("guar_type") == "E") & (F.col("billable_ind") == "Y")).select(
-        norm_guid("enc_id").alias("enc_id"),
+        stored_guid(db.patient_encounter, "enc_id").alias("enc_id"),
         "practice_id",
         norm_guid("location_id").alias("location_id"),
         norm_guid("guar_id").alias("guar_id"),
     )
     charges = db.charges.where(F.col("source_id").isNotNull()).select(
-        norm_guid("charge_id").alias("charge_id"), norm_guid("source_id").alias("source_id")
+        norm_guid("charge_id").alias("charge_id"), stored_guid(db.charges, "source_id").alias("source_id")
     )
     return visits.join(charges, visits.enc_id == charges.source_id, "inner")
 

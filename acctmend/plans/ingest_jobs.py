@@ -10,12 +10,17 @@ pushable into the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctmend.sources import ingest
 from acctmend.sources.fs import shared_work_dir
-from acctmend.sources.tables import read_table, table_path
+from acctmend.sources.layout import VISIT_KEYS, write_by_key
+from acctmend.sources.schemas import TABLE_SCHEMAS
+from acctmend.sources.tables import CATALOG_PREFIX, read_table, table_path
 
 NORMALIZE_ENCOUNTERS_SQL = ingest.NORMALIZE_ENCOUNTERS_SQL
 NORMALIZE_ACCOUNTS_SQL = ingest.NORMALIZE_ACCOUNTS_SQL
@@ -44,3 +49,33 @@ def normalize_encounters(spark: SparkSession, root: str, out: str | None = None)
 def normalize_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Normalised account table; malformed or repeated accounts go to ``quarantine/accounts``."""
     return _ingest(spark, root, "accounts", ingest.mark_accounts, ingest.normalized_accounts, out)
+
+
+def store_by_visit(spark: SparkSession, root: str, database: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Copy the billing tables into a catalog database whose visit tables join without a shuffle.
+
+    Every job then takes ``catalog:<database>`` as its root.  Visits, balances and charges
+    get ``buckets`` buckets by visit id (default: the session's shuffle partitions); choose
+    so many that a bucket of the largest table fits a task.  The database is created if it
+    is absent (default: a new name); tables that it already has are an error.
+    Returns ``database``, ``table_name``, ``n_rows`` and ``buckets`` (null for a table without).
+    """
+    database = database or f"billing_{uuid.uuid4().hex[:12]}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in TABLE_SCHEMAS:
+        rows, table = read_table(spark, root, name), f"`{database}`.{name}"
+        if name in VISIT_KEYS:
+            write_by_key(rows, table, VISIT_KEYS[name], buckets)
+        else:
+            rows.write.format("parquet").saveAsTable(table)
+    counts = [
+        read_table(spark, f"{CATALOG_PREFIX}{database}", name).agg(
+            F.lit(database).alias("database"),
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.lit(buckets if name in VISIT_KEYS else None).cast("int").alias("buckets"),
+        )
+        for name in TABLE_SCHEMAS
+    ]
+    return reduce(DataFrame.unionAll, counts)

@@ -36,8 +36,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = schemas.TABLE_SCHEMAS[name]
     if root.startswith(CATALOG_PREFIX):
         database = root[len(CATALOG_PREFIX) :].strip()
-        df = spark.table(f"{database}.{name}" if database else name)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = spark.table(f"{database}.{name}" if database else name).select(*schema.names)
+        # A column of the right type stays as it is: a cast would drop what is noted about how it is stored.
+        same = {f.name for f in schema.fields if df.schema[f.name].dataType == f.dataType}
+        return df.select(*[F.col(f.name) if f.name in same else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select(*[F.col(f.name) for f in schema.fields])
 
