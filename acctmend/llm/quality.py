@@ -1,35 +1,28 @@
 """Quality rules run as a short-circuit cascade, with SQL functions only.
 
 A document is kept if it breaks no rule, so the order of the rules changes only
-the cost.  Each rule is timed on a sample of documents, which also shows how
-many it rejects; the rules then run by rejections per second, and a document
-that breaks one is not looked at by the rest.
+the cost.  Each rule measures the text itself.  A sample of documents shows how
+long that takes and how many documents it rejects; the rules then run by
+rejections per second, and nothing more is measured in a document that has
+broken one.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctmend.llm.columns import let, places, total, words
+from acctmend.llm.text import unused
 
 #: Documents that cost and selectivity are estimated on; they decide only the order of rules.
-SAMPLE_ROWS = 500
+SAMPLE_ROWS = 2_000
+#: Times that each rule runs on the sample; the fastest counts.
+TRIALS = 3
 WINDOW = 5
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
-#: What a document must not be: SQL conditions over its text and its measures.
-RULES = {
-    "few_words": "n_words < 10",
-    "repeated_words": "100 * n_repeat_words > 20 * n_words",
-    "repeated_lines": "n_dup_lines > 3 AND 20 * n_dup_lines > n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "word_length": "word_chars < 3 * n_words OR word_chars > 10 * n_words",
-    "capitals": "2 * length(regexp_replace(text, '[^A-Z]+', '')) > word_chars",
-}
-
 
 def repeated_words(found: Column) -> Column:
     """Words in runs of ``WINDOW`` words that occur twice or more in the text.
@@ -62,51 +55,92 @@ def repeated_words(found: Column) -> Column:
     return let(runs, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(covered(h)))
 
 
+def _repeated_lines(text: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+
+
+#: What can be measured in a text, from its words and the text itself.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda found, text: F.size(found),
+    "word_chars": lambda found, text: F.length(F.array_join(found, "")),
+    "n_symbols": lambda found, text: F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
+    "n_dup_lines": lambda found, text: _repeated_lines(text),
+    "n_repeat_words": lambda found, text: let(found, repeated_words),
+    "n_capitals": lambda found, text: F.length(F.regexp_replace(text, "[^A-Z]+", "")),
+}
+
+#: A rule gets a function from names of measures to their columns and says when a document breaks it.
+Rule = Callable[[Callable[[str], Column]], Column]
+RULES: dict[str, Rule] = {
+    "few_words": lambda m: m("n_words") < 10,
+    "repeated_words": lambda m: 100 * m("n_repeat_words") > 20 * m("n_words"),
+    "repeated_lines": lambda m: (m("n_dup_lines") > 3) & (20 * m("n_dup_lines") > m("n_words")),
+    "symbols": lambda m: 10 * m("n_symbols") > m("n_words"),
+    "word_length": lambda m: ~m("word_chars").between(3 * m("n_words"), 10 * m("n_words")),
+    "capitals": lambda m: 2 * m("n_capitals") > m("word_chars"),
+}
+
+
+def _measure(found: str) -> Callable[[str], Column]:
+    """Measures of ``text``, whose words are in the column ``found``; each is computed where it is used."""
+    return lambda name: MEASURES[name](F.col(found), F.coalesce("text", F.lit(""))).cast("long")
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """The documents with what the rules look at.
+    """The documents with every one of ``MEASURES``, in place of columns of these names.
 
-    Adds ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
-    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and
-    ``n_repeat_words``.  A null text has none of any.
+    These are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
+    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
+    ``n_repeat_words`` and ``n_capitals`` (A to Z).  A null text has none of any.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("_words", words(F.col("text")))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    return found.select(
-        *docs.columns,
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        let(F.col("_words"), repeated_words).alias("n_repeat_words"),
-    )
-
-
-def cascade_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Rule names by rejections per second on a sample, best first."""
-    rate = {}
+    (found,) = unused(docs, "words")
+    split = docs.withColumn(found, words(F.col("text")))
+    return split.withColumns({name: _measure(found)(name) for name in MEASURES}).drop(found)
+
+
+def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """Rule names by rejections per second on a sample, best first; of those that reject none, the fastest."""
+
+    def run(broken: Column) -> tuple[float, int]:
+        counted, seconds = sample.agg(F.count_if(broken)), []
+        for _ in range(TRIALS):
+            began = time.perf_counter()
+            rejected = counted.first()[0]
+            seconds.append(time.perf_counter() - began)
+        return min(seconds), rejected
+
+    idle, _ = run(F.col("text").isNull())
+    rank = {}
     for name, broken in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(broken))).first()[0]
-        rate[name] = rejected / (time.perf_counter() - began)
-    return sorted(rules, key=rate.__getitem__, reverse=True)
+        seconds, rejected = run(broken)
+        cost = max(seconds - idle, 0.001)
+        rank[name] = (-rejected / cost, cost)
+    return sorted(rules, key=rank.__getitem__)
 
 
-def cascade(docs: DataFrame, rules: dict[str, str], order: list[str]) -> DataFrame:
+def cascade(docs: DataFrame, rules: dict[str, Column], order: list[str]) -> DataFrame:
     """The documents with ``rejected_by``, the first rule in ``order`` that each breaks, or null.
 
-    A rule whose condition is null counts as kept.
+    Rules after that one are not computed.  A rule whose condition is null counts as kept.
     """
-    chain = F.when(F.expr(rules[order[0]]), F.lit(order[0]))
+    chain = F.when(rules[order[0]], F.lit(order[0]))
     for name in order[1:]:
-        chain = chain.when(F.expr(rules[name]), F.lit(name))
+        chain = chain.when(rules[name], F.lit(name))
     return docs.withColumn("rejected_by", chain)
 
 
-def judged(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """Measured documents with ``rejected_by``, by the rules in their best order."""
-    sample = docs.limit(SAMPLE_ROWS).persist()
+def judged(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
+    """The documents with ``rejected_by``: a rule that each breaks, or null for those to keep.
+
+    Where a document breaks several rules, the one named can differ between runs, as their
+    order comes from timings; whether one is named cannot.
+    """
+    (found,) = unused(docs, "words")
+    split = docs.withColumn(found, words(F.col("text")))
+    broken = {name: rule(_measure(found)) for name, rule in rules.items()}
+    sample = split.select("text", found).limit(SAMPLE_ROWS).persist()
     sample.count()
-    order = cascade_order(sample, rules)
+    order = cascade_order(sample, broken)
     sample.unpersist()
-    return cascade(docs, rules, order)
+    return cascade(split, broken, order).drop(found)

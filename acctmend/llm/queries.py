@@ -78,16 +78,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """What the quality rules look at in every document, and whether it is kept."""
-    docs = quality.measured(documents(spark, root).select("doc_id", "text"))
-    judged = quality.judged(docs)
-    failed = F.expr(f"({quality.RULES['few_words']}) OR ({quality.RULES['repeated_words']})")
-    return judged.select(
-        "doc_id",
-        *quality.MEASURES,
-        failed.alias("base_failed"),
-        F.col("rejected_by").isNull().alias("kept"),
-        "rejected_by",
-    )
+    judged = quality.measured(quality.judged(documents(spark, root).select("doc_id", "text")))
+    failed = quality.RULES["few_words"](F.col) | quality.RULES["repeated_words"](F.col)
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *shown, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
 
 
 def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:

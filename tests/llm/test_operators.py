@@ -191,16 +191,37 @@ def test_personal_data_and_terms_that_reveal_it(spark, docs, empty):
 
 
 def test_quality_measures_equal_brute_force(docs, empty):
-    for row in quality.judged(quality.measured(docs)).collect():
+    for row in quality.measured(quality.judged(docs)).collect():
         text = row["text"] or ""
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
         runs = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
         again = {i + k for i in range(len(words) - 4) if runs[tuple(words[i : i + 5])] > 1 for k in range(5)}
         expected = [len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(again)]
-        assert [row[m] for m in quality.MEASURES] == expected
-        if len(words) < 10:
-            assert row["rejected_by"] is not None
-    assert quality.judged(quality.measured(empty)).count() == 0
+        n, chars, symbols, doubled, repeated = expected
+        capitals = len(re.findall("[A-Z]", text))
+        assert [row[m] for m in quality.MEASURES] == [*expected, capitals]
+        broken = [n < 10, 100 * repeated > 20 * n, doubled > 3 and 20 * doubled > n, 10 * symbols > n, not 3 * n <= chars <= 10 * n, 2 * capitals > chars]
+        names = [name for name, b in zip(quality.RULES, broken) if b]
+        assert row["rejected_by"] in (names or [None])
+    assert quality.measured(quality.judged(empty)).count() == 0
+
+
+def test_rules_run_only_on_documents_still_kept(spark):
+    texts = spark.createDataFrame([("short",), ("long enough",), (None,)], "text string")
+    # The second rule stops the job where it meets a text that the first has rejected.
+    short = ~F.coalesce(F.length("text") > 6, F.lit(False))
+    rules = {"short": short, "strict": F.when(short, F.raise_error(F.lit("looked at a rejected text"))).otherwise(F.lit(False)).cast("boolean")}
+    found = quality.cascade(texts, rules, ["short", "strict"])
+    assert Counter(r["rejected_by"] for r in found.collect()) == {"short": 2, None: 1}
+    with pytest.raises(Exception, match="looked at a rejected text"):
+        quality.cascade(texts, rules, ["strict", "short"]).collect()
+
+
+def test_rules_are_ordered_by_rejections_per_second(spark):
+    texts = spark.range(400).select(F.repeat(F.lit("a b "), 500).alias("text"), "id").persist()
+    slow = F.aggregate(F.sequence(F.lit(1), F.lit(4000)), F.lit(0), lambda a, x: F.hash(a, x, "text")) == 0
+    rules = {"slow": slow | (F.col("id") < 200), "none": F.col("id") < 0, "fast": F.col("id") < 200}
+    assert quality.cascade_order(texts, rules) == ["fast", "slow", "none"]
 
 
 def test_fingerprints_of_edited_texts(docs, empty, small, spark):
