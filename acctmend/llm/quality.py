@@ -10,7 +10,7 @@ broken one.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,9 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-#: What can be measured in a text, from its words and the text itself.
+#: What can be measured in a text, from its words and the text itself: words, code points in
+#: words, characters of ``#*$%&|<>``, lines with a word that equal an earlier line, words in
+#: repeated runs, and letters A to Z.  A null text has none of any.
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda found, text: F.size(found),
     "word_chars": lambda found, text: F.length(F.array_join(found, "")),
@@ -87,18 +89,6 @@ def _measure(found: str) -> Callable[[str], Column]:
     return lambda name: MEASURES[name](F.col(found), F.coalesce("text", F.lit(""))).cast("long")
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """The documents with every one of ``MEASURES``, in place of columns of these names.
-
-    These are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of
-    ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
-    ``n_repeat_words`` and ``n_capitals`` (A to Z).  A null text has none of any.
-    """
-    (found,) = unused(docs, "words")
-    split = docs.withColumn(found, words(F.col("text")))
-    return split.withColumns({name: _measure(found)(name) for name in MEASURES}).drop(found)
-
-
 def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     """Rule names by rejections per second on a sample, best first; of those that reject none, the fastest."""
 
@@ -119,20 +109,24 @@ def cascade_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     return sorted(rules, key=rank.__getitem__)
 
 
-def cascade(docs: DataFrame, rules: dict[str, Column], order: list[str]) -> DataFrame:
+def cascade(docs: DataFrame, rules: dict[str, Column], order: list[str], **shown: Column) -> DataFrame:
     """The documents with ``rejected_by``, the first rule in ``order`` that each breaks, or null.
 
     Rules after that one are not computed.  A rule whose condition is null counts as kept.
+    Columns ``shown`` are added in the same step, so that rules can use their values.
     """
     chain = F.when(rules[order[0]], F.lit(order[0]))
     for name in order[1:]:
         chain = chain.when(rules[name], F.lit(name))
-    return docs.withColumn("rejected_by", chain)
+    return docs.withColumns(shown | {"rejected_by": chain})
 
 
-def judged(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
+def judged(docs: DataFrame, rules: dict[str, Rule] = RULES, show: Sequence[str] = ()) -> DataFrame:
     """The documents with ``rejected_by``: a rule that each breaks, or null for those to keep.
 
+    The measures named in ``show`` are added too, which means taking them in every document.
+    New columns take the place of any of the same name.
+
     Where a document breaks several rules, the one named can differ between runs, as their
     order comes from timings; whether one is named cannot.
     """
@@ -143,4 +137,4 @@ def judged(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
     sample.count()
     order = cascade_order(sample, broken)
     sample.unpersist()
-    return cascade(split, broken, order).drop(found)
+    return cascade(split, broken, order, **{name: _measure(found)(name) for name in show}).drop(found)

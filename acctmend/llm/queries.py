@@ -78,9 +78,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """What the quality rules look at in every document, and whether it is kept."""
-    judged = quality.measured(quality.judged(documents(spark, root).select("doc_id", "text")))
-    failed = quality.RULES["few_words"](F.col) | quality.RULES["repeated_words"](F.col)
     shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality.judged(documents(spark, root).select("doc_id", "text"), show=shown)
+    failed = quality.RULES["few_words"](F.col) | quality.RULES["repeated_words"](F.col)
     return judged.select("doc_id", *shown, failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
 
 

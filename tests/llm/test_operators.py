@@ -191,7 +191,7 @@ def test_personal_data_and_terms_that_reveal_it(spark, docs, empty):
 
 
 def test_quality_measures_equal_brute_force(docs, empty):
-    for row in quality.measured(quality.judged(docs)).collect():
+    for row in quality.judged(docs, show=list(quality.MEASURES)).collect():
         text = row["text"] or ""
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
         runs = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
@@ -203,7 +203,7 @@ def test_quality_measures_equal_brute_force(docs, empty):
         broken = [n < 10, 100 * repeated > 20 * n, doubled > 3 and 20 * doubled > n, 10 * symbols > n, not 3 * n <= chars <= 10 * n, 2 * capitals > chars]
         names = [name for name, b in zip(quality.RULES, broken) if b]
         assert row["rejected_by"] in (names or [None])
-    assert quality.measured(quality.judged(empty)).count() == 0
+    assert quality.judged(empty).count() == 0
 
 
 def test_rules_run_only_on_documents_still_kept(spark):
