@@ -5,30 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctmend.llm import bpe, ctw, divergence, langid, mixing, packing, pii, quality, repeats, simhash, syncmers, token_counts, variants
-from acctmend.llm.text import documents, in_fold, stored, tokenizer_text
-from acctmend.sources.fs import shared_work_dir
+from acctmend.llm import bpe, ctw, divergence, langid, mixing, packing, pii, quality, repeats, simhash, variants
+from acctmend.llm.text import documents, in_fold, tokenizer_text
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-#: Batches in which token totals are loaded.
-LOADS = 4
-
-
-def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Token totals by source, language and tokenizer, kept through several batches of changes.
-
-    Every document is loaded, in ``LOADS`` batches.  The first batch is sent a second time,
-    which changes nothing, then withdrawn and loaded anew.
-    """
-    work = shared_work_dir(spark, "token-totals")
-    ledger = stored(token_counts.count_tokens(documents(spark, root), tokenizer_text(name=TOKENIZER), TOKENIZER), f"{work}/ledger")
-    loads = [ledger.where(in_fold(k, of=LOADS)) for k in range(LOADS)]
-    batches = [(f"load-{k}", token_counts.inserted(load)) for k, load in enumerate(loads)]
-    changes = [("withdraw-0", token_counts.deleted(loads[0])), ("reload-0", token_counts.inserted(loads[0]))]
-    for batch_id, batch in [*batches, batches[0], *changes]:
-        token_counts.commit(spark, f"{work}/state", batch_id, batch)
-    return token_counts.totals(spark, f"{work}/state")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -42,11 +23,6 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def syncmer_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy of it, with their likeness."""
-    return syncmers.fingerprints(documents(spark, root))
-
-
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -106,5 +82,5 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
-    """Words with misspellings planted in every document, each with the form that it is a variant of."""
-    return variants.spelling_variants(variants.misspelt_words(documents(spark, root)))
+    """Each frequent word of the documents with the form that it is a variant of."""
+    return variants.spelling_variants(variants.frequent_words(documents(spark, root)))

@@ -1,122 +1,86 @@
-"""Document fingerprints from closed syncmers, with SQL functions only.
+"""Document fingerprints from closed syncmers, matched by position, with SQL functions only.
 
 A run of ``RUN`` words is a closed syncmer if the smallest word hash in it is
 that of its first or last word.  That depends on the run alone, so equal
 passages choose the same runs wherever they stand: an edit disturbs only the
-anchors that touch it.  The fingerprint keeps the smallest distinct anchor
-hashes; the share of them that two documents have in common estimates how much
-of their text they share.
+anchors that touch it.
+
+Two texts are compared by the places of all their anchors.  In a passage that both
+have, the anchors of one text stand at the same distance from those of the other;
+a phrase that both happen to use stands alone at its distance and does not count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from acctmend.llm.columns import let, places, words
+from acctmend.llm.text import unused
 
 RUN = 3
-#: Anchor hashes in a fingerprint.
-SKETCH = 64
-#: Documents that are put in order together, and the most groups the driver keeps borders of.
-GROUP_ROWS, MAX_GROUPS = 2_000, 50_000
+#: Anchor hashes in the printed fingerprint; texts are compared by all anchors.
+PRINTED = 64
 
 
 def anchors(text: Column) -> Column:
-    """Places and hashes of a text's closed syncmers: ``array<struct<place int, hash long>>``.
+    """The distinct closed syncmers of a text with their first places, in order: ``array<long>``.
 
+    The high half of an anchor is its hash (31 bits), the low half twice its place in words.
     A text of fewer words than a run has one anchor, the hash of all its words.
     """
+    high = lambda h: F.shiftleft(F.shiftrightunsigned(h, 33), 32)
 
     def chosen(h: Column) -> Column:
         edge = lambda i: F.array_min(F.array(h[i], h[i + RUN - 1]))
         inner = lambda i: F.array_min(F.array(*[h[i + k] for k in range(1, RUN - 1)]))
         at_edge = F.filter(places(F.size(h) - RUN + 1), lambda i: edge(i) <= inner(i))
-        runs = F.transform(at_edge, lambda i: F.struct(i.alias("place"), F.xxhash64(*[h[i + k] for k in range(RUN)]).alias("hash")))
-        short = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(h).alias("hash")))
-        return F.when(F.size(h) < RUN, short).otherwise(runs)
+        runs = F.transform(at_edge, lambda i: high(F.xxhash64(*[h[i + k] for k in range(RUN)])) + 2 * i)
+        return F.when(F.size(h) < RUN, F.array(high(F.xxhash64(h)))).otherwise(F.sort_array(runs))
 
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)), chosen)
+    first = lambda a: F.filter(a, lambda x, i: ~_same_high(x, F.get(a, i - 1)))
+    return let(let(F.transform(words(text), lambda w: F.xxhash64(w)), chosen), first)
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, as 32-bit numbers in order."""
-    hashes = F.transform(anchors(text), lambda a: F.shiftrightunsigned(a["hash"], 32))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+def _same_high(x: Column, y: Column) -> Column:
+    return F.coalesce(F.shiftright(x, 32) == F.shiftright(y, 32), F.lit(False))
 
 
-def as_text(sketched: Column) -> Column:
-    return F.array_join(F.transform(sketched, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
+def printed(found: Column) -> Column:
+    """The smallest anchor hashes of a text as hexadecimal digits, eight for each."""
+    return F.array_join(F.transform(F.slice(found, 1, PRINTED), lambda x: F.lpad(F.lower(F.hex(F.shiftright(x, 32))), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of the anchors of two texts that both have, from 0 to 1."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return let(smallest, lambda u: F.size(F.array_intersect(u, F.array_intersect(a, b))) / F.greatest(F.size(u), F.lit(1)))
-
-
-def _longs(values: list[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
-
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Each document beside the next one by descending ``doc_id``; after the last comes the first.
+    """Share of the anchors of two texts that lie in passages of both, from 0 to 1.
 
-    Adds ``next_<column>`` for each of ``columns``.  Documents are dealt to ranges of ids,
-    and the first document of each range is also sent to the range before it, so all text
-    is shuffled once and no task sees every row.  Null ids come last; equal ids go by text.
+    A common anchor counts if another one has the same distance between its two places, or
+    if one of the texts has no other anchor.
     """
-    lowest = F.lit(-(2**63)).cast("long")
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", lowest))
-    n = max(1, min(MAX_GROUPS, docs.count() // GROUP_ROWS))
-    shares = [i / n for i in range(1, n)]
-    borders = keyed.select(F.percentile_approx("_key", shares, 10 * n)).first()[0] if shares else []
-    borders = sorted(set(borders or []))
-    steps = [1 << k for k in reversed(range(len(borders).bit_length()))]
-
-    def group(key: Column) -> Column:
-        if not borders:
-            return F.lit(0)
-        find = lambda b: F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, s: at + F.when(F.get(b, at + s - 1) <= key, s).otherwise(0))
-        return let(_longs(borders), find)
-
-    grouped = keyed.withColumn("_group", group(F.col("_key")))
-    tops = {r["_group"]: r["top"] for r in keyed.select("_key", group(F.col("_key")).alias("_group")).groupBy("_group").agg(F.max("_key").alias("top")).collect()}
-    there = sorted(tops)
-    before = {g: there[(i + 1) % len(there)] for i, g in enumerate(there)}
-    size = len(borders) + 1
-    is_top = F.col("_key") == _longs([tops.get(g, 0) for g in range(size)])[F.col("_group")]
-    sent = F.struct(_longs([before.get(g, 0) for g in range(size)])[F.col("_group")].cast("int").alias("group"), F.lit(1).alias("copy"))
-    own = F.struct(F.col("_group").alias("group"), F.lit(0).alias("copy"))
-    dealt = grouped.withColumn("_to", F.explode(F.when(is_top, F.array(own, sent)).otherwise(F.array(own))))
-    order = Window.partitionBy("_to.group").orderBy("_to.copy", F.desc("_key"), "text")
-    following = dealt.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-    return following.where("_to.copy = 0").drop("_key", "_group", "_to")
-
-
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of an edited copy whose second half comes from the next document.
-
-    The edited text replaces the last half of the code points by as many (or all) of the
-    first ones of the next document by descending ``doc_id``.  Returns ``doc_id``,
-    ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
-    and ``near_next``: how like the text is to its edited copy and to the next document.
-    A null text counts as empty; repeated rows each get a row.
+    place = lambda x: F.shiftright(x.bitwiseAND(F.lit(0xFFFFFFFF)), 1)
+    # Equal hashes become neighbours; the last bit says which text an anchor is from.
+    both = F.sort_array(F.concat(a, F.transform(b, lambda x: x + 1)))
+    apart = lambda x, y: F.when(x % 2 == 0, place(x) - place(y)).otherwise(place(y) - place(x))
+    distance = lambda m: F.transform(F.filter(places(F.size(m) - 1), lambda i: _same_high(m[i], m[i + 1])), lambda i: apart(m[i], m[i + 1]))
+    equal = lambda x, y: F.coalesce(x == y, F.lit(False))
+    in_step = lambda d: F.size(F.filter(d, lambda x, i: equal(x, F.get(d, i - 1)) | equal(x, F.get(d, i + 1))))
+    single = F.least(F.size(a), F.size(b)) == 1
+    matched = let(F.sort_array(let(both, distance)), lambda d: F.when(single, F.size(d)).otherwise(in_step(d)))
+    return let(matched, lambda n: n / (F.size(a) + F.size(b) - n))
+
+
+def compared(docs: DataFrame, text: str, others: Sequence[str] = ()) -> DataFrame:
+    """The documents with fingerprints of several text columns and their likeness to the first.
+
+    Adds ``<column>_fingerprint`` for ``text`` and each of ``others``, and ``<column>_likeness``
+    for each of ``others``; new columns take the place of any of the same name.  A null text
+    counts as empty, and empty texts are alike.  Every row is judged by itself, so repeated rows stay.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sketched = texts.withColumn("sketch", sketch(F.col("text")))
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half))
-    both = with_next(sketched, ["text", "sketch"]).select("doc_id", n.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-    both = both.withColumn("edited_sketch", sketch(F.col("edited")))
-    return both.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("sketch")).alias("fingerprint"),
-        as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
-    )
+    columns = [text, *others]
+    names = dict(zip(columns, unused(docs, *(f"{c}_anchors" for c in columns))))
+    found = docs.withColumns({name: anchors(F.col(c)) for c, name in names.items()})
+    shown = {f"{c}_fingerprint": printed(F.col(names[c])) for c in columns}
+    like = {f"{c}_likeness": likeness(F.col(names[text]), F.col(names[c])) for c in others}
+    return found.withColumns(shown | like).drop(*names.values())

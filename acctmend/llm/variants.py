@@ -12,7 +12,6 @@ at most as many words as there are letters, however common they are.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -25,8 +24,6 @@ from acctmend.sources.fs import shared_work_dir
 MIN_LENGTH, MIN_COUNT = 7, 2
 #: How many times as common as a variant its form must be.
 COMMONER = 10
-#: One in so many runs loses a character, which gives the audit misspellings that it must find.
-MISSPELT = 31
 #: Words that a task counts before it sends them on.
 HELD_WORDS = 500_000
 END = "$"
@@ -40,31 +37,21 @@ def _count_words(batches: Batches) -> Batches:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     for batch in batches:
-        for key, text in zip(batch["key"], batch["text"]):
-            start = zlib.crc32(key.as_py())
-            runs = Counter(RUN.findall(text.as_py().lower().decode()))  # bytes: only A-Z change
-            for run, n in runs.items():
-                h = zlib.crc32(run.encode(), start)
-                if h % MISSPELT:
-                    counts[run] += n
-                elif len(run) > MIN_LENGTH:
-                    at = h % len(run)
-                    counts[run[:at] + run[at + 1 :]] += n
+        for text in batch["text"]:
+            counts.update(RUN.findall(text.as_py().lower().decode()))  # bytes: only A-Z change
             if len(counts) > HELD_WORDS:
                 yield summed()
                 counts = Counter()
     yield summed()
 
 
-def misspelt_words(docs: DataFrame) -> DataFrame:
-    """How often each word occurs (``word``, ``n``), once a fixed share of all runs has lost a character.
+def frequent_words(docs: DataFrame) -> DataFrame:
+    """How often each word of the texts occurs: ``word``, ``n``.
 
-    Runs are of Latin letters up to U+00FF, A-Z lower-cased.  Which lose a character, and which
-    one, follows from the document's id and the run.  Words with fewer than ``MIN_LENGTH``
-    characters or ``MIN_COUNT`` occurrences are left out.  Null texts have no words.
+    Words are runs of Latin letters up to U+00FF, A-Z lower-cased, of at least ``MIN_LENGTH``
+    characters and ``MIN_COUNT`` occurrences.  Null texts have no words.
     """
-    key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":")).cast("binary")
-    counts = docs.select(key.alias("key"), utf8().alias("text")).mapInArrow(_count_words, "word string, n long")
+    counts = docs.select(utf8().alias("text")).mapInArrow(_count_words, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 

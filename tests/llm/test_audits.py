@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -147,15 +146,10 @@ def _edits(word, letters):
 
 
 def test_variants_equal_trying_every_edit(spark, docs, empty, rows):
-    counts = Counter()
-    for doc_id, text, _, _ in rows:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = "".join(c.lower() if "A" <= c <= "Z" else c for c in run)
-            h = zlib.crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-            counts[run[: h % len(run)] + run[h % len(run) + 1 :] if h % 31 == 0 else run] += 1
+    runs = re.findall("[A-Za-zÀ-ÿ]+", "\n".join(text or "" for _, text, _, _ in rows))
+    counts = Counter("".join(c.lower() if "A" <= c <= "Z" else c for c in run) for run in runs)
     counts = {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
-    words = variants.misspelt_words(docs)
-    assert dict(map(tuple, words.collect())) == counts
+    assert dict(map(tuple, variants.frequent_words(docs).collect())) == counts
     # A chain of forms, each ten times as common, and ties.
     counts |= {"chained": 2, "chainey": 30, "chainex": 30, "chainez": 400, "thainez": 5000, "thainezz": 60000}
     words = spark.createDataFrame(list(counts.items()), "word string, n long")
@@ -172,4 +166,4 @@ def test_variants_equal_trying_every_edit(spark, docs, empty, rows):
         want[word][1] = root
     assert {r[0]: list(r[1:]) for r in variants.spelling_variants(words).collect()} == want
     assert want["chainez"][1] == "thainezz"
-    assert variants.spelling_variants(variants.misspelt_words(empty)).count() == 0
+    assert variants.spelling_variants(variants.frequent_words(empty)).count() == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import functools
 import itertools
 import math
 import os
@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from acctmend.llm import bpe, ctw, langid, packing, pii, quality, queries, repeats, simhash, syncmers, token_counts
@@ -74,17 +75,6 @@ def test_token_totals_follow_signed_batches_and_ignore_repeats(spark, docs):
     assert total()[0] == n - 1
 
 
-def test_token_totals_of_a_table_pass_through_all_kinds_of_batches(spark, small, monkeypatch):
-    sent, commit = [], token_counts.commit
-    monkeypatch.setattr(token_counts, "commit", lambda *args: sent.append((args[2], commit(*args))))
-    found = queries.token_totals(spark, small)
-    ledger = token_counts.count_tokens(spark.read.parquet(f"{small}/documents.parquet"), tokenizer_text(), queries.TOKENIZER)
-    sums = [F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_chars").alias("n_chars")]
-    assert listed(found) == listed(ledger.groupBy(*token_counts.GROUP).agg(*sums))
-    loads = [(f"load-{k}", True) for k in range(queries.LOADS)]
-    assert sent == [*loads, ("load-0", False), ("withdraw-0", True), ("reload-0", True)]
-
-
 @pytest.mark.parametrize("limits", [(64, 3, 64), (64, 8, 20)])
 def test_packing_places_every_id_once_within_all_limits(spark, limits):
     rows = [(i, "word " * n) for i, n in enumerate([0, 1, 2, 3, 200, 63, 64, 65, 5, 5, 5, 5])]
@@ -224,17 +214,42 @@ def test_rules_are_ordered_by_rejections_per_second(spark):
     assert quality.cascade_order(texts, rules) == ["fast", "slow", "none"]
 
 
-def test_fingerprints_of_edited_texts(docs, empty, small, spark):
-    assert syncmers.fingerprints(docs).count() == docs.count()
-    assert syncmers.fingerprints(empty).count() == 0
-    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
-    ids = sorted(texts, reverse=True)
-    found = {r["doc_id"]: r for r in queries.syncmer_fingerprints(spark, small).collect()}
-    for doc_id, following in zip(ids, ids[1:] + ids[:1]):
-        text, half = texts[doc_id], len(texts[doc_id]) // 2
-        edited = text[: len(text) - half] + texts[following][:half]
-        assert found[doc_id]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-    assert np.mean([r["near_edited"] > r["near_next"] for r in found.values()]) > 0.95
+def _anchors(text):
+    """First place of each closed syncmer of three words, by its hash."""
+    folded = lambda values: functools.reduce(lambda seed, v: xxhash.xxh64_intdigest(v, seed), values, 42)
+    h = [xxhash.xxh64_digest(w.encode(), 42)[::-1] for w in WORD.findall(text or "")]
+    signed = [int.from_bytes(x, "little", signed=True) for x in h]
+    if len(h) < 3:
+        return {folded(h) >> 33: 0}
+    chosen = [i for i in range(len(h) - 2) if min(signed[i], signed[i + 2]) <= signed[i + 1]]
+    return {folded(h[i : i + 3]) >> 33: i for i in reversed(chosen)}
+
+
+def _likeness(a, b):
+    distances = Counter(a[h] - b[h] for h in a.keys() & b.keys())
+    alone = min(len(a), len(b)) == 1
+    matched = sum(n for n in distances.values() if n > 1 or alone)
+    return matched / (len(a) + len(b) - matched)
+
+
+def test_fingerprints_match_by_position(spark, empty):
+    words = [f"w{i * i % 61}" for i in range(400)]
+    long = " ".join(words)
+    texts = [*TEXTS, long, " ".join(words[150:]), " ".join([*words[:200], "new", *words[200:]]), " ".join(reversed(words))]
+    texts += [f"{' '.join(f'a{i}' for i in range(3000))} {PASSAGE}", f"{PASSAGE} {' '.join(f'b{i}' for i in range(3000))}"]
+    pairs = [(a, b, "x") for a in texts for b in texts]
+    frame = spark.createDataFrame([*pairs, pairs[0]], "text string, other string, _text_anchors string")
+    found = syncmers.compared(frame, "text", ["other"]).collect()
+    assert len(found) == len(pairs) + 1 and {r["_text_anchors"] for r in found} == {"x"}
+    anchors = {text: _anchors(text) for text in texts}
+    for row in found:
+        a, b = anchors[row["text"]], anchors[row["other"]]
+        assert row["text_fingerprint"] == "".join(f"{h:08x}" for h in sorted(a)[: syncmers.PRINTED])
+        assert row["other_likeness"] == pytest.approx(_likeness(a, b))
+        assert row["text"] != row["other"] or row["other_likeness"] == 1
+    # A passage of 40 words is found between two texts of 3,000.
+    assert _likeness(*(anchors[t] for t in texts[-2:])) > 0
+    assert syncmers.compared(empty, "text", ["lang"]).count() == 0
 
 
 def test_languages_of_held_out_documents(spark, medium, docs, empty):
