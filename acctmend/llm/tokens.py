@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -70,18 +72,38 @@ class WordIds:
 
 #: Bytes of text that are encoded together.
 TOGETHER = 1 << 20
+#: Seconds without a text to encode after which a Python worker gives the memory back.
+IDLE_SECONDS = 5
+_forgetting: Timer | None = None
+
+
+def _forget() -> None:
+    """Drops the tokenizer and its words, and returns their memory to the system, not only to the process."""
+    library_ids.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
 
 
 def ids_of_texts(content: str, texts: pa.Array) -> Iterator[bytes]:
     """The ids of each text of an Arrow column of bytes, as ``library_ids`` gives them."""
+    global _forgetting
+    if _forgetting:
+        _forgetting.cancel()
     ids, held, size = library_ids(content), [], 0
-    for text in texts:
-        held.append(text.as_py())
-        size += len(held[-1])
-        if size >= TOGETHER:
-            yield from ids.each(held)
-            held, size = [], 0
-    yield from ids.each(held)
+    try:
+        for text in texts:
+            held.append(text.as_py())
+            size += len(held[-1])
+            if size >= TOGETHER:
+                yield from ids.each(held)
+                held, size = [], 0
+        yield from ids.each(held)
+    finally:
+        _forgetting = Timer(IDLE_SECONDS, _forget)
+        _forgetting.daemon = True
+        _forgetting.start()
 
 
 def packed_ids(ids: list[int]) -> bytes:
@@ -137,7 +159,7 @@ def library_ids(content: str) -> WordIds | TextIds:
 
     A vocabulary that drops white space, case and the link to punctuation is asked once per
     distinct word stem; any other one gets whole texts.  A Python worker keeps the function, and
-    the words that it remembers, for the tasks that follow.
+    the words that it remembers, for the tasks that follow, until it is idle or does other work.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
