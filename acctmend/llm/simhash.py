@@ -66,7 +66,8 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     probes = entries.withColumn("flip", ball).select("k", F.col("value").bitwiseXOR(F.col("flip").cast("long")).alias("value"), F.col("fp").alias("b"))
     quiet = entries.join(crowds, ["k", "value"], "left_anti").withColumnRenamed("fp", "a")
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    matched = quiet.join(probes, ["k", "value"]).where((F.col("a") < F.col("b")) & (apart <= MAX_BITS)).select("a", "b")
+    # Spark takes exploded rows for as few as before and would broadcast them, 66 for each fingerprint.
+    matched = quiet.join(probes.hint("merge"), ["k", "value"]).where((F.col("a") < F.col("b")) & (apart <= MAX_BITS)).select("a", "b")
 
     crowded = probes.join(crowds, ["k", "value"], "left_semi").select(F.col("b").alias("a")).distinct()
     one_away = F.explode(F.array(*[F.lit(1 << b if b < 63 else -(1 << 63)) for b in range(64)]))

@@ -144,6 +144,14 @@ def test_near_copies_equal_brute_force(spark, docs, empty):
     assert simhash.one_per_group(docs).columns == docs.columns
 
 
+def test_looked_up_fingerprints_are_not_sent_to_every_machine(spark, capsys):
+    path = shared_work_dir(spark, "prints-test")
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(path)
+    simhash.near_pairs(spark.read.parquet(path)).explain()
+    inner = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "Inner" in line]
+    assert len(inner) == 1 and "SortMergeJoin" in inner[0]
+
+
 def test_near_copies_are_dropped_by_row(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, c.upper()), (1, b), (4, None), (None, "")]
