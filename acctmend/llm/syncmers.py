@@ -29,7 +29,7 @@ def anchors(text: Column) -> Column:
     """The distinct closed syncmers of a text with their first places, in order: ``array<long>``.
 
     The high half of an anchor is its hash (31 bits), the low half twice its place in words.
-    A text of fewer words than a run has one anchor, the hash of all its words.
+    A text of no more words than a run has one anchor, the hash of all its words.
     """
     high = lambda h: F.shiftleft(F.shiftrightunsigned(h, 33), 32)
 
@@ -38,7 +38,7 @@ def anchors(text: Column) -> Column:
         inner = lambda i: F.array_min(F.array(*[h[i + k] for k in range(1, RUN - 1)]))
         at_edge = F.filter(places(F.size(h) - RUN + 1), lambda i: edge(i) <= inner(i))
         runs = F.transform(at_edge, lambda i: high(F.xxhash64(*[h[i + k] for k in range(RUN)])) + 2 * i)
-        return F.when(F.size(h) < RUN, F.array(high(F.xxhash64(h)))).otherwise(F.sort_array(runs))
+        return F.when(F.size(h) <= RUN, F.array(high(F.xxhash64(h)))).otherwise(F.sort_array(runs))
 
     first = lambda a: F.filter(a, lambda x, i: ~_same_high(x, F.get(a, i - 1)))
     return let(let(F.transform(words(text), lambda w: F.xxhash64(w)), chosen), first)

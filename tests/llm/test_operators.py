@@ -227,7 +227,7 @@ def _anchors(text):
     folded = lambda values: functools.reduce(lambda seed, v: xxhash.xxh64_intdigest(v, seed), values, 42)
     h = [xxhash.xxh64_digest(w.encode(), 42)[::-1] for w in WORD.findall(text or "")]
     signed = [int.from_bytes(x, "little", signed=True) for x in h]
-    if len(h) < 3:
+    if len(h) <= 3:
         return {folded(h) >> 33: 0}
     chosen = [i for i in range(len(h) - 2) if min(signed[i], signed[i + 2]) <= signed[i + 1]]
     return {folded(h[i : i + 3]) >> 33: i for i in reversed(chosen)}
@@ -260,6 +260,14 @@ def test_fingerprints_match_by_position(spark, empty):
     assert syncmers.compared(empty, "text", ["lang"]).count() == 0
 
 
+def test_texts_of_three_words_are_compared(spark):
+    texts = [f"{a} {b} {c}" for a, b, c in itertools.permutations(["one", "two", "three"])]
+    found = syncmers.compared(spark.createDataFrame([(a, b) for a in texts for b in texts], "text string, other string"), "text", ["other"])
+    for row in found.collect():
+        assert len(row["text_fingerprint"]) == 8
+        assert row["other_likeness"] == (row["text"] == row["other"])
+
+
 def test_languages_of_held_out_documents(spark, medium, docs, empty):
     labelled = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
     found = queries.document_languages(spark, medium).where("held_out").join(labelled, "doc_id")
