@@ -11,38 +11,19 @@ at most as many words as there are letters, however common they are.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctmend.llm.text import Batches, stored, utf8
+from acctmend.llm.text import stored
 from acctmend.sources.fs import shared_work_dir
 
 MIN_LENGTH, MIN_COUNT = 7, 2
 #: How many times as common as a variant its form must be.
 COMMONER = 10
-#: Words that a task counts before it sends them on.
-HELD_WORDS = 500_000
 END = "$"
-RUN = re.compile(f"[a-zÀ-ÿ]{{{MIN_LENGTH},}}")
-
-
-def _count_words(batches: Batches) -> Batches:
-    counts: Counter[str] = Counter()
-
-    def summed() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(RUN.findall(text.as_py().lower().decode()))  # bytes: only A-Z change
-            if len(counts) > HELD_WORDS:
-                yield summed()
-                counts = Counter()
-    yield summed()
+RUN = f"[A-Za-zÀ-ÿ]{{{MIN_LENGTH},}}"
 
 
 def frequent_words(docs: DataFrame) -> DataFrame:
@@ -51,8 +32,9 @@ def frequent_words(docs: DataFrame) -> DataFrame:
     Words are runs of Latin letters up to U+00FF, A-Z lower-cased, of at least ``MIN_LENGTH``
     characters and ``MIN_COUNT`` occurrences.  Null texts have no words.
     """
-    counts = docs.select(utf8().alias("text")).mapInArrow(_count_words, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+    runs = docs.select(F.explode(F.regexp_extract_all("text", F.lit(RUN), F.lit(0))).alias("run"))
+    words = runs.select(F.translate("run", ascii_uppercase, ascii_lowercase).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
 def near_words(words: DataFrame) -> DataFrame:

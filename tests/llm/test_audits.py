@@ -167,3 +167,9 @@ def test_variants_equal_trying_every_edit(spark, docs, empty, rows):
     assert {r[0]: list(r[1:]) for r in variants.spelling_variants(words).collect()} == want
     assert want["chainez"][1] == "thainezz"
     assert variants.spelling_variants(variants.frequent_words(empty)).count() == 0
+
+
+def test_words_are_counted_in_spark_memory(docs, capsys):
+    variants.frequent_words(docs).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Arrow" not in plan and "Python" not in plan
