@@ -81,16 +81,22 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
     smallest ``doc_id`` of the group, one row per input row.  Texts without words (null
     ones too) have fingerprint zero and are linked like any others.
+
+    Fingerprints take few bytes when stored, so Spark would broadcast them for a long time
+    while the documents grow.  Joins by fingerprint are sorted instead, to keep them out of
+    the driver's memory; only groups of several fingerprints may be broadcast.
     """
     spark = docs.sparkSession
     work = shared_work_dir(spark, "near-copies")
     printed = stored(docs.select("doc_id", fingerprint(shingle=shingle).alias("fp")), f"{work}/prints")
     prints = stored(printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), f"{work}/distinct")
     roots = components(near_pairs(prints), f"{work}/links")
-    rooted = prints.join(roots, prints["fp"] == roots["node"], "left").withColumn("root", F.coalesce("root", "fp"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.select("fp", "root").join(smallest, "root").select("fp", "component_id")
-    return printed.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    rooted = prints.join(roots.hint("merge"), prints["fp"] == roots["node"], "left")
+    smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("first_id").alias("least_id"))
+    # A fingerprint without links looks itself up in vain, as a null would bring all of them to one task.
+    keyed = rooted.select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    groups = keyed.join(smallest, "root", "left").select("fp", F.coalesce("least_id", "first_id").alias("component_id"))
+    return printed.join(groups.hint("merge"), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:

@@ -152,6 +152,12 @@ def test_looked_up_fingerprints_are_not_sent_to_every_machine(spark, capsys):
     assert len(inner) == 1 and "SortMergeJoin" in inner[0]
 
 
+def test_fingerprints_are_not_collected_by_the_driver(spark, docs, capsys):
+    simhash.near_copies(docs).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [fp#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_near_copies_are_dropped_by_row(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, c.upper()), (1, b), (4, None), (None, "")]
