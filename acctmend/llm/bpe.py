@@ -2,9 +2,8 @@
 
 Byte-pair encoding joins the pair with the earliest merge rule again and again.
 The same tokens follow from one pass over a word: take the longest vocabulary
-entry that starts here (found for all places at once by an Aho-Corasick
-automaton), keep it if it is *compatible* with the token before it, else try
-the next shorter entry, else take back the token before.  Two neighbours are
+entry that starts here (found in a trie), keep it if it is *compatible* with the token before it,
+else try the next shorter entry, else take back the token before.  Two neighbours are
 compatible if the merge rules, run on their joined text, give back just these
 two.  Each place fails at most once, so the time is linear in the word's length.
 """
@@ -13,7 +12,9 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from acctmend.llm.text import per_row, utf8
-from acctmend.llm.tokens import StemIds, WordIds, packed_ids
+from acctmend.llm.tokens import JOINED, StemIds, WordIds, packed_ids
 
 #: Remembered answers about neighbouring tokens; beyond that a worker starts afresh.
 KEPT_PAIRS = 500_000
@@ -58,10 +59,14 @@ class BytePairEncoder:
         self._length = [len(s) for s in spelled]
         by_spelling = {s: i for i, s in enumerate(spelled)}
         self._shorter = [next((by_spelling[s[:k]] for k in range(len(s) - 1, 0, -1) if s[:k] in by_spelling), -1) for s in spelled]
-        self._matches = ahocorasick.Automaton()
-        for i, s in enumerate(spelled):
-            self._matches.add_word(s[::-1], i)
-        self._matches.make_automaton()
+        self._most = max(self._length)
+        self._starts_of_tokens = ahocorasick.Automaton()
+        self._longest: dict[str, int] = {}
+        for s in spelled:
+            self._starts_of_tokens.add_word(s, 0)
+            token = -1
+            for k in range(1, len(s) + 1):
+                token = self._longest[s[:k]] = by_spelling.get(s[:k], token)
         self._compatible: dict[tuple[int, int], bool] = {}
 
         self._end = model.get("end_of_word_suffix") or ""
@@ -111,28 +116,32 @@ class BytePairEncoder:
 
     def _encode_word(self, word: str) -> list[int]:
         raw = word.encode()
-        symbols = "".join([self._inner[b] for b in raw[:-1]]) + self._last[raw[-1]]
-        n = len(symbols)
-        longest = [-1] * n
-        for end, token in self._matches.iter(symbols[::-1]):
-            start = n - 1 - end
-            if longest[start] < 0 or self._length[token] > self._length[longest[start]]:
-                longest[start] = token
+        symbols = "".join(map(self._inner.__getitem__, raw[:-1])) + self._last[raw[-1]]
+        n, length, most = len(symbols), self._length, self._most
+        known, longest, reach = self._compatible.get, self._longest, self._starts_of_tokens.longest_prefix
         failed = bytearray(n + 1)
         out: list[int] = []
-        place, token = 0, longest[0] if n else -1
+        place, token = 0, -1
         while place < n:
-            end = place + self._length[token]
-            if not failed[end] and (not out or self.compatible(out[-1], token)):
+            if token < 0:
+                rest = symbols[place : place + most]
+                token = longest[rest[: reach(rest)]]
+            end = place + length[token]
+            if failed[end]:
+                fits = False
+            elif not out:
+                fits = True
+            elif (fits := known((out[-1], token))) is None:
+                fits = self.compatible(out[-1], token)
+            if fits:
                 out.append(token)
-                place = end
-                token = longest[place] if place < n else -1
+                place, token = end, -1
             elif self._shorter[token] >= 0:
                 token = self._shorter[token]
             else:
                 failed[place] = 1
                 token = out.pop()
-                place -= self._length[token]
+                place -= length[token]
         return [self._ids[t] for t in out]
 
     def _normal(self, text: str) -> str:
@@ -140,7 +149,10 @@ class BytePairEncoder:
             return text.lower() if "Lowercase" in self._steps else text
         if "NFC" in self._steps:
             text = unicodedata.normalize("NFC", text)
-        return "".join(map(str.lower, text)) if "Lowercase" in self._steps else text
+        if "Lowercase" not in self._steps:
+            return text
+        # Only a capital sigma is lower-cased by what stands around it.
+        return "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the names of special tokens in it become those tokens."""
@@ -153,6 +165,17 @@ class BytePairEncoder:
                     ids += self._encode_word(word)
         return ids
 
+    def encode_each(self, words: Sequence[str]) -> list[list[int]]:
+        """Ids of several words without white space; those made of letters are split as one text.
+
+        Each of them gives at least one part, so as many parts as words mean one for each.
+        """
+        plain = [word for word in words if word.isalpha()]
+        text = " ".join(plain)
+        parts = [] if self._apart and self._apart.search(text) else self._words.findall(self._normal(text))
+        known = dict(zip(plain, map(self._encode_word, parts))) if len(parts) == len(plain) else {}
+        return [known[word] if word in known else self.encode(word) for word in words]
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' text, joined by spaces, gathered from the offset table in one step."""
         if not len(ids):
@@ -167,7 +190,7 @@ class BytePairEncoder:
 def encoder(content: str) -> tuple[BytePairEncoder, WordIds]:
     """The encoder of a tokenizer file and its per-word memory, made once per worker."""
     bpe = BytePairEncoder(content)
-    encode = lambda words: [packed_ids(bpe.encode(w)) for w in words]
+    encode = lambda words: [packed_ids(ids) for part in batched(words, JOINED) for ids in bpe.encode_each(part)]
     if not StemIds.takes_words_apart(bpe.encode):
         return bpe, WordIds(encode)
     return bpe, WordIds(StemIds(encode), ignores_case=all("<" in name for name in bpe.special))

@@ -58,6 +58,14 @@ def test_encoding_equals_the_library_and_decodes(docs, empty):
     assert bpe.encode_and_decode(empty, content).count() == 0
 
 
+def test_words_encoded_together_equal_words_encoded_alone():
+    encoder = bpe.BytePairEncoder(tokenizer_text())
+    # Made-up words: capitals whose small form depends on what follows or has two parts, special tokens, digits.
+    plain, odd = ["Heated", "ΑΣ", "été", "日本語", "thinghable", "heated"], ["İx", "don't", "<|endoftext|>", "a1", "Z" * 3000, "ΣΑΣ"]
+    for words in (plain, odd, plain + odd, []):
+        assert encoder.encode_each(words) == [encoder.encode(word) for word in words]
+
+
 def test_token_totals_follow_signed_batches_and_ignore_repeats(spark, docs):
     state = shared_work_dir(spark, "totals-test")
     ledger = token_counts.count_tokens(docs, tokenizer_text(), "v1").cache()
