@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctmend.llm.text import Batches, utf8
+from acctmend.llm.text import Batches, release_memory, utf8
 from acctmend.llm.tokens import ids_of_texts
 
 MAX_TOKENS, MAX_SEGMENTS, MAX_LOSS_TOKENS = 4096, 64, 4096
@@ -178,6 +178,7 @@ def pack(
 
     def run(batches: Batches) -> Batches:
         def rows() -> Iterator[dict]:
+            release_memory()  # what earlier tasks left in this worker
             packer = Packer(TaskContext.get().partitionId() * SEQUENCES_PER_TASK, limits)
             for batch in batches:
                 for doc_id, raw in zip(batch["doc_id"], ids_of_texts(content, batch["text"])):
@@ -186,7 +187,7 @@ def pack(
                     if packer.held >= WINDOW_TOKENS:
                         yield from packer.pack()
             yield from packer.pack(last=True)
-            pa.default_memory_pool().release_unused()  # the Python worker outlives the task
+            release_memory()
 
         return _in_batches(rows())
 

@@ -18,13 +18,12 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctmend.llm.text import Batches, per_row, row_key, stored, unused
+from acctmend.llm.text import Batches, per_row, release_memory, row_key, stored, unused
 from acctmend.sources.fs import shared_work_dir
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -34,6 +33,8 @@ MAX_HIDDEN_BITS, MIN_DOCUMENTS = 0.5, 3
 COMMON_TERMS = 20_000
 #: Distinct terms that a task counts before it sends them on.
 HELD_TERMS = 500_000
+#: Texts that are masked together.
+MASKED_ROWS = 200
 #: Bits of the table that tells tasks which terms may be revealing; its size does not grow with the corpus.
 SLOTS = 1 << 24
 
@@ -206,28 +207,33 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.drop("terms").join(terms, "row_key", "left").select("doc_id", "row_key", "spans", by_start(F.coalesce("terms", none)).alias("terms"))
 
 
+def _masked(text: str | None, terms: list[dict]) -> str | None:
+    """A text with its values, and the terms at the given places, replaced by their kind."""
+    if text is None:
+        return None
+    spans = sorted(personal_spans(text) + [("term", t["start"], t["end"]) for t in terms], key=lambda s: s[1])
+    parts, last = [], 0
+    for kind, start, end in spans:
+        if start >= last:
+            parts += [text[last:start], f"[{kind}]"]
+        last = max(last, end)
+    return "".join([*parts, text[last:]])
+
+
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with each value replaced by its kind, as ``[email]``, and revealing terms by ``[term]``."""
 
-    @F.pandas_udf("string")
-    def replace(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        def one(text, starts, ends):
-            if text is None:
-                return None
-            spans = personal_spans(text)
-            if starts is not None:
-                spans = sorted(spans + [("term", s, e) for s, e in zip(starts, ends)], key=lambda s: s[1])
-            parts, last = [], 0
-            for kind, start, end in spans:
-                if start >= last:
-                    parts += [text[last:start], f"[{kind}]"]
-                last = max(last, end)
-            return "".join([*parts, text[last:]])
-
-        return pd.Series([one(*row) for row in zip(texts, starts, ends)], dtype=object)
-
     key, terms = unused(docs, "row_key", "terms")
     found = find_personal_data(docs).where(F.size("terms") > 0).select(F.col("row_key").alias(key), F.col("terms").alias(terms)).dropDuplicates([key])
     joined = docs.withColumn(key, row_key()).join(found, key, "left")
-    cleaned = replace(F.col("text"), F.col(f"{terms}.start"), F.col(f"{terms}.end"))
-    return joined.select(*[cleaned.alias("text") if c == "text" else joined[c] for c in docs.columns])
+    columns = docs.columns
+
+    def mask(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, MASKED_ROWS):
+                part = batch.slice(start, MASKED_ROWS)
+                texts = [_masked(text, spans or []) for text, spans in zip(part["text"].to_pylist(), part[terms].to_pylist())]
+                yield part.select(columns).set_column(columns.index("text"), part.schema.field("text"), pa.array(texts, part["text"].type))
+        release_memory()
+
+    return joined.select(*columns, terms).mapInArrow(mask, docs.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -78,6 +79,14 @@ def per_row(function: Callable[..., dict], schema: pa.Schema, rows: int = 2000)
     return run
 
 
+def release_memory() -> None:
+    """Returns memory that a Python worker has freed to the system, as the worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def stored(frame: DataFrame, path: str) -> DataFrame:
     """Writes a result to the shared folder and reads it back, so that lost executors cost no recomputation."""
     frame.write.parquet(path)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import ctypes
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
+from string import ascii_lowercase
 from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from acctmend.llm.text import release_memory
 
 #: Words whose ids are kept in each half of a memory, some 200 bytes each.
 KEPT_WORDS = 100_000
@@ -71,19 +74,65 @@ class WordIds:
 
 
 #: Bytes of text that are encoded together.
-TOGETHER = 1 << 20
+TOGETHER = 4 << 20
+#: Stems that a ``StemTable`` keeps, some 30 bytes each.
+KEPT_ROWS = 500_000
 #: Seconds without a text to encode after which a Python worker gives the memory back.
 IDLE_SECONDS = 5
 _forgetting: Timer | None = None
 
 
 def _forget() -> None:
-    """Drops the tokenizer and its words, and returns their memory to the system, not only to the process."""
+    """Drops the tokenizer and its words."""
     library_ids.cache_clear()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
-    if trim:
-        trim(0)
+    _stem_table.cache_clear()
+    release_memory()
+
+
+class StemTable:
+    """Ids of a column of texts, from a table of word stems and their ids.
+
+    Arrow splits the texts and looks the words up, so Python only sees stems that are new.
+    Stems are taken apart as in ``StemIds``.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self._encode = encode
+        self._stems, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._marks = pa.array([b"", *encode([".", ","])], pa.binary())
+
+    def _ids_of(self, stems: pa.Array) -> pa.Array:
+        at = pc.index_in(stems, self._stems)
+        if at.null_count:
+            if len(self._stems) > KEPT_ROWS:
+                self._stems, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+                at = pc.index_in(stems, self._stems)
+            new = stems.filter(at.is_null()).unique()
+            ids = pa.array(self._encode([stem.decode("utf-8", "replace") for stem in new.view(pa.binary()).to_pylist()]), pa.binary())
+            self._stems, self._ids = pa.concat_arrays([self._stems, new]), pa.concat_arrays([self._ids, ids])
+            at = pc.index_in(stems, self._stems)
+        return self._ids.take(at)
+
+    def each(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a column of bytes."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        plain = pc.match_substring_regex(words, r"^\p{L}+[.,]?$")
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, ".,")), words)
+        mark = pc.if_else(plain, pc.add(pc.cast(pc.ends_with(words, "."), "int8"), pc.multiply(pc.cast(pc.ends_with(words, ","), "int8"), 2)), 0)
+        ids = pc.binary_join_element_wise(self._ids_of(stems), self._marks.take(mark), b"").take(coded.indices)
+        places = np.frombuffer(ids.buffers()[1], "<i4")
+        ends = places[np.cumsum(split.value_lengths().to_numpy())].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        for start, end in zip([0, *ends], ends):
+            yield joined[start:end].tobytes()
+
+
+@lru_cache(maxsize=1)
+def _stem_table(content: str) -> StemTable | None:
+    encode = _stem_encoder(content)
+    return encode and StemTable(encode)
 
 
 def ids_of_texts(content: str, texts: pa.Array) -> Iterator[bytes]:
@@ -91,15 +140,15 @@ def ids_of_texts(content: str, texts: pa.Array) -> Iterator[bytes]:
     global _forgetting
     if _forgetting:
         _forgetting.cancel()
-    ids, held, size = library_ids(content), [], 0
+    table = _stem_table(content)
     try:
-        for text in texts:
-            held.append(text.as_py())
-            size += len(held[-1])
-            if size >= TOGETHER:
-                yield from ids.each(held)
-                held, size = [], 0
-        yield from ids.each(held)
+        if table is None:
+            yield from map(library_ids(content), (text.as_py() for text in texts))
+            return
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TOGETHER
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(texts)]):
+            yield from table.each(texts.slice(start, end - start))
     finally:
         _forgetting = Timer(IDLE_SECONDS, _forget)
         _forgetting.daemon = True
@@ -136,7 +185,7 @@ class StemIds:
 
     @staticmethod
     def takes_words_apart(ids: Callable[[str], list[int]]) -> bool:
-        return ids("Ab  cd\ne, fg.") == [i for part in ("ab", "cd", "e", ",", "fg", ".") for i in ids(part)]
+        return ids("Ab  cd\ne, fg. hé.") == [i for part in ("ab", "cd", "e", ",", "fg", ".", "hé", ".") for i in ids(part)]
 
     @staticmethod
     def _apart(word: str) -> tuple[str, str]:
@@ -153,22 +202,29 @@ class StemIds:
         return [ids[stem] + ids[mark] for stem, mark in apart]
 
 
-@lru_cache(maxsize=1)
-def library_ids(content: str) -> WordIds | TextIds:
-    """A function from UTF-8 text to its ids as the ``tokenizers`` library gives them.
-
-    A vocabulary that drops white space, case and the link to punctuation is asked once per
-    distinct word stem; any other one gets whole texts.  A Python worker keeps the function, and
-    the words that it remembers, for the tasks that follow, until it is idle or does other work.
-    """
+def _tokenizer(content: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _keeps_small_letters(tokenizer) -> bool:
+    """Whether a word of a-z reaches the tokenizer's model whole and unchanged."""
+    normal, cut = tokenizer.normalizer, tokenizer.pre_tokenizer
+    same = normal is None or normal.normalize_str(ascii_lowercase) == ascii_lowercase
+    whole = cut is None or [part for part, _ in cut.pre_tokenize_str(ascii_lowercase)] == [ascii_lowercase]
+    return same and whole and not any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+
+
+def _stem_encoder(content: str) -> Callable[[list[str]], list[bytes]] | None:
+    """The library's ids of word stems; None for a tokenizer whose words cannot be taken apart."""
+    tokenizer = _tokenizer(content)
     if not StemIds.takes_words_apart(lambda text: tokenizer.encode(text, add_special_tokens=False).ids):
-        return TextIds(tokenizer)
+        return None
 
     vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -179,13 +235,17 @@ def library_ids(content: str) -> WordIds | TextIds:
             for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False):
                 yield packed_ids(encoding.ids)
 
+    model, small_letters = tokenizer.model, _keeps_small_letters(tokenizer)
+
     def encode(stems: list[str]) -> list[bytes]:
-        """The ids of plain words are taken apart where a token ends a word.
+        """Words of small letters go straight to the model; those of other letters are joined to texts.
 
-        Each word has at least one such token, so as many ends as words mean one for each.
+        Such a text is taken apart where a token ends a word.  Each word has at least one such
+        token, so as many ends as words mean one for each.
         """
-        plain = [stem for stem in stems if stem.isalpha()]
-        known: dict[str, bytes] = {}
+        small = [stem for stem in stems if stem.isascii() and stem.isalpha() and stem.islower()] if small_letters else []
+        known = {stem: packed_ids([token.id for token in model.tokenize(stem)]) for stem in small}
+        plain = [stem for stem in stems if stem.isalpha() and stem not in known]
         for part in batched(plain, JOINED):
             ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
             ends = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist()
@@ -196,4 +256,19 @@ def library_ids(content: str) -> WordIds | TextIds:
         known.update(zip(others, encode_one_by_one(others)))
         return [known[stem] for stem in stems]
 
-    return WordIds(StemIds(encode), ignores_case=all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()))
+    return encode
+
+
+@lru_cache(maxsize=1)
+def library_ids(content: str) -> WordIds | TextIds:
+    """A function from UTF-8 text to its ids as the ``tokenizers`` library gives them.
+
+    A vocabulary that drops white space, case and the link to punctuation is asked once per
+    distinct word stem; any other one gets whole texts.  A Python worker keeps the function, and
+    the words that it remembers, for the tasks that follow, until it is idle or does other work.
+    """
+    encode = _stem_encoder(content)
+    if encode is None:
+        return TextIds(_tokenizer(content))
+    special = _tokenizer(content).get_added_tokens_decoder().values()
+    return WordIds(StemIds(encode), ignores_case=all("<" in t.content for t in special))

@@ -10,11 +10,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from acctmend.llm import bpe, ctw, langid, packing, pii, quality, queries, repeats, simhash, syncmers, token_counts
+from acctmend.llm import bpe, ctw, langid, packing, pii, quality, queries, repeats, simhash, syncmers, token_counts, tokens
 from acctmend.llm.graph import components
 from acctmend.llm.text import in_fold, tokenizer_text
 from acctmend.sources.fs import shared_work_dir
@@ -66,6 +67,22 @@ def test_words_encoded_together_equal_words_encoded_alone():
         assert encoder.encode_each(words) == [encoder.encode(word) for word in words]
 
 
+def test_ids_of_a_column_equal_the_library(monkeypatch):
+    from tokenizers import Tokenizer
+
+    # Made-up texts: white space at both ends, accents, special tokens, a broken character, marks without a word.
+    texts = ["", " ", " The the, THE. ", "Été été. E\u0301te", "<|endoftext|> <|EndOfText|>", "a1,b.. ... ,", "İstanbul ΑΣ. ß", "x\u00a0y don't", "word " * 50]
+    raw = [*[text.encode() for text in texts], b"caf\xc3 ok"]
+    library = Tokenizer.from_str(tokenizer_text())
+    expected = [library.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids for text in raw]
+    monkeypatch.setattr(tokens, "TOGETHER", 20)
+    monkeypatch.setattr(tokens, "KEPT_ROWS", 3)
+    for column in (pa.array(raw), pa.array(raw, pa.large_binary()), pa.array([b"cut off", *raw]).slice(1)):
+        found = tokens.ids_of_texts(tokenizer_text(), column)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    assert list(tokens.ids_of_texts(tokenizer_text(), pa.array([], pa.binary()))) == []
+
+
 def test_token_totals_follow_signed_batches_and_ignore_repeats(spark, docs):
     state = shared_work_dir(spark, "totals-test")
     ledger = token_counts.count_tokens(docs, tokenizer_text(), "v1").cache()
