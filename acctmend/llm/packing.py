@@ -84,17 +84,17 @@ class Packer:
     def pack(self, last: bool = False) -> Iterator[dict]:
         """Packs what waits; the sequence that is not full stays open unless this is the last call."""
         waiting, self._waiting, self.held = self._waiting, [], 0
-        sizes = np.array([(p.left, 1, p.loss(p.left)) for p in waiting], float).reshape(-1, 3)
-        shares = sizes / self._limits
+        sizes = np.array([(p.left, 1, p.loss(p.left)) for p in waiting], float).reshape(-1, 3).T.copy()
+        shares = sizes / self._limits[:, None]
         there = len(waiting)
         while there:
             room = np.array(self._room, float)
-            fits = (sizes <= room).all(axis=1)
+            fits = (sizes[0] <= room[0]) & (sizes[2] <= room[2])
             if fits.any() and self._room[1] > 1:
-                k = int(np.argmax(np.where(fits, shares @ (room / self._limits), -1.0)))
+                k = int(np.argmax(np.where(fits, (room / self._limits) @ shares, -1.0)))
                 length = waiting[k].left
             else:
-                k = int(np.argmax(sizes[:, 0]))
+                k = int(np.argmax(sizes[0]))
                 length = waiting[k].fitting(self._room[0], self._room[2])
             if length:
                 piece = waiting[k]
@@ -102,10 +102,10 @@ class Packer:
                 self._open.append((piece, piece.start, length))
                 piece.start += length
                 if piece.left:
-                    sizes[k] = piece.left, 1, piece.loss(piece.left)
-                    shares[k] = sizes[k] / self._limits
+                    sizes[:, k] = piece.left, 1, piece.loss(piece.left)
+                    shares[:, k] = sizes[:, k] / self._limits
                 else:
-                    sizes[k], there = (-1, np.inf, np.inf), there - 1  # never fits, never the largest
+                    sizes[:, k], there = (-1, np.inf, np.inf), there - 1  # never fits, never the largest
             if not length or self._room[0] == 0 or self._room[1] == 0:
                 yield from self._close()
         if last:
