op10_quality_verdicts: take the sample of documents without a shuffle

Symptom: choosing the order of the quality rules wrote 475 MB of shuffle for 0.51 GB of documents, and more with every further input partition.
Evidence: the limit on the sample ran in all 32 read tasks; each sent up to 2,000 texts and their words to one task, which kept 2,000 of 64,000.
Fix: one task reads the sample and stops at its last row, so the other partitions are not read for it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 554 -> 492 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.08 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4006 -> 3785 s, shuffle 0.56 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 6.53 GB, longest task 92 -> 90 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 243 -> 239 s, shuffle 0.05 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -133,7 +133,8 @@ def judged(docs: DataFrame, rules: dict[str, Rule] = RULES, show: Sequence[str]
     (found,) = unused(docs, "words")
     split = docs.withColumn(found, words(F.col("text")))
     broken = {name: rule(_measure(found)) for name, rule in rules.items()}
-    sample = split.select("text", found).limit(SAMPLE_ROWS).persist()
+    # One task reads the sample and stops at its last row; a limit over many tasks sends so many rows from each of them.
+    sample = split.select("text", found).coalesce(1).limit(SAMPLE_ROWS).persist()
     sample.count()
     order = cascade_order(sample, broken)
     sample.unpersist()

@@ -246,6 +246,16 @@ def test_rules_run_only_on_documents_still_kept(spark):
         quality.cascade(texts, rules, ["strict", "short"]).collect()
 
 
+def test_rules_are_tried_on_a_sample_taken_without_a_shuffle(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 30)
+    monkeypatch.setattr(quality, "cascade_order", lambda sample, rules: taken.append((sample.count(), sample.rdd.toDebugString().decode())) or list(rules))
+    texts = spark.range(0, 100, 1, 4).select(F.when(F.col("id") % 9 > 0, F.col("id").cast("string")).alias("text"))
+    assert quality.judged(texts).where("rejected_by is not null").count() == 100
+    ((rows, lineage),) = taken
+    assert rows == 30 and "Shuffle" not in lineage, lineage
+
+
 def test_rules_are_ordered_by_rejections_per_second(spark):
     texts = spark.range(400).select(F.repeat(F.lit("a b "), 500).alias("text"), "id").persist()
     slow = F.aggregate(F.sequence(F.lit(1), F.lit(4000)), F.lit(0), lambda a, x: F.hash(a, x, "text")) == 0
