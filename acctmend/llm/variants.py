op13_spelling_variants: group the rotations of words once, after dealing them out

Symptom: finding words one edit apart spilled 457 MB to disk on 0.51 GB of documents, in seven tasks of 16 s each.
Evidence: each of these tasks sorted some three million rotations to group them before the shuffle, though most stand alone; the number of tasks followed the small table of words, not the twentyfold rows made from it.
Fix: rotations are grouped by a window after the shuffle only, and a task writes down those of about 100,000 words, so tasks grow in number, not in size.
Effect: at 0.6 GB of input CPU 708 -> 673 s, shuffle 1.06 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 101 -> 277 MB; at 6 GB of input CPU 3742 -> 3224 s, shuffle 5.70 -> 6.05 GB, spill 2.28 -> 0.00 GB, read 6.41 -> 6.41 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 218 -> 277 MB; with hot keys, at 0.6 GB of input CPU 426 -> 353 s, shuffle 0.35 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 84 -> 138 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctmend.llm.text import stored
@@ -22,6 +22,8 @@ from acctmend.sources.fs import shared_work_dir
 MIN_LENGTH, MIN_COUNT = 7, 2
 #: How many times as common as a variant its form must be.
 COMMONER = 10
+#: Words whose rotations one task writes down; these take some fifty times the room of the words.
+WORDS_PER_TASK = 100_000
 END = "$"
 RUN = f"[A-Za-zÀ-ÿ]{{{MIN_LENGTH},}}"
 
@@ -40,11 +42,14 @@ def frequent_words(docs: DataFrame) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """For each word with others one edit away: their number (``n_near``) and the commonest (``best``: n, word)."""
     rest = lambda i, skipped: F.concat(F.expr(f"substring(word, {i} + {1 + skipped})"), F.lit(END), F.expr(f"substring(word, 1, {i})"))
-    entry = lambda i, skipped: F.struct(rest("i", skipped).alias("rest"), (F.expr("substring(word, i + 1, 1)") if skipped else F.lit("")).alias("left_out"))
-    at = words.select("word", "n", F.explode(F.expr("sequence(0, length(word))")).alias("i"))
+    left_out = lambda skipped: F.expr("substring(word, i + 1, 1)") if skipped else F.lit("")
+    entry = lambda i, skipped: F.struct(rest(i, skipped).alias("rest"), F.struct(left_out(skipped).alias("left_out"), "n").alias("this"))
+    dealt = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
+    at = dealt.select("word", "n", F.explode(F.expr("sequence(0, length(word))")).alias("i"))
     both = F.when(F.col("i") < F.length("word"), F.array(entry("i", 1), entry("i", 0))).otherwise(F.array(entry("i", 0)))
-    rotations = at.select("n", F.inline(both))
-    together = rotations.groupBy("rest").agg(F.collect_list(F.struct("left_out", "n")).alias("members")).where(F.size("members") > 1)
+    rotations = at.select(F.inline(both))
+    # Most rests occur once, so grouping them before they are dealt out would only sort them once more.
+    together = rotations.withColumn("members", F.collect_list("this").over(Window.partitionBy("rest"))).where(F.size("members") > 1)
 
     # A character beside an equal one can be left out at either place; only the first one counts.
     before = F.substring_index("rest", END, -1)
@@ -52,9 +57,9 @@ def near_words(words: DataFrame) -> DataFrame:
     doubled = lambda m: (m["left_out"] != "") & F.endswith(before, m["left_out"])
     is_near = lambda a, b: (a["left_out"] != b["left_out"]) & ~(((a["left_out"] == "") & doubled(b)) | ((b["left_out"] == "") & doubled(a)))
     ranked = lambda m: F.struct((-m["n"]).alias("minus_n"), word(m).alias("word"))
-    linked = F.transform("members", lambda a: F.struct(word(a).alias("word"), F.transform(F.filter("members", lambda b: is_near(a, b)), ranked).alias("near")))
-    links = together.select(F.inline(linked)).where(F.size("near") > 0)
-    return links.groupBy("word").agg(F.sum(F.size("near")).alias("n_near"), F.min(F.array_min("near")).alias("best"))
+    near = F.transform(F.filter("members", lambda other: is_near(F.col("this"), other)), ranked)
+    links = together.select(word(F.col("this")).alias("word"), near.alias("near"))
+    return links.groupBy("word").agg(F.sum(F.size("near")).alias("n_near"), F.min(F.array_min("near")).alias("best")).where("n_near > 0")
 
 
 def spelling_variants(words: DataFrame) -> DataFrame:

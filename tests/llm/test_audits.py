@@ -169,6 +169,17 @@ def test_variants_equal_trying_every_edit(spark, docs, empty, rows):
     assert variants.spelling_variants(variants.frequent_words(empty)).count() == 0
 
 
+def test_rotations_are_not_grouped_before_they_are_dealt_out(spark, monkeypatch, capsys):
+    monkeypatch.setattr(variants, "WORDS_PER_TASK", 2)
+    words = spark.createDataFrame([(None, 9), ("", 5), ("a", 70), ("ab", 7), ("abb", 1), ("xyz", 4)], "word string, n long")
+    variants.near_words(words).explain()
+    plan = capsys.readouterr().out
+    assert "partial_collect_list" not in plan and "hashpartitioning(word" in plan and ", 4), REPARTITION_BY_NUM" in plan, plan
+    want = [("", "a", "a", 5, 1, 70), ("a", None, "a", 70, 2, None), ("ab", "a", "a", 7, 2, 70), ("abb", None, "abb", 1, 1, None)]
+    want += [("xyz", None, "xyz", 4, 0, None), (None, None, None, 9, 0, None)]
+    assert sorted(map(tuple, variants.spelling_variants(words).collect()), key=lambda row: (row[0] is None, row[0])) == want
+
+
 def test_words_are_counted_in_spark_memory(docs, capsys):
     variants.frequent_words(docs).explain()
     plan = capsys.readouterr().out
