op3_personal_data: find terms and addresses in texts with less work

Symptom: looking for personal data took 366 to 423 CPU seconds a GB of documents, most of them in Python.
Evidence: a profile by text showed 196 of some 670 microseconds for the terms, found twice, 112 for testing one by one whether they may reveal a value, and 86 for a search for IP addresses that tried every character.
Fix: ASCII texts are split into terms without a pattern, the terms of a text are looked up together, and the search for addresses skips to the digits.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 774 -> 509 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4281 -> 3291 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 18.62 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 332 -> 352 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 150 -> 150 MB.

@@ -16,6 +16,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,13 @@ SLOTS = 1 << 24
 # The forms of the four kinds. An address is looked for from its @ on, a number from its first digit.
 AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# It starts at a number's first digit. That is tested after the digit, so that the search can skip other characters.
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W_]+")
+#: Turns what separates terms into spaces, in texts of ASCII characters.
+SEPARATORS = {code: " " for code in range(128) if not chr(code).isalnum()}
 OTHERS = re.compile("[^0-9]+")
 
 Span = tuple[str, int, int]
@@ -98,6 +102,9 @@ FOUND_DDL = f"doc_id long, row_key long, spans array<{SPAN_DDL}>, values array<l
 
 
 def terms_of(text: str) -> set[str]:
+    """The distinct terms in lower case.  In ASCII texts, splitting finds the same ones as the slower pattern."""
+    if text.isascii():
+        return set(text.lower().translate(SEPARATORS).split())
     return {term.lower() for term in set(TERM.findall(text))}
 
 
@@ -136,12 +143,14 @@ def _slots(terms: DataFrame) -> bytes:
 def _places(slots: bytes) -> Callable[[Batches], Batches]:
     """Every place of the terms whose bit is set, except inside values."""
 
-    def may_reveal(term: str) -> int:
-        slot = zlib.crc32(term.encode()) % SLOTS
-        return slots[slot >> 3] >> (slot & 7) & 1
+    table = np.frombuffer(slots, np.uint8)
+
+    def may_reveal(terms: set[str]) -> set[str]:
+        slot = np.fromiter(map(zlib.crc32, map(str.encode, terms)), np.int64, len(terms)) % SLOTS
+        return set(compress(terms, table[slot >> 3] >> (slot & 7) & 1))
 
     def places(text: str) -> Iterator[tuple[str, int, int]]:
-        wanted = set(filter(may_reveal, terms_of(text)))
+        wanted = may_reveal(terms_of(text))
         if wanted:
             taken = bytearray(len(text))
             for _, start, end in personal_spans(text):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -44,6 +45,17 @@ def test_personal_spans_equal_their_definition():
         assert pii.personal_spans(text) == _by_pattern(text), text
 
 
+def test_terms_equal_their_definition(monkeypatch):
+    draw = random.Random(5)
+    for alphabet in ("aB9_ -.\n\x1c\x00@", "aΣσİ²½_ \u0301日é’\x85"):
+        for _ in range(3000):
+            text = "".join(draw.choices(alphabet, k=draw.randrange(12)))
+            runs = ["".join(run) for is_term, run in itertools.groupby(text, str.isalnum) if is_term]
+            assert pii.terms_of(text) == {run.lower() for run in runs}, text
+    monkeypatch.setattr(pii, "TERM", None)  # not needed for ASCII texts
+    assert pii.terms_of("Ann_Lee, ann\x1f9") == {"ann", "lee", "9"}
+
+
 def test_copies_of_a_page_full_of_addresses_take_seconds(spark):
     page = " ".join(f"Person{i} p{i}@mail{i % 7}.example.com" for i in range(5000))  # made-up people
     docs = spark.createDataFrame([(i, page, "en", "s") for i in range(3)] + [(9, "Person7 wrote", "en", "s")], DDL)
